@@ -185,7 +185,8 @@ def daily_rmse_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "experiment", "day", "runs", "finished",
         F.col("_best.run_id").alias("best_run_id"),
         F.col("_best.rmse").alias("best_rmse"),
-        F.format_string("%.2f", F.round(F.col("_best.rmse"), 2)).alias("best_rmse_text"),
+        F.when(F.col("_best.rmse").isNotNull(), F.format_string("%.2f", F.round(F.col("_best.rmse"), 2)))
+        .alias("best_rmse_text"),
     )
 
 
