@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickwise.config import FEATURES, SERVED_VERSION
 from tickwise.functions.columns import is_missing, nan_to_null, utc_day, utc_day_start
 from tickwise.operators import drift as dr
-from tickwise.operators.bars import BAR_STORE_COLUMNS
+from tickwise.operators.bars import BAR_STORE_COLUMNS, resample_bars
 from tickwise.operators.requests import requests_over_bars
 from tickwise.plans.common import linear_model_row, served_prediction
 from tickwise.plans.monitoring import accuracy_by_day, daily_drift
@@ -45,11 +45,17 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, checkpoint: str):
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return q
+
+
+def _watermark(query) -> str | None:
+    progress = query.lastProgress or {}
+    return (progress.get("eventTime") or {}).get("watermark")
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -83,12 +89,19 @@ def ticks_to_bars_stream(ticks: DataFrame, late_minutes: int = 10) -> DataFrame:
 
 
 def stream_ticks_to_bars(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
-                         late_minutes: int = 10) -> DataFrame:
-    """5-minute bars from the tick stream with bounded lateness; late ticks counted per batch."""
+                         late_minutes: int = 10, flush_at_end: bool = True) -> DataFrame:
+    """5-minute bars from the tick stream with bounded lateness; late ticks counted per batch.
+
+    Windows are appended once the watermark passes them.  When the input has
+    ended (``flush_at_end``), the windows still open are closed by one batch
+    pass over the ticks beyond the watermark, written once under their own key.
+    """
     root = root or scratch_path(spark, "stream_ticks_to_bars")
-    ticks = read_stream(spark, source or source_glob(data_dir, "ticks"), TABLES["ticks"])
+    path = source or source_glob(data_dir, "ticks")
+    ticks = read_stream(spark, path, TABLES["ticks"])
     bars = ticks_to_bars_stream(ticks, late_minutes)
-    _run(bars.writeStream.format("parquet").outputMode("append").option("path", f"{root}/bars"), f"{root}/ckpt_bars")
+    query = _run(bars.writeStream.format("parquet").outputMode("append").option("path", f"{root}/bars"),
+                 f"{root}/ckpt_bars")
     late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(late_minutes)} MINUTES")
 
     def count_late(batch: DataFrame, batch_id: int) -> None:
@@ -96,9 +109,27 @@ def stream_ticks_to_bars(spark: SparkSession, data_dir: str, source: str | None
             F.count(F.lit(1)).alias("late_ticks"))
         overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), f"{root}/late", ["batch_id"])
 
-    ticks2 = read_stream(spark, source or source_glob(data_dir, "ticks"), TABLES["ticks"])
+    ticks2 = read_stream(spark, path, TABLES["ticks"])
     _run(ticks2.writeStream.foreachBatch(count_late), f"{root}/ckpt_late")
-    return spark.read.schema(BAR_WINDOW_SCHEMA).parquet(f"{root}/bars")
+    emitted = spark.read.schema(BAR_WINDOW_SCHEMA).parquet(f"{root}/bars")
+    if not flush_at_end:
+        return emitted
+    tail = spark.read.schema(TABLES["ticks"]).parquet(path).where(~late)
+    mark = _watermark(query)
+    if mark is not None:
+        wm = F.lit(mark).cast("timestamp")
+        # only windows ending after the final watermark were never emitted
+        tail = tail.where(F.col("ts") >= wm - F.expr("INTERVAL 5 MINUTES"))
+        tail_bars = ticks_to_bars_batch(tail).where(F.col("ts") + F.expr("INTERVAL 5 MINUTES") > wm)
+    else:
+        tail_bars = ticks_to_bars_batch(tail)
+    tail_bars.write.mode("overwrite").parquet(f"{root}/tail")
+    return emitted.unionByName(spark.read.schema(BAR_WINDOW_SCHEMA).parquet(f"{root}/tail"))
+
+
+def ticks_to_bars_batch(ticks: DataFrame) -> DataFrame:
+    """The same bars as ``ticks_to_bars_stream`` for ticks already filtered for lateness."""
+    return resample_bars(ticks).drop("adj_close")
 
 
 # --------------------------------------------------------------------------- bar ingest
