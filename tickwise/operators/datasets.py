@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.config import BROADCAST_ROW_LIMIT, CHUNK_PRESENT_ROWS, FEATURES, TARGET
 from tickwise.functions.columns import is_missing
-from tickwise.operators.ordering import nth_next
+from tickwise.operators.ordering import next_in_order, nth_next
 
 FEATURE_ROW = ["symbol", "ts", *FEATURES, TARGET]
 
@@ -42,7 +42,10 @@ def next_bar_label(
 
     Rows without such a successor (the last ``horizon`` of each symbol) are dropped.
     """
-    labelled = nth_next(complete, "symbol", "ts", price, horizon, "label", chunk_rows)
+    if horizon == 1:
+        labelled = next_in_order(complete, "symbol", "ts", price, "label")
+    else:
+        labelled = nth_next(complete, "symbol", "ts", price, horizon, "label", chunk_rows)
     return labelled.where(F.col("label").isNotNull())
 
 

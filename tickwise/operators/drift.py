@@ -23,12 +23,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES
 from tickwise.functions.columns import is_finite, is_missing_or_infinite
 from tickwise.functions.stats import chi2_sf_udf, ks_p_udf, normal_p_udf
+from tickwise.session import materialize
 
 KS_P = 0.05
 STAT_P = 0.05
@@ -144,6 +146,170 @@ def frequency_tests(vc: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _quantile_buckets(df: DataFrame, keys: list[str], order: str, buckets: int) -> DataFrame:
+    """Add ``_b``: the bucket of ``order`` among approximate quantiles of ``order`` per key."""
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10_000).alias("_edges"))
+    d = df.join(edges, keys, "inner")
+    return d.withColumn("_b", F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order)))).drop("_edges")
+
+
+def running_sums(df: DataFrame, keys: list[str], order: str, sums: list[str], buckets: int) -> DataFrame:
+    """Inclusive running sums of ``sums`` in ``order`` within ``keys`` (``order`` unique per key).
+
+    Rows are cut into quantile buckets; sums inside (keys, bucket) windows plus
+    the totals of earlier buckets (a prefix over a small per-bucket table) give
+    the running value, so no window holds a whole key.
+    """
+    d = _quantile_buckets(df, keys, order, buckets)
+    tot = d.groupBy(*keys, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    tot = tot.select(*keys, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                   for c in sums])
+    d = d.join(tot, [*keys, "_b"], "inner")
+    w = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return d.withColumns({f"run_{c}": F.col(f"_o_{c}") + F.sum(c).over(w) for c in sums}).drop(
+        "_b", *[f"_o_{c}" for c in sums])
+
+
+def next_values(df: DataFrame, keys: list[str], order: str, cols: list[str], buckets: int) -> DataFrame:
+    """Add ``next_<c>``: the values on the next row in ``order`` within ``keys`` (NULL on the last)."""
+    d = _quantile_buckets(df, keys, order, buckets)
+    firsts = d.groupBy(*keys, "_b").agg(F.min_by(F.struct(*cols), F.col(order)).alias("_first"))
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    firsts = firsts.select(*keys, "_b", F.lead("_first").over(wb).alias("_carry"))
+    w = Window.partitionBy(*keys, "_b").orderBy(order)
+    nxt = F.lead(F.struct(*cols)).over(w)
+    d = d.withColumn("_n", nxt).join(firsts, [*keys, "_b"], "left")
+    packed = F.coalesce(F.col("_n"), F.col("_carry"))
+    return d.withColumns({f"next_{c}": packed[c] for c in cols}).drop("_b", "_n", "_carry")
+
+
+def asof_fill(ref: DataFrame, qry: DataFrame, keys: list[str], ref_order: str, qry_order: str,
+              fill: list[str], qry_id: list[str], buckets: int, backward: bool = False) -> DataFrame:
+    """Give each ``qry`` row the ``fill`` values of the last ``ref`` row with order <= its own.
+
+    With ``backward`` it is the first ``ref`` row with order >= its own instead.
+    ``qry_id`` columns identify a query row.  Both sides are unioned, cut into
+    quantile buckets of the order value, filled inside (key, bucket) windows and
+    carried across buckets from a small per-bucket table.  No range join, and no
+    pair of rows is ever formed.
+    """
+    packed = F.struct(*[F.col(c) for c in fill])
+    qid = F.struct(*[F.col(c) for c in qry_id])
+    r = ref.select(*keys, F.col(ref_order).cast("double").alias("_o"), F.lit(0).alias("_side"),
+                   packed.alias("_f"))
+    r = r.withColumn("_qid", F.lit(None).cast(qry.select(qid.alias("_qid")).schema["_qid"].dataType))
+    qq = qry.select(*keys, F.col(qry_order).cast("double").alias("_o"), F.lit(1).alias("_side"),
+                    F.lit(None).cast(r.schema["_f"].dataType).alias("_f"), qid.alias("_qid"))
+    u = r.unionByName(qq)
+    if backward:
+        u = u.withColumn("_o", -F.col("_o"))
+    u = _quantile_buckets(u, keys, "_o", buckets)
+    w = Window.partitionBy(*keys, "_b").orderBy("_o", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    u = materialize(u.withColumn("_got", F.last("_f", ignorenulls=True).over(w)))
+    last_in_bucket = u.where(F.col("_side") == 0).groupBy(*keys, "_b").agg(
+        F.max_by("_f", F.struct("_o", "_side")).alias("_lastf"))
+    every_bucket = u.select(*keys, "_b").distinct().join(last_in_bucket, [*keys, "_b"], "left")
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = every_bucket.select(*keys, "_b", F.last("_lastf", ignorenulls=True).over(before).alias("_carry"))
+    hits = u.where(F.col("_side") == 1).join(carry, [*keys, "_b"], "left").select(
+        *[F.col("_qid")[c].alias(c) for c in qry_id], F.coalesce("_got", "_carry").alias("_f"))
+    out = qry.join(hits, qry_id, "left")
+    return out.withColumns({c: F.col("_f")[c] for c in fill}).drop("_f")
+
+
+def distribution_tests(baseline_long: DataFrame, current_long: DataFrame, groups: Sequence[str] = (),
+                       buckets: int = CDF_BUCKETS) -> DataFrame:
+    """Every test statistic per (column_name, groups...), each group against the whole baseline.
+
+    The baseline is reduced once to value counts with cumulative count and sum;
+    every group's current values look up what they need (the baseline CDF at
+    their value, the baseline quantile at their CDF level) instead of the
+    baseline being repeated per group.
+    """
+    keys = ["column_name", *groups]
+    base = baseline_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cb"))
+    base = base.withColumn("cbv", F.col("cb") * F.col("value"))
+    base = materialize(running_sums(base, ["column_name"], "value", ["cb", "cbv"], buckets))
+    bstats = baseline_long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("b_mean"), F.max("value").alias("b_max"),
+        F.min("value").alias("b_min"), F.stddev_pop("value").alias("baseline_std"))
+    bdistinct = base.groupBy("column_name").agg(F.count(F.lit(1)).alias("b_k"))
+    bmin_count = base.groupBy("column_name").agg(F.min_by("cb", "value").alias("b_min_count"))
+
+    cur = current_long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cc"))
+    cur = running_sums(cur, keys, "value", ["cc"], buckets)
+    m = cur.groupBy(*keys).agg(F.sum("cc").alias("m"))
+    cur = cur.join(m, keys, "inner").join(bstats, "column_name", "inner")
+    cur = cur.join(base.select("column_name", "value", F.col("cb").alias("cb_at")), ["column_name", "value"], "left")
+    cur = cur.withColumn("cb_at", F.coalesce("cb_at", F.lit(0)))
+    cur = cur.withColumns({"f": F.col("run_cc") / F.col("m"), "level": F.col("run_cc") / F.col("m") * F.col("n")})
+    cur = materialize(cur)
+    # baseline count and value sum at or below each current value
+    point = [*keys, "value"]
+    cur = asof_fill(base, cur, ["column_name"], "value", "value", ["run_cb", "run_cbv"], point, buckets)
+    cur = cur.withColumns({"L": F.coalesce("run_cb", F.lit(0)), "SV": F.coalesce("run_cbv", F.lit(0.0))}).drop(
+        "run_cb", "run_cbv")
+    cur = materialize(cur)
+    # baseline quantile at the current CDF level (first baseline value whose count reaches it)
+    qbase = base.select("column_name", F.col("run_cb").alias("q_cnt"), F.col("value").alias("q"),
+                        F.col("run_cbv").alias("q_sum"))
+    cur = materialize(asof_fill(qbase, cur, ["column_name"], "q_cnt", "level", ["q", "q_cnt", "q_sum"], point,
+                                buckets, backward=True))
+    n = F.col("n")
+
+    def s_at(x, cnt, sm):
+        """Integral of the baseline CDF from minus infinity to x."""
+        return (x * cnt - sm) / n
+
+    cur = cur.withColumn("S", s_at(F.col("value"), F.col("L"), F.col("SV")))
+    cur = next_values(cur, keys, "value", ["value", "S"], buckets)
+    a, b, f = F.col("value"), F.col("next_value"), F.col("f")
+    sq = s_at(F.col("q"), F.col("q_cnt"), F.col("q_sum"))
+    x_star = F.when(F.col("q").isNull() | (F.col("q") >= b), b).when(F.col("q") <= a, a).otherwise(F.col("q"))
+    s_star = F.when(F.col("q").isNull() | (F.col("q") >= b), F.col("next_S")).when(F.col("q") <= a, F.col("S")) \
+        .otherwise(sq)
+    middle = f * (x_star - a) - (s_star - F.col("S")) + (F.col("next_S") - s_star) - f * (b - x_star)
+    far = F.greatest(F.col("b_max"), a)
+    tail = (far - a) - ((far - F.col("b_mean")) - F.col("S"))
+    first = F.when(F.col("run_cc") == F.col("cc"), F.col("S")).otherwise(F.lit(0.0))
+    area = first + F.when(b.isNull(), F.when(F.col("b_max") > a, tail).otherwise(0.0)).otherwise(middle)
+    f_prev = (F.col("run_cc") - F.col("cc")) / F.col("m")
+    gap = F.greatest(F.abs(F.col("L") / n - f), F.abs((F.col("L") - F.col("cb_at")) / n - f_prev))
+    p = F.col("cb_at") / n
+    qv = F.col("cc") / F.col("m")
+    mid = (p + qv) / 2
+    js_term = F.when(p > 0, p * F.log(p / mid)).otherwise(0.0) + qv * F.log(qv / mid)
+    expected = p * F.col("m")
+    chi_term = F.when(expected > 0, (F.col("cc") - expected) ** 2 / expected).otherwise(0.0)
+    agg = cur.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("m").alias("m"), F.first("baseline_std").alias("baseline_std"),
+        F.max(gap).alias("ks_statistic"), F.sum(area).alias("wasserstein"),
+        F.sum(js_term).alias("_js"), F.sum(p).alias("_p_in"),
+        F.sum(chi_term).alias("_chi"), F.sum(expected).alias("_e_in"),
+        F.max((F.col("cb_at") == 0).cast("int")).alias("_new_value"),
+        F.count(F.lit(1)).alias("_c_k"), F.count_if(F.col("cb_at") > 0).alias("_both_k"),
+        F.min_by(F.struct("value", "cc", "cb_at"), "value").alias("_cmin"),
+        F.first("b_min").alias("b_min"),
+    )
+    agg = agg.join(bdistinct, "column_name", "inner").join(bmin_count, "column_name", "inner")
+    ln2 = float(np.log(2.0))
+    js = F.sqrt(F.greatest(F.lit(0.0), 0.5 * (F.col("_js") + F.lit(ln2) * (F.lit(1.0) - F.col("_p_in")))))
+    chi = F.when(F.col("_new_value") == 1, F.lit(float("inf"))).otherwise(
+        F.col("_chi") + (F.col("m") - F.col("_e_in")))
+    k = F.col("b_k") + F.col("_c_k") - F.col("_both_k")
+    cmin, bmin = F.col("_cmin.value"), F.col("b_min")
+    p1 = F.when(cmin < bmin, F.lit(0.0)).when(cmin > bmin, F.col("b_min_count") / n).otherwise(
+        F.col("_cmin.cb_at") / n)
+    p2 = F.when(cmin <= bmin, F.col("_cmin.cc") / F.col("m")).otherwise(F.lit(0.0))
+    pooled = (n * p1 + F.col("m") * p2) / (n + F.col("m"))
+    z = F.when((pooled <= 0) | (pooled >= 1), F.lit(0.0)).otherwise(
+        (p1 - p2) / F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / n + F.lit(1.0) / F.col("m"))))
+    return agg.select(*keys, "n", "m", k.alias("k"), "ks_statistic", "wasserstein", js.alias("jensen_shannon"),
+                      chi.alias("chi_square"), z.alias("z"), "baseline_std")
+
+
 def baseline_deviation(baseline_long: DataFrame) -> DataFrame:
     return baseline_long.groupBy("column_name").agg(F.stddev_pop("value").alias("baseline_std"))
 
@@ -152,13 +318,7 @@ def drift_statistics(baseline_long: DataFrame, current_long: DataFrame, groups:
                      buckets: int = CDF_BUCKETS) -> DataFrame:
     """Every test's statistic and p-value per (column_name, groups...), for keys with data on both sides."""
     keys = ["column_name", *groups]
-    vc = value_counts(baseline_long, current_long, groups)
-    freq = frequency_tests(vc, keys)
-    cdf = cdf_distances(vc, keys, buckets)
-    std = baseline_deviation(baseline_long)
-    d = freq.join(cdf, keys, "inner").join(std, "column_name", "left")
-    both = (F.col("n") > 0) & (F.col("m") > 0)
-    d = d.where(both)
+    d = distribution_tests(baseline_long, current_long, groups, buckets)
     return d.select(
         *keys,
         "n",

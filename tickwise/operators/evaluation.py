@@ -65,25 +65,28 @@ def prediction_diagnostics(
 ) -> DataFrame:
     """Counts and means of label, prediction and residual in equal-width buckets of ``axis``.
 
-    The range comes from one aggregate and is joined back as a single row, so
-    no value reaches the driver.
+    The range (two numbers) comes from one aggregate; everything else stays in
+    the executors.
     """
     v = F.col(axis)
-    rng = df.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    d = df.crossJoin(F.broadcast(rng))
-    width = F.col("_hi") - F.col("_lo")
-    raw = F.floor((v - F.col("_lo")) / width * F.lit(buckets)).cast("int") + 1
-    bucket = F.when(width == 0, F.lit(1)).otherwise(F.least(raw, F.lit(buckets)))
-    d = d.withColumn("bucket", bucket)
-    out = d.groupBy("bucket").agg(
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
+    # the range is two numbers: fetched once, then used as literals
+    lo, hi = df.agg(F.min(v), F.max(v)).first()
+    if lo is None:
+        return df.sparkSession.createDataFrame(
+            [], "axis string, bucket int, lower_edge double, rows bigint, mean_actual double, "
+                "mean_prediction double, mean_residual double")
+    width = hi - lo
+    if width == 0:
+        bucket = F.lit(1)
+    else:
+        bucket = F.least(F.floor((v - F.lit(lo)) / F.lit(width) * F.lit(buckets)).cast("int") + 1, F.lit(buckets))
+    out = df.withColumn("bucket", bucket).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(label).alias("mean_actual"),
         F.avg(prediction).alias("mean_prediction"),
         F.avg(F.col(label) - F.col(prediction)).alias("mean_residual"),
     )
-    edge = F.col("_lo") + (F.col("bucket") - 1) * (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    edge = F.lit(lo) + (F.col("bucket") - 1) * F.lit(width) / F.lit(buckets)
     return out.select(
         F.lit(axis).alias("axis"),
         F.col("bucket").cast("int").alias("bucket"),

@@ -106,6 +106,33 @@ def nth_next(df: DataFrame, key: str, order: str, value: str, h: int, out: str,
     return d.where(~F.col(HALO)).drop(CHUNK, HALO, RN)
 
 
+def next_in_order(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str,
+    block_micros: int = NUMBERING_BLOCK_MICROS,
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the next row of the same key by ``order`` (NULL for the last row).
+
+    Rows are grouped by (key, time block); a ``lead`` inside the group serves all
+    but each group's last row, which takes the first value of the next non-empty
+    block from a per-block summary (one row per block, bounded by the length of
+    history).  One shuffle of the data, no row numbering.
+    """
+    blk = F.floor(F.unix_micros(F.col(order)) / F.lit(block_micros)).cast("long")
+    d = df.withColumn("_blk", blk)
+    firsts = d.groupBy(key, "_blk").agg(F.min_by(F.col(value), F.col(order)).alias("_first"))
+    carry = firsts.select(key, "_blk", F.lead("_first").over(Window.partitionBy(key).orderBy("_blk")).alias("_carry"))
+    w = Window.partitionBy(key, "_blk").orderBy(order)
+    d = d.withColumn(out, F.lead(F.col(value)).over(w)).withColumn("_last", F.lead(F.col(order)).over(w).isNull())
+    d = d.join(carry, [key, "_blk"], "left")
+    return d.withColumn(out, F.when(F.col("_last"), F.col("_carry")).otherwise(F.col(out))).drop(
+        "_blk", "_last", "_carry"
+    )
+
+
 def latest_by(df: DataFrame, keys: list[str], order: str | Column, columns: list[str]) -> DataFrame:
     """One row per ``keys``: the values of ``columns`` on the row with the greatest ``order``."""
     packed = F.struct(*[F.col(c) for c in columns])

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tickwise.config import FEATURES, SERVED_MODEL, SERVED_VERSION
 from tickwise.functions.columns import linear_prediction
 from tickwise.operators.bars import bar_series
-from tickwise.operators.datasets import drop_incomplete, next_bar_label, select_features, split_from_classes
+from tickwise.operators.datasets import (
+    checked_broadcast,
+    drop_incomplete,
+    next_bar_label,
+    select_features,
+    split_from_classes,
+)
 from tickwise.operators.indicators import indicator_features
 from tickwise.sources.tables import read_bars, read_table
 
@@ -47,7 +53,7 @@ def split_examples(
 ) -> DataFrame:
     """Examples with ``split`` from the instruments' asset classes."""
     splits = split_from_classes(read_table(spark, data_dir, "instruments"), train, test, validate)
-    return examples(spark, data_dir).join(F.broadcast(splits), "symbol", "inner")
+    return examples(spark, data_dir).join(checked_broadcast(splits), "symbol", "inner")
 
 
 class UnscorableModel(ValueError):

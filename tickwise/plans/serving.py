@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.config import SERVED_MODEL, SERVED_VERSION
 from tickwise.functions.columns import is_finite, linear_prediction, nan_to_null, utc_day
+from tickwise.operators.datasets import checked_broadcast
 from tickwise.operators.evaluation import regression_metrics, usable
 from tickwise.operators.indicators import latest_row
 from tickwise.operators.ordering import latest_by
@@ -95,7 +96,7 @@ def holdout_rmse(spark: SparkSession, data_dir: str, name: str = SERVED_MODEL, h
     All versions are scored in the same single pass: one aggregate column per version.
     """
     inst = read_table(spark, data_dir, "instruments").where(F.col("asset_class") == holdout_class).select("symbol")
-    ex = examples(spark, data_dir).join(F.broadcast(inst), "symbol", "left_semi")
+    ex = examples(spark, data_dir).join(checked_broadcast(inst), "symbol", "left_semi")
     versions = linear_versions(spark, data_dir, name)
     if not versions:
         return spark.createDataFrame([], "name string, version int, examples bigint, rmse double")

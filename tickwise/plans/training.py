@@ -132,7 +132,7 @@ def train_next_bar_model(spark: SparkSession, data_dir: str, alpha: float = RIDG
 def train_models_per_symbol(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA,
                             store_path: str | None = None) -> DataFrame:
     """One ridge model per symbol from per-symbol moments, with in-sample RMSE and R2; models saved."""
-    ex = examples(spark, data_dir)
+    ex = examples(spark, data_dir).persist()
     moments = feature_moments(ex, [*FEATURES, "label"], ["symbol"])
     models = ridge_per_group(moments, "symbol", FEATURES, alpha).cache()
     scored = ex.join(models.select("symbol", "coefficients", "intercept"), "symbol", "inner").withColumn(
