@@ -13,10 +13,10 @@ counts:
 * Tail probabilities are computed on the reduced rows (one per column).
 
 ``groups`` adds keys such as a day or a symbol: each group's current values are
-compared with the whole baseline.  For that the baseline's value counts are
-repeated once per group key, which is bounded by the baseline size times the
-number of groups; ``quantile_grid_drift`` trades exactness for a fixed-size
-baseline summary.
+compared with the whole baseline.  The baseline is reduced once to value counts
+with cumulative count and sum, and each group looks up the baseline CDF and
+quantiles it needs (``distribution_tests``); the baseline is never repeated per
+group.  ``quantile_grid_drift`` trades exactness for fixed-size summaries.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES
@@ -60,11 +60,10 @@ def unpivot_finite(df: DataFrame, columns: Sequence[tuple[str, str]], keys: Sequ
 def value_counts(baseline_long: DataFrame, current_long: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """(column_name, groups..., value, cb, cc): counts per distinct value on each side."""
     g = ["column_name", *groups]
+    if groups:
+        raise ValueError("value_counts merges whole columns; use distribution_tests for groups")
     base = baseline_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cb"))
     cur = current_long.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("cc"))
-    if groups:
-        keys = current_long.select(*g).distinct()
-        base = base.join(keys, "column_name", "inner")
     vc = base.join(cur, [*g, "value"], "full_outer")
     return vc.select(*g, "value", F.coalesce("cb", F.lit(0)).alias("cb"), F.coalesce("cc", F.lit(0)).alias("cc"))
 
@@ -76,7 +75,7 @@ def cdf_distances(vc: DataFrame, keys: Sequence[str], buckets: int = CDF_BUCKETS
     probs = [i / buckets for i in range(1, buckets)]
     edges = vc.groupBy(*keys).agg(F.percentile_approx("value", probs, 10_000).alias("_edges"))
     d = vc.join(F.broadcast(edges) if not keys[1:] else edges, keys, "inner")
-    d = d.withColumn("_bucket", F.size(F.filter(F.col("_edges"), lambda e: e < F.col("value")))).drop("_edges")
+    d = d.withColumn("_bucket", bucket_index(F.col("_edges"), F.col("value"), len(probs))).drop("_edges")
     per_bucket = d.groupBy(*keys, "_bucket").agg(
         F.sum("cb").alias("_bb"), F.sum("cc").alias("_bc"), F.min("value").alias("_bmin")
     )
@@ -146,12 +145,29 @@ def frequency_tests(vc: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def bucket_index(edges: Column, value: Column, n_edges: int) -> Column:
+    """Number of ``edges`` (sorted ascending) below ``value``, by binary search.
+
+    Built as a balanced tree of comparisons against ``element_at``, so each row
+    costs log2(n) compiled comparisons instead of a scan of the array.
+    """
+
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(0)
+        mid = (lo + hi) // 2
+        below = F.element_at(edges, mid + 1) < value
+        return F.when(below, F.lit(mid - lo + 1) + search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, n_edges)
+
+
 def _quantile_buckets(df: DataFrame, keys: list[str], order: str, buckets: int) -> DataFrame:
     """Add ``_b``: the bucket of ``order`` among approximate quantiles of ``order`` per key."""
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10_000).alias("_edges"))
     d = df.join(edges, keys, "inner")
-    return d.withColumn("_b", F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order)))).drop("_edges")
+    return d.withColumn("_b", bucket_index(F.col("_edges"), F.col(order), len(probs))).drop("_edges")
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: list[str], buckets: int) -> DataFrame:
@@ -314,11 +330,25 @@ def baseline_deviation(baseline_long: DataFrame) -> DataFrame:
     return baseline_long.groupBy("column_name").agg(F.stddev_pop("value").alias("baseline_std"))
 
 
+def _whole_column_tests(baseline_long: DataFrame, current_long: DataFrame, buckets: int) -> DataFrame:
+    """Test statistics when each column is compared as a whole: one merged value-count table."""
+    keys = ["column_name"]
+    vc = materialize(value_counts(baseline_long, current_long))
+    freq = frequency_tests(vc, keys)
+    cdf = cdf_distances(vc, keys, buckets)
+    std = baseline_deviation(baseline_long)
+    d = freq.join(cdf, keys, "inner").join(std, "column_name", "left")
+    return d.where((F.col("n") > 0) & (F.col("m") > 0))
+
+
 def drift_statistics(baseline_long: DataFrame, current_long: DataFrame, groups: Sequence[str] = (),
                      buckets: int = CDF_BUCKETS) -> DataFrame:
     """Every test's statistic and p-value per (column_name, groups...), for keys with data on both sides."""
     keys = ["column_name", *groups]
-    d = distribution_tests(baseline_long, current_long, groups, buckets)
+    if groups:
+        d = distribution_tests(baseline_long, current_long, groups, buckets)
+    else:
+        d = _whole_column_tests(baseline_long, current_long, buckets)
     return d.select(
         *keys,
         "n",
