@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.config import FEATURES, TARGET
 from tickwise.operators.bars import BAR_STORE_COLUMNS, bar_series, resolve_revisions, split_valid
 from tickwise.operators.datasets import complete_condition
 from tickwise.plans.common import features, series, served_prediction, utc
 from tickwise.schemas import BARS
-from tickwise.session import scratch_path
+from tickwise.session import materialize, scratch_path
 from tickwise.functions.columns import linear_prediction
 from tickwise.sources.store import (
     LinearModelStore,
@@ -65,13 +66,56 @@ def merge_batch(store: DataFrame, quarantine: DataFrame, batch: DataFrame) -> tu
     return split_valid(resolve_revisions(candidates))
 
 
+LEDGER_SCHEMA = T.StructType(list(BARS.fields) + [T.StructField("reason", T.StringType())])
+
+
+def upsert_bars(spark: SparkSession, batch: DataFrame, ledger_path: str) -> None:
+    """Merge one batch into the symbol-partitioned ledger; only the batch's symbols are rewritten.
+
+    The ledger holds every key's winning row, valid or quarantined (with its
+    reason), so a symbol partition is never left empty and a quarantined key
+    keeps its received_at for later comparisons.  The symbol list of a batch is
+    bounded by the number of listed instruments.
+    """
+    symbols = [r["symbol"] for r in batch.select("symbol").distinct().collect()]
+    if not symbols:
+        return
+    current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("symbol").isin(symbols))
+    store = current.where(F.col("reason").isNull())
+    quarantine = current.where(F.col("reason").isNotNull())
+    new_store, new_quarantine = merge_batch(store, quarantine, batch)
+    merged = new_store.withColumn("reason", F.lit(None).cast("string")).unionByName(new_quarantine)
+    # the merge reads the partitions it replaces, so its result is materialised first
+    merged = materialize(merged)
+    overwrite_partitions(merged.select(*[f.name for f in LEDGER_SCHEMA.fields]), ledger_path, ["symbol"])
+
+
+def create_ledger(spark: SparkSession, ledger_path: str) -> None:
+    """An empty ledger, unless one is already there (a restarted job keeps its state)."""
+    try:
+        spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).limit(1).collect()
+    except Exception:
+        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").partitionBy("symbol").parquet(ledger_path)
+
+
+def ledger_store(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The clean bars held by a ledger."""
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    return stored.where(F.col("reason").isNull()).select(*BAR_STORE_COLUMNS)
+
+
 def merge_late_bars(spark: SparkSession, data_dir: str, cutoff=None, merges: int = 3,
                     path: str | None = None) -> DataFrame:
-    """Store from bars received before ``cutoff``, then the rest merged in received_at order."""
+    """Store from bars received before ``cutoff``, then the rest merged in received_at order.
+
+    Each merge rewrites only the symbols its batch touches; merging a batch again
+    (after a stop, or a replay) leaves the store unchanged.
+    """
     cutoff_ts = F.lit(cutoff or utc(2026, 4, 20)).cast("timestamp")
     raw = read_table(spark, data_dir, "bars")
-    root = path or scratch_path(spark, "merge")
-    ingest(raw.where(F.col("received_at") < cutoff_ts), f"{root}/v0/bars", f"{root}/v0/quarantine")
+    ledger = f"{path or scratch_path(spark, 'merge')}/ledger"
+    create_ledger(spark, ledger)
+    upsert_bars(spark, raw.where(F.col("received_at") < cutoff_ts), ledger)
     late = raw.where(F.col("received_at") >= cutoff_ts)
     edges = late.agg(F.percentile_approx(F.unix_micros("received_at"),
                                          [i / merges for i in range(1, merges)], 10_000).alias("e")).first()["e"]
@@ -83,12 +127,8 @@ def merge_late_bars(spark: SparkSession, data_dir: str, cutoff=None, merges: int
             part = part.where(F.unix_micros("received_at") > F.lit(lo))
         if hi is not None:
             part = part.where(F.unix_micros("received_at") <= F.lit(hi))
-        store = read_bar_store(spark, f"{root}/v{i}/bars", BAR_STORE_SCHEMA)
-        quarantine = spark.read.parquet(f"{root}/v{i}/quarantine")
-        new_store, new_quarantine = merge_batch(store, quarantine, part)
-        write_bar_store(new_store, f"{root}/v{i + 1}/bars")
-        new_quarantine.write.mode("overwrite").parquet(f"{root}/v{i + 1}/quarantine")
-    return read_bar_store(spark, f"{root}/v{merges}/bars", BAR_STORE_SCHEMA).select(*BAR_STORE_COLUMNS)
+        upsert_bars(spark, part, ledger)
+    return ledger_store(spark, ledger)
 
 
 def baseline_snapshot(spark: SparkSession, data_dir: str, start=None, end=None, path: str | None = None) -> DataFrame:

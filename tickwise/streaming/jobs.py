@@ -23,7 +23,7 @@ from tickwise.operators.bars import BAR_STORE_COLUMNS, resample_bars
 from tickwise.operators.requests import requests_over_bars
 from tickwise.plans.common import linear_model_row, served_prediction
 from tickwise.plans.monitoring import accuracy_by_day, daily_drift
-from tickwise.plans.storage import merge_batch
+from tickwise.plans.storage import create_ledger, ledger_store, upsert_bars
 from tickwise.schemas import BARS, FORECAST_REQUESTS, PREDICTION_LOG, TABLES
 from tickwise.session import scratch_path
 from tickwise.sources.store import overwrite_partitions
@@ -58,10 +58,6 @@ def _watermark(query) -> str | None:
     return (progress.get("eventTime") or {}).get("watermark")
 
 
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 # --------------------------------------------------------------------------- ticks to bars
 
 BAR_WINDOW_SCHEMA = "symbol string, ts timestamp, open double, high double, low double, close double, volume bigint, ticks bigint"
@@ -135,46 +131,19 @@ def ticks_to_bars_batch(ticks: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- bar ingest
 
 
-LEDGER_SCHEMA = T.StructType(list(BARS.fields) + [T.StructField("reason", T.StringType())])
-
-
-def upsert_bars(spark: SparkSession, batch: DataFrame, ledger_path: str) -> None:
-    """Merge one batch into the symbol-partitioned ledger; only the batch's symbols are rewritten.
-
-    The ledger holds every key's winning row, valid or quarantined (with its
-    reason), so a symbol partition is never left empty and a quarantined key
-    keeps its received_at for later comparisons.
-    """
-    symbols = [r["symbol"] for r in batch.select("symbol").distinct().collect()]
-    if not symbols:
-        return
-    current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("symbol").isin(symbols))
-    store = current.where(F.col("reason").isNull())
-    quarantine = current.where(F.col("reason").isNotNull())
-    new_store, new_quarantine = merge_batch(store, quarantine, batch)
-    merged = new_store.withColumn("reason", F.lit(None).cast("string")).unionByName(new_quarantine)
-    # the merge reads the partitions it replaces, so its result is materialised first
-    merged = merged.checkpoint()
-    overwrite_partitions(merged.select(*[f.name for f in LEDGER_SCHEMA.fields]), ledger_path, ["symbol"])
-
-
 def stream_ingest_bars(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Vendor bars streamed into the clean store, each micro-batch upserted by (symbol, ts)."""
     root = root or scratch_path(spark, "stream_ingest_bars")
     ledger = f"{root}/ledger"
-    try:
-        spark.read.schema(LEDGER_SCHEMA).parquet(ledger).limit(1).collect()
-    except Exception:
-        _empty(spark, LEDGER_SCHEMA).write.mode("overwrite").partitionBy("symbol").parquet(ledger)
+    create_ledger(spark, ledger)
     bars = read_stream(spark, source or source_glob(data_dir, "bars"), TABLES["bars"], files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_bars(spark, batch, ledger)
 
     _run(bars.writeStream.foreachBatch(merge), f"{root}/ckpt")
-    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    return stored.where(F.col("reason").isNull()).select(*BAR_STORE_COLUMNS)
+    return ledger_store(spark, ledger)
 
 
 # --------------------------------------------------------------------------- live forecasts
@@ -271,34 +240,74 @@ def stream_answer_requests(spark: SparkSession, data_dir: str, requests_source:
 # --------------------------------------------------------------------------- prediction log: drift and accuracy
 
 
-def _late_flag() -> F.Column:
+def _late_flag():
     end_of_day = utc_day_start("ts") + F.expr(DAY)
     return F.col("logged_at") > end_of_day + F.expr(DAY)
 
 
+STAGED_SCHEMA = T.StructType(list(PREDICTION_LOG.fields) + [
+    T.StructField("late", T.BooleanType()), T.StructField("day_key", T.StringType()),
+    T.StructField("batch_id", T.LongType())])
+
+
 def _stage_predictions(spark: SparkSession, source: str, root: str, finalize, files_per_batch: int | None) -> None:
-    """Stage each micro-batch (kept and late rows, by batch id), then finalise days that can no longer change."""
+    """Stage each micro-batch by (late, day, batch id), then finalise the days that just closed.
+
+    A day closes when the newest logged_at seen exceeds its end by the one-day
+    lateness allowance; from then on every row of that day is late by rule, so
+    its kept rows can no longer change.  Each micro-batch reads only the staged
+    partitions of the days it closes; replays overwrite their own partitions.
+    When a finite input ends, the days still open are closed as well.
+    """
     staged = f"{root}/staged"
-    staged_schema = T.StructType(list(PREDICTION_LOG.fields) + [T.StructField("late", T.BooleanType()),
-                                                                T.StructField("batch_id", T.LongType())])
+    horizons = f"{root}/horizons"
+
+    def closed_before(batch_id: int):
+        try:
+            prev = spark.read.parquet(horizons).where(F.col("batch_id") < batch_id).agg(F.max("horizon")).first()[0]
+        except Exception:
+            prev = None
+        return prev
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("late", _late_flag())
-        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), staged, ["batch_id"])
-        all_rows = spark.read.schema(staged_schema).parquet(staged)
-        horizon = all_rows.agg(F.max("logged_at").alias("m")).first()["m"]
-        finalize(all_rows, F.lit(horizon).cast("timestamp"))
+        rows = batch.withColumn("late", _late_flag()).withColumn("day_key", F.date_format(utc_day_start("ts"),
+                                                                                         "yyyy-MM-dd"))
+        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), staged, ["late", "day_key", "batch_id"])
+        newest = batch.agg(F.max("logged_at")).first()[0]
+        prev = closed_before(batch_id)
+        horizon = max([h for h in (newest, prev) if h is not None], default=None)
+        if horizon is None:
+            return
+        mark = spark.createDataFrame([(batch_id, horizon)], "batch_id bigint, horizon timestamp")
+        overwrite_partitions(mark, horizons, ["batch_id"])
+        _close_days(spark, staged, finalize, prev, horizon)
 
     log = read_stream(spark, source, PREDICTION_LOG, files_per_batch)
     _run(log.writeStream.foreachBatch(stage), f"{root}/ckpt")
-    finalize(spark.read.schema(staged_schema).parquet(staged), None)
+    try:
+        last = spark.read.parquet(horizons).agg(F.max("horizon")).first()[0]
+    except Exception:
+        return
+    _close_days(spark, staged, finalize, last, None)
+
+
+def _close_days(spark: SparkSession, staged: str, finalize, prev, horizon) -> None:
+    """Finalise days closed by ``horizon`` but not by ``prev`` (all days from ``prev`` on when horizon is None)."""
+    rows = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(~F.col("late"))
+    start = utc_day_start("ts") + F.expr(DAY) + F.expr(DAY)
+    if prev is not None:
+        rows = rows.where(F.col("day_key") >= F.date_format(F.lit(prev) - F.expr(DAY) - F.expr(DAY) - F.expr(DAY),
+                                                            "yyyy-MM-dd"))
+        rows = rows.where(start >= F.lit(prev))
+    if horizon is not None:
+        rows = rows.where(start < F.lit(horizon))
+    if rows.limit(1).count():
+        finalize(rows)
 
 
-def _final_days(rows: DataFrame, horizon) -> DataFrame:
-    """Rows of days whose lateness allowance has passed (all days when the input has ended)."""
-    if horizon is None:
-        return rows
-    return rows.where(utc_day_start("ts") + F.expr(DAY) + F.expr(DAY) < horizon)
+def _late_counts(spark: SparkSession, staged: str, keys: list[str]) -> DataFrame:
+    late = spark.read.schema(STAGED_SCHEMA).parquet(staged).where(F.col("late")).dropDuplicates(["log_id"])
+    return late.groupBy(*keys).agg(F.count(F.lit(1)).alias("late_rows"))
 
 
 def stream_drift(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
@@ -308,25 +317,25 @@ def stream_drift(spark: SparkSession, data_dir: str, source: str | None = None,
     base = read_table(spark, data_dir, "drift_baseline")
     out_path = f"{root}/reports"
 
-    def finalize(rows: DataFrame, horizon) -> None:
-        final = _final_days(rows, horizon).dropDuplicates(["log_id"]).withColumn("day", utc_day_start("ts"))
-        kept = final.where(~F.col("late"))
-        late = final.where(F.col("late")).groupBy("day").agg(F.count(F.lit(1)).alias("late_rows"))
+    def finalize(kept: DataFrame) -> None:
+        kept = kept.dropDuplicates(["log_id"]).withColumn("day", utc_day_start("ts"))
         drift = daily_drift(kept, base, "actual", [])
         miss = dr.missing_cells(kept, [*FEATURES, "prediction", "actual"], ["day"]).select(
             "day", F.col("share").alias("share_missing_values"), "rows")
-        report = miss.join(drift, "day", "left").join(late, "day", "left").select(
+        report = miss.join(drift, "day", "left").select(
             F.col("day").alias("metric_ts"), "prediction_drift",
             F.coalesce("num_drifted_columns", F.lit(0)).cast("int").alias("num_drifted_columns"),
             "share_missing_values", F.col("rows").cast("long"),
-            F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
         )
-        part = report.withColumn("day_key", F.date_format("metric_ts", "yyyy-MM-dd"))
-        if part.limit(1).count():
-            overwrite_partitions(part, out_path, ["day_key"])
+        overwrite_partitions(report.withColumn("day_key", F.date_format("metric_ts", "yyyy-MM-dd")), out_path,
+                             ["day_key"])
 
     _stage_predictions(spark, source or source_glob(data_dir, "prediction_log"), root, finalize, files_per_batch)
-    return spark.read.parquet(out_path).drop("day_key")
+    late = _late_counts(spark, f"{root}/staged", ["day_key"])
+    reports = spark.read.parquet(out_path)
+    out = reports.join(late, "day_key", "left")
+    return out.select("metric_ts", "prediction_drift", "num_drifted_columns", "share_missing_values", "rows",
+                      F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
 
 
 def stream_live_accuracy(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
@@ -336,16 +345,13 @@ def stream_live_accuracy(spark: SparkSession, data_dir: str, source: str | None
     out_path = f"{root}/accuracy"
     keys = ["model_name", "model_version", "day"]
 
-    def finalize(rows: DataFrame, horizon) -> None:
-        final = _final_days(rows, horizon).dropDuplicates(["log_id"]).withColumn("day", utc_day("ts"))
-        kept = final.where(~F.col("late"))
-        late = final.where(F.col("late")).groupBy(*keys).agg(F.count(F.lit(1)).alias("late_rows"))
-        acc = accuracy_by_day(kept).join(late, keys, "left").withColumn(
-            "late_rows", F.coalesce("late_rows", F.lit(0)).cast("long"))
-        part = acc.withColumn("day_key", F.date_format("day", "yyyy-MM-dd"))
-        if part.limit(1).count():
-            overwrite_partitions(part, out_path, ["day_key"])
+    def finalize(kept: DataFrame) -> None:
+        kept = kept.dropDuplicates(["log_id"]).withColumn("day", utc_day("ts"))
+        acc = accuracy_by_day(kept)
+        overwrite_partitions(acc.withColumn("day_key", F.date_format("day", "yyyy-MM-dd")), out_path, ["day_key"])
 
     _stage_predictions(spark, source or source_glob(data_dir, "prediction_log"), root, finalize, files_per_batch)
-    res = spark.read.parquet(out_path).drop("day_key")
-    return res.select(*keys, "n", "rmse", "r2", "bias", "pending", "late_rows")
+    late = _late_counts(spark, f"{root}/staged", ["model_name", "model_version", "day_key"])
+    res = spark.read.parquet(out_path).join(late, ["model_name", "model_version", "day_key"], "left")
+    return res.select(*keys, "n", "rmse", "r2", "bias", "pending",
+                      F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
