@@ -16,16 +16,19 @@ BAR_STORE_COLUMNS = BAR_COLUMNS + ["received_at"]
 FIVE_MINUTES_MICROS = 300 * 1_000_000
 
 
-def bar_series(bars: DataFrame, keep_received: bool = False) -> DataFrame:
+def bar_series(bars: DataFrame, keep_received: bool = False, columns: list[str] | None = None) -> DataFrame:
     """One row per (symbol, ts): the revision with the latest ``received_at``, NaN as NULL.
 
     Exact copies collapse; the aggregation is partial (map-side), so duplicates
-    never cross the network twice.
+    never cross the network twice.  ``columns`` limits the value columns carried
+    (and so read from storage) to those a job needs.
     """
-    cols = [c for c in BAR_STORE_COLUMNS if c not in ("symbol", "ts")]
+    values = [c for c in BAR_COLUMNS if c not in ("symbol", "ts") and (columns is None or c in columns)]
+    cols = values + ["received_at"]
     latest = latest_by(bars, ["symbol", "ts"], "received_at", cols)
-    latest = latest.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS})
-    return latest.select(*(BAR_STORE_COLUMNS if keep_received else BAR_COLUMNS))
+    latest = latest.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS if c in values})
+    out = ["symbol", "ts", *values] + (["received_at"] if keep_received else [])
+    return latest.select(*out)
 
 
 def visible_at(bars: DataFrame, as_of: datetime | Column) -> DataFrame:

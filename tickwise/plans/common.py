@@ -25,18 +25,23 @@ def utc(y: int, mo: int, d: int, h: int = 0, mi: int = 0) -> datetime:
     return datetime(y, mo, d, h, mi, tzinfo=timezone.utc)
 
 
-def series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean bar series: latest revision per (symbol, ts), NaN as NULL."""
-    return bar_series(read_bars(spark, data_dir))
+def series(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean bar series: latest revision per (symbol, ts), NaN as NULL (optionally fewer columns)."""
+    return bar_series(read_bars(spark, data_dir), columns=columns)
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eight features on every bar of the series."""
-    return indicator_features(series(spark, data_dir))
+# Bar columns the features are computed from (open and volume are not needed).
+FEATURE_INPUTS = ["high", "low", "close", "adj_close"]
+
+
+def features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """All eight features on every bar of the series (with all bar columns unless ``columns``)."""
+    return indicator_features(series(spark, data_dir, columns))
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_incomplete(select_features(features(spark, data_dir)))
+    """Rows with all eight features and the target present."""
+    return drop_incomplete(select_features(features(spark, data_dir, FEATURE_INPUTS)))
 
 
 def examples(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ from tickwise.operators import indicators as ind
 from tickwise.operators.bars import recent_history as recent_bars
 from tickwise.operators.bars import resample_bars
 from tickwise.operators.linear import feature_moments as moments_table
-from tickwise.plans.common import complete_rows, examples, features, series, utc
+from tickwise.plans.common import FEATURE_INPUTS, complete_rows, examples, features, series, utc
 from tickwise.sources.tables import read_bars, read_table
 
 # The clean bar series in SQL: latest revision per (symbol, ts), NaN prices as NULL.
@@ -85,8 +85,11 @@ QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at DESC) =
 """
 
 
+ROLLING_INPUTS = ["high", "low", "close", "adj_close"]
+
+
 def _rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.rolling_features(series(spark, data_dir))
+    return ind.rolling_features(series(spark, data_dir, ROLLING_INPUTS))
 
 
 def pct_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +124,13 @@ def atr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema(spark: SparkSession, data_dir: str, span: float = 12) -> DataFrame:
     """Exponential moving average of the adjusted close (span 12)."""
-    return ind.ema(series(spark, data_dir), span).select("symbol", "ts", "ema")
+    return ind.ema(series(spark, data_dir, ["adj_close"]), span).select("symbol", "ts", "ema")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD line, signal and histogram with spans 12, 26 and 9."""
-    return ind.macd(series(spark, data_dir)).select("symbol", "ts", "macd_line", "signal_line", "macd_hist")
+    return ind.macd(series(spark, data_dir, ["adj_close"])).select("symbol", "ts", "macd_line", "signal_line",
+                                                                    "macd_hist")
 
 
 def indicator_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +154,7 @@ def tick_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features and the target of every bar."""
-    return ds.select_features(features(spark, data_dir))
+    return ds.select_features(features(spark, data_dir, FEATURE_INPUTS))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

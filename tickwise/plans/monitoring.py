@@ -11,7 +11,7 @@ from tickwise.operators import drift as dr
 from tickwise.operators.datasets import complete_condition
 from tickwise.operators.evaluation import prediction_diagnostics as diagnostics
 from tickwise.operators.evaluation import regression_metrics, usable
-from tickwise.plans.common import features, served_prediction, utc
+from tickwise.plans.common import FEATURE_INPUTS, features, served_prediction, utc
 from tickwise.session import materialize
 from tickwise.sources.store import MetricsTable
 from tickwise.sources.tables import read_table
@@ -245,7 +245,7 @@ def daily_drift(current: DataFrame, base: DataFrame, target_current: str, missin
 def drift_monitoring_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None,
                               recreate: bool = True) -> DataFrame:
     """One drift-metrics row per UTC day of bars, scored by the served model, written to the metrics table."""
-    feats = materialize(features(spark, data_dir).withColumn("day", utc_day_start("ts")))
+    feats = materialize(features(spark, data_dir, FEATURE_INPUTS).withColumn("day", utc_day_start("ts")))
     complete = feats.where(complete_condition()).withColumn("prediction", served_prediction(spark, data_dir))
     drift = daily_drift(complete, baseline(spark, data_dir), TARGET, [])
     days = complete.select("day").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tickwise.config import FEATURES, TARGET
 from tickwise.operators.bars import BAR_STORE_COLUMNS, bar_series, resolve_revisions, split_valid
 from tickwise.operators.datasets import complete_condition
-from tickwise.plans.common import features, series, served_prediction, utc
+from tickwise.plans.common import FEATURE_INPUTS, features, series, served_prediction, utc
 from tickwise.schemas import BARS
 from tickwise.session import materialize, scratch_path
 from tickwise.functions.columns import linear_prediction
@@ -135,7 +135,7 @@ def baseline_snapshot(spark: SparkSession, data_dir: str, start=None, end=None,
     """Scored complete feature rows of a period, saved as the drift baseline and read back."""
     start_ts = F.lit(start or utc(2026, 3, 2)).cast("timestamp")
     end_ts = F.lit(end or utc(2026, 3, 9)).cast("timestamp")
-    feats = features(spark, data_dir).where(complete_condition())
+    feats = features(spark, data_dir, FEATURE_INPUTS).where(complete_condition())
     rows = feats.where((F.col("ts") >= start_ts) & (F.col("ts") < end_ts)).select(
         "symbol", "ts", *FEATURES, TARGET, served_prediction(spark, data_dir).alias("prediction")
     )
@@ -161,7 +161,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, symbols=None, path: str
     store.save(mv)
     keys = [(r["name"], r["version"]) for r in mv.select("name", "version").collect()]
     loaded = [store.load(n, v).first() for n, v in keys]
-    rows = features(spark, data_dir).where(complete_condition())
+    rows = features(spark, data_dir, FEATURE_INPUTS).where(complete_condition())
     if symbols is not None:
         rows = rows.where(F.col("symbol").isin(list(symbols)))
     preds = F.explode(F.array(*[

@@ -28,7 +28,7 @@ from tickwise.operators.linear import (
     solve_ridge,
 )
 from tickwise.plans.common import examples, split_examples
-from tickwise.session import scratch_path
+from tickwise.session import materialize, scratch_path
 from tickwise.sources.store import LinearModelStore, append_runs
 
 RIDGE_ALPHA = 0.1
@@ -37,7 +37,8 @@ SGD_ALPHA = 0.002
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_examples(spark, data_dir).cache()
+    """Labelled examples with their split, stored once: every fit and evaluation reads the copy."""
+    return materialize(split_examples(spark, data_dir))
 
 
 def _train(ex: DataFrame) -> DataFrame:
@@ -108,9 +109,9 @@ def train_next_bar_model(spark: SparkSession, data_dir: str, alpha: float = RIDG
     ex = _split(spark, data_dir).where(F.col("split").isin("train", "test"))
     m = collect_moments(_train(ex), FEATURES, "label")
     model = solve_ridge(m, FEATURES, alpha)
-    metrics = regression_metrics(model.score(ex), ["split"], label="label").select(
+    metrics = materialize(regression_metrics(model.score(ex), ["split"], label="label").select(
         "split", F.col("n").alias("examples"), "rmse", "r2"
-    ).cache()
+    ))
     run_id = uuid.uuid4().hex
     store = LinearModelStore(spark, store_path or scratch_path(spark, "models"))
     store.save(spark.createDataFrame(
@@ -132,9 +133,9 @@ def train_next_bar_model(spark: SparkSession, data_dir: str, alpha: float = RIDG
 def train_models_per_symbol(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA,
                             store_path: str | None = None) -> DataFrame:
     """One ridge model per symbol from per-symbol moments, with in-sample RMSE and R2; models saved."""
-    ex = examples(spark, data_dir).persist()
+    ex = materialize(examples(spark, data_dir))
     moments = feature_moments(ex, [*FEATURES, "label"], ["symbol"])
-    models = ridge_per_group(moments, "symbol", FEATURES, alpha).cache()
+    models = materialize(ridge_per_group(moments, "symbol", FEATURES, alpha))
     scored = ex.join(models.select("symbol", "coefficients", "intercept"), "symbol", "inner").withColumn(
         "prediction", predict_with_array(F.col("coefficients"), F.col("intercept"))
     )
@@ -170,12 +171,11 @@ def polynomial_degree_study(spark: SparkSession, data_dir: str, alpha: float = R
     rows = []
     for degree in (1, 2):
         expanded, names = expand_terms(ex, degree)
-        expanded = expanded.select("split", "label", *names).cache()
+        expanded = materialize(expanded.select("split", "label", *names))
         m = collect_moments(expanded.where(F.col("split") == "train"), names, "label")
         model = solve_ridge(m, names, alpha)
         rmse = _rmse_by_split(expanded, model)
         rows.append((degree, len(names), rmse.get("train"), rmse.get("test")))
-        expanded.unpersist()
     return spark.createDataFrame(rows, "degree int, terms int, train_rmse double, test_rmse double")
 
 
@@ -225,8 +225,8 @@ def tune(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 42, m
     count per leaf.  Trials run as concurrent Spark jobs.
     """
     ex = _tree_frame(_split(spark, data_dir))
-    fit_rows = ex.where(F.col("split").isin("train", "validate")).cache()
-    validate = ex.where(F.col("split") == "validate").cache()
+    fit_rows = ex.where(F.col("split").isin("train", "validate"))
+    validate = ex.where(F.col("split") == "validate")
     rng = random.Random(seed)
     settings = []
     for t in range(trials):
