@@ -8,8 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import linear_prediction
 from tickwise.operators.bars import kept_ticks, resample_bars
+from tickwise.operators.datasets import drop_incomplete, select_features
+from tickwise.operators.indicators import indicator_features, latest_row
 from tickwise.plans import storage
+from tickwise.plans.common import linear_model_row
+from tickwise.sources.tables import clean_bar_prices
 from tickwise.streaming import jobs
 
 from helpers import assert_same_rows
@@ -81,3 +86,28 @@ def test_live_accuracy_stream_split_invariant(spark, small_dir, scratch, parts):
                                     root=os.path.join(scratch, "acc"), files_per_batch=1)
     ref = jobs.stream_live_accuracy(spark, small_dir, root=os.path.join(scratch, "acc_ref"))
     assert_same_rows(out.toPandas(), ref.toPandas(), ["model_name", "model_version", "day"])
+
+
+def test_forecast_stream_matches_batch_on_accepted_bars(spark, small_dir, scratch):
+    src = os.path.join(small_dir, "bars.parquet")
+    streamed = jobs.stream_forecasts(spark, small_dir, source=src.replace(".parquet", ".parque[t]"),
+                                     root=os.path.join(scratch, "f")).toPandas()
+    # accepted bars: in arrival order, a bar is kept only if later than every kept bar of its symbol
+    pdf = pq.read_table(src).to_pandas().sort_values(["received_at", "ts"], kind="stable")
+    keep, dropped, last = [], {}, {}
+    for row in pdf.itertuples(index=False):
+        if row.symbol in last and row.ts <= last[row.symbol]:
+            dropped[row.symbol] = dropped.get(row.symbol, 0) + 1
+            keep.append(False)
+        else:
+            last[row.symbol] = row.ts
+            keep.append(True)
+    accepted = spark.createDataFrame(pdf[keep]).drop("received_at")
+    accepted = clean_bar_prices(accepted.select("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume"))
+    coefs, intercept, names = linear_model_row(spark, small_dir)
+    complete = drop_incomplete(select_features(indicator_features(accepted)))
+    scored = complete.withColumn("prediction", linear_prediction(coefs, intercept, names))
+    batch = latest_row(scored, ["prediction"]).select("symbol", "ts", F.round("prediction", 5).alias("price"))
+    batch = batch.toPandas()
+    batch["dropped_bars"] = batch["symbol"].map(lambda s: dropped.get(s, 0)).astype("int64")
+    assert_same_rows(streamed, batch, ["symbol"], rel=1e-9, abs_tol=2e-5)

@@ -180,7 +180,7 @@ def forecast_updater(coefficients: list[float], intercept: float, names: list[st
                 st.accept(int(row.t_us), row.high, row.low, row.close, row.adj_close, coefficients, intercept, names)
         state.update((st.to_json(),))
         ts = pd.Timestamp(st.forecast_ts, unit="us") if st.forecast_ts is not None else None
-        price = round(st.forecast, 5) if st.forecast is not None else None
+        price = st.forecast
         yield pd.DataFrame({"symbol": [key[0]], "ts": [ts], "price": [price], "dropped_bars": [st.dropped]})
 
     return update
@@ -202,7 +202,9 @@ def stream_forecasts(spark: SparkSession, data_dir: str, source: str | None = No
 
     _run(out.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/ckpt")
     res = spark.read.parquet(f"{root}/forecasts")
-    return res.where(F.col("ts").isNotNull()).select("symbol", "ts", "price", F.col("dropped_bars").cast("long"))
+    # rounded half away from zero, as the batch forecast is
+    return res.where(F.col("ts").isNotNull()).select("symbol", "ts", F.round("price", 5).alias("price"),
+                                                     F.col("dropped_bars").cast("long"))
 
 
 # --------------------------------------------------------------------------- requests
