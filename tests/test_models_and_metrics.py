@@ -125,3 +125,13 @@ def test_moments_array_layout(spark):
     data = np.array([[1, 2], [3, 5], [5, 11]], dtype=float)
     np.testing.assert_allclose(r["covariance"], np.cov(data, rowvar=False, bias=True).ravel())
     np.testing.assert_allclose(r["means"], data.mean(axis=0))
+
+
+def test_wide_moments_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    data = rng.normal(size=(300, 14)) * 50 + 1000
+    names = [f"c{i}" for i in range(14)]
+    df = spark.createDataFrame([tuple(map(float, r)) for r in data], ", ".join(f"{c} double" for c in names))
+    m = collect_moments(df, names[:-1], names[-1])
+    np.testing.assert_allclose(m.means, data.mean(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(m.cov, np.cov(data, rowvar=False, bias=True), rtol=1e-9)

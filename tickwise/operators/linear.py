@@ -63,13 +63,48 @@ class Moments:
         return cls(int(n), m, np.asarray(cov, dtype=float).reshape(k, k))
 
 
+WIDE = 12
+
+
 def collect_moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
-    row = feature_moments(df, [*features, label]).first()
+    """Count, means and population covariances of the features and the label (model-sized)."""
+    columns = [*features, label]
+    if len(columns) > WIDE:
+        return gram_moments(df, columns)
+    row = feature_moments(df, columns).first()
     if row is None or row["n"] == 0:
         raise ValueError("no training examples")
     return Moments.from_row(row["n"], row["means"], row["covariance"])
 
 
+def gram_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """Moments of many columns: means by one aggregate, then centred cross products per partition.
+
+    Each partition returns one k x k block of sums of products of centred values
+    (computed with NumPy over Arrow batches); the blocks, one per partition, are
+    summed on the driver.  Centring with the global means keeps the precision
+    that raw sums of squares lose on price-sized values.
+    """
+    cols = list(columns)
+    k = len(cols)
+    means_row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = int(means_row["n"])
+    if n == 0:
+        raise ValueError("no training examples")
+    mu = np.array([means_row[f"m{i}"] for i in range(k)], dtype=float)
+
+    def partial(batches):
+        total = np.zeros((k, k))
+        for pdf in batches:
+            z = pdf[cols].to_numpy(dtype=float) - mu
+            total += z.T @ z
+        yield pd.DataFrame({"block": [total.ravel().tolist()]})
+
+    blocks = df.select(*cols).mapInPandas(partial, "block array<double>").collect()
+    gram = np.sum([np.asarray(b["block"]) for b in blocks], axis=0).reshape(k, k)
+    return Moments(n, mu, gram / n)
+
+
 # --------------------------------------------------------------------------- solvers
 
 
