@@ -202,22 +202,22 @@ def next_values(df: DataFrame, keys: list[str], order: str, cols: list[str], buc
 
 
 def asof_fill(ref: DataFrame, qry: DataFrame, keys: list[str], ref_order: str, qry_order: str,
-              fill: list[str], qry_id: list[str], buckets: int, backward: bool = False) -> DataFrame:
+              fill: list[str], buckets: int, backward: bool = False) -> DataFrame:
     """Give each ``qry`` row the ``fill`` values of the last ``ref`` row with order <= its own.
 
     With ``backward`` it is the first ``ref`` row with order >= its own instead.
-    ``qry_id`` columns identify a query row.  Both sides are unioned, cut into
+    Both sides are unioned (each query row travels whole as a payload), cut into
     quantile buckets of the order value, filled inside (key, bucket) windows and
     carried across buckets from a small per-bucket table.  No range join, and no
     pair of rows is ever formed.
     """
     packed = F.struct(*[F.col(c) for c in fill])
-    qid = F.struct(*[F.col(c) for c in qry_id])
+    payload = F.struct(*[F.col(c) for c in qry.columns])
+    payload_type = qry.select(payload.alias("_q")).schema["_q"].dataType
     r = ref.select(*keys, F.col(ref_order).cast("double").alias("_o"), F.lit(0).alias("_side"),
-                   packed.alias("_f"))
-    r = r.withColumn("_qid", F.lit(None).cast(qry.select(qid.alias("_qid")).schema["_qid"].dataType))
+                   packed.alias("_f"), F.lit(None).cast(payload_type).alias("_q"))
     qq = qry.select(*keys, F.col(qry_order).cast("double").alias("_o"), F.lit(1).alias("_side"),
-                    F.lit(None).cast(r.schema["_f"].dataType).alias("_f"), qid.alias("_qid"))
+                    F.lit(None).cast(r.schema["_f"].dataType).alias("_f"), payload.alias("_q"))
     u = r.unionByName(qq)
     if backward:
         u = u.withColumn("_o", -F.col("_o"))
@@ -229,10 +229,9 @@ def asof_fill(ref: DataFrame, qry: DataFrame, keys: list[str], ref_order: str, q
     every_bucket = u.select(*keys, "_b").distinct().join(last_in_bucket, [*keys, "_b"], "left")
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = every_bucket.select(*keys, "_b", F.last("_lastf", ignorenulls=True).over(before).alias("_carry"))
-    hits = u.where(F.col("_side") == 1).join(carry, [*keys, "_b"], "left").select(
-        *[F.col("_qid")[c].alias(c) for c in qry_id], F.coalesce("_got", "_carry").alias("_f"))
-    out = qry.join(hits, qry_id, "left")
-    return out.withColumns({c: F.col("_f")[c] for c in fill}).drop("_f")
+    hits = u.where(F.col("_side") == 1).join(carry, [*keys, "_b"], "left")
+    hits = hits.select(F.col("_q"), F.coalesce("_got", "_carry").alias("_f"))
+    return hits.select(*[F.col("_q")[c].alias(c) for c in qry.columns], *[F.col("_f")[c].alias(c) for c in fill])
 
 
 def distribution_tests(baseline_long: DataFrame, current_long: DataFrame, groups: Sequence[str] = (),
@@ -261,18 +260,15 @@ def distribution_tests(baseline_long: DataFrame, current_long: DataFrame, groups
     cur = cur.join(base.select("column_name", "value", F.col("cb").alias("cb_at")), ["column_name", "value"], "left")
     cur = cur.withColumn("cb_at", F.coalesce("cb_at", F.lit(0)))
     cur = cur.withColumns({"f": F.col("run_cc") / F.col("m"), "level": F.col("run_cc") / F.col("m") * F.col("n")})
-    cur = materialize(cur)
     # baseline count and value sum at or below each current value
-    point = [*keys, "value"]
-    cur = asof_fill(base, cur, ["column_name"], "value", "value", ["run_cb", "run_cbv"], point, buckets)
+    cur = asof_fill(base, cur, ["column_name"], "value", "value", ["run_cb", "run_cbv"], buckets)
     cur = cur.withColumns({"L": F.coalesce("run_cb", F.lit(0)), "SV": F.coalesce("run_cbv", F.lit(0.0))}).drop(
         "run_cb", "run_cbv")
-    cur = materialize(cur)
     # baseline quantile at the current CDF level (first baseline value whose count reaches it)
     qbase = base.select("column_name", F.col("run_cb").alias("q_cnt"), F.col("value").alias("q"),
                         F.col("run_cbv").alias("q_sum"))
-    cur = materialize(asof_fill(qbase, cur, ["column_name"], "q_cnt", "level", ["q", "q_cnt", "q_sum"], point,
-                                buckets, backward=True))
+    cur = materialize(asof_fill(qbase, cur, ["column_name"], "q_cnt", "level", ["q", "q_cnt", "q_sum"], buckets,
+                                backward=True))
     n = F.col("n")
 
     def s_at(x, cnt, sm):
