@@ -220,6 +220,3 @@ def resample_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-minute OHLCV bars from every kept trade print."""
     return resample_bars(read_table(spark, data_dir, "ticks"))
 
-
-def tick_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resample_bars(read_table(spark, data_dir, "ticks")).where(F.col("ticks") > 0)
