@@ -37,6 +37,8 @@ STAT_P = 0.05
 DISTANCE = 0.1
 SMALL_BASELINE = 1000
 CDF_BUCKETS = 64
+# Buckets per key when many keys (days, symbols) are compared at once.
+GROUP_BUCKETS = 16
 
 
 def monitored_columns(target_current: str = "actual", target_baseline: str = "adj_close") -> list[tuple[str, str, str]]:
@@ -400,12 +402,14 @@ def column_drift(
     current: DataFrame,
     columns: Sequence[tuple[str, str, str]],
     groups: Sequence[str] = (),
-    buckets: int = CDF_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per monitored column (and group): chosen test, score, threshold, drifted.
 
     Columns with no values on a side get NULL test and score and are not drifted.
     """
+    if buckets is None:
+        buckets = GROUP_BUCKETS if groups else CDF_BUCKETS
     bl = unpivot_finite(baseline, [(n, b) for n, b, _ in columns])
     cl = unpivot_finite(current, [(n, c) for n, _, c in columns], groups)
     chosen = choose_test(drift_statistics(bl, cl, groups, buckets))
