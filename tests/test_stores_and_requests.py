@@ -129,3 +129,17 @@ def test_schema_check_fails_on_mistyped_column(spark, scratch):
     spark.createDataFrame([("A", "x")], "symbol string, ts string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_typed(spark, path, BARS, "bars")
+
+
+def test_metrics_table_rerun_of_a_day_replaces_it(spark, scratch):
+    table = MetricsTable(spark, os.path.join(scratch, "daily"))
+    table.recreate()
+    schema = "metric_ts timestamp, prediction_drift double, num_drifted_columns int, share_missing_values double"
+    day1 = T0.replace(hour=0, minute=0)
+    first = spark.createDataFrame([(day1, 0.5, 2, 0.0), (day1.replace(day=3), 0.7, 1, 0.1)], schema)
+    table.replace_periods(first)
+    again = spark.createDataFrame([(day1, 0.9, 4, 0.2)], schema)
+    table.replace_periods(again)
+    rows = {r["metric_ts"].day: r for r in table.read().collect()}
+    assert sorted(rows) == [2, 3]
+    assert rows[2]["prediction_drift"] == 0.9 and rows[3]["prediction_drift"] == 0.7
