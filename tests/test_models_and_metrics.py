@@ -14,6 +14,7 @@ from tickwise.operators.linear import (
     solve_lasso,
     solve_ridge,
 )
+from tickwise.plans.features import correlation_pairs
 
 
 def test_metric_golden(spark):
@@ -135,3 +136,16 @@ def test_wide_moments_match_numpy(spark):
     m = collect_moments(df, names[:-1], names[-1])
     np.testing.assert_allclose(m.means, data.mean(axis=0), rtol=1e-12)
     np.testing.assert_allclose(m.cov, np.cov(data, rowvar=False, bias=True), rtol=1e-9)
+
+
+def test_correlation_pairs_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(200, 3))
+    data[:, 2] = 2 * data[:, 0] + 0.1 * data[:, 2]
+    df = spark.createDataFrame([("S",) + tuple(map(float, r)) for r in data], "symbol string, a double, b double, c double")
+    pairs = {(r["feature_a"], r["feature_b"]): r["correlation"]
+             for r in correlation_pairs(feature_moments(df, ["a", "b", "c"], ["symbol"]), ["a", "b", "c"]).collect()}
+    expect = np.corrcoef(data, rowvar=False)
+    assert pairs[("a", "b")] == pytest.approx(expect[0, 1], rel=1e-9)
+    assert pairs[("a", "c")] == pytest.approx(expect[0, 2], rel=1e-9)
+    assert len(pairs) == 3

@@ -211,6 +211,34 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments_table(examples(spark, data_dir), [*FEATURES, "label"], ["symbol"])
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the eight features per symbol, from the moment table.
+
+    Pairs near +1 or -1 (the bands against the moving average, the histogram
+    against the MACD lines) are why least-squares weights are not unique.
+    """
+    return correlation_pairs(moments_table(complete_rows(spark, data_dir), FEATURES, ["symbol"]), FEATURES)
+
+
+def correlation_pairs(moments: DataFrame, names: list[str]) -> DataFrame:
+    """(symbol, n, feature_a, feature_b, correlation) for each pair a < b; NULL when a variance is 0."""
+    k = len(names)
+    cov = F.col("covariance")
+
+    def at(i: int, j: int):
+        return F.element_at(cov, i * k + j + 1)
+
+    pairs = []
+    for i in range(k):
+        for j in range(i + 1, k):
+            denom = F.sqrt(at(i, i) * at(j, j))
+            corr = F.when(denom > 0, at(i, j) / denom)
+            pairs.append(F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
+                                  corr.alias("correlation")))
+    return moments.select("symbol", "n", F.explode(F.array(*pairs)).alias("_p")).select(
+        "symbol", "n", "_p.feature_a", "_p.feature_b", "_p.correlation")
+
+
 def read_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered bar, typed, NaN prices as NULL."""
     return read_bars(spark, data_dir)
