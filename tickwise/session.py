@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,36 +39,40 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only when none is configured.
+    """Return the shared checkpoint folder, setting a local one only for local sessions.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting always
-    wins.  Only a session without it (a laptop, a test) gets a fresh local folder.
+    wins.  A local session without it (a laptop, a test) gets a fresh local folder.
+    On a cluster a local folder would scatter the data over the executors' disks, so
+    a missing setting fails there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise RuntimeError(
+            f"spark.checkpoint.dir is not set for master {master}; name a folder that the driver and all executors share"
+        )
     local = tempfile.mkdtemp(prefix="tickwise-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder and continue from the stored copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and continue from the stored copy.
 
-    Used where an intermediate result feeds several branches of a plan: the
-    lineage is cut, so it is neither recomputed per branch nor re-planned, and a
-    lost executor re-reads the stored copy instead of recomputing it.  Writing
-    the checkpoint re-runs only the stage after the last shuffle, whose output
-    Spark keeps.
+    Used where an intermediate result feeds several branches of a plan: it is not
+    recomputed per branch, a lost executor re-reads the stored copy instead of
+    recomputing it, and each branch reads only the columns it needs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
