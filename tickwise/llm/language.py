@@ -25,6 +25,7 @@ ORDER = 4
 START, END = 1, 2  # code points that pad the start of a word and close it
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1500
+SLICE_BYTES = 4 << 20  # distinct words are scored once for each slice
 REJECT_QUANTILE = 0.999
 REJECT_SLACK = 1.3  # times the entropy that REJECT_QUANTILE of the training texts stay below
 
@@ -212,7 +213,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     rows = sampled(rows, "lang", per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, size=SLICE_BYTES):
             langs = batch.column("lang").to_pandas()
             for lang, at in langs.groupby(langs).indices.items():
                 g = grams(batch.column("text").take(pa.array(at)))
@@ -244,7 +245,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, size=SLICE_BYTES):
             entropy, letters = own.entropies(batch.column("text"))
             best = entropy.argmin(axis=1)
             low = entropy[np.arange(len(best)), best]
