@@ -264,6 +264,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def accepted_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in one of the model's languages."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches, size=SLICE_BYTES):
+            entropy, letters = shared.value.entropies(batch.column("text"))
+            yield batch.filter(pa.array((letters > 0) & (entropy.min(axis=1) <= shared.value.limit)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(modulus: int):
     """The remainder that splits documents into parts: crc32 of doc_id as text, modulo ``modulus``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus

@@ -1,8 +1,8 @@
 """Quality scores by a vote of the nearest labelled documents in a latent-semantic space.
 
-A document is a weighted count of its words and of its words' shapes (letters, capitals,
-digits and marks in their order), reduced to the directions that matter most among the
-labelled documents.  Every document is compared with every labelled one by cosine, block by
+A document is a weighted count of its words, of its words' shapes (letters, capitals,
+digits and marks in their order) and of words said three times in a row or more, reduced to the
+directions that matter most among the labelled documents.  Every document is compared with every labelled one by cosine, block by
 block, and the nearest vote with their similarity as weight.
 """
 
@@ -22,7 +22,7 @@ from tickwise.llm.labels import labelled_sample
 from tickwise.llm.language import fold
 
 WORD_COLUMNS, SHAPE_COLUMNS = 3072, 1024
-COLUMNS = WORD_COLUMNS + SHAPE_COLUMNS
+COLUMNS = WORD_COLUMNS + SHAPE_COLUMNS + 1  # the last is for words said three times in a row
 SAMPLE = 4096  # labelled documents that vote, at most
 DIMENSIONS = 64
 NEIGHBOURS = 15
@@ -35,12 +35,13 @@ SHAPES[128:] = 0x61
 
 
 def counts(column: pa.Array) -> np.ndarray:
-    """Damped counts of hashed words and word shapes, one row for each text."""
+    """Damped counts of hashed words, word shapes and repeated words, one row for each text."""
     out = np.zeros(len(column) * COLUMNS, np.float32)
     data, offsets = tx.utf8(pc.utf8_lower(column))
     starts, ends, first = tx.spans(data, offsets, tx.PUNCTUATION)
-    place = np.repeat(np.arange(len(column)), np.diff(first)) * COLUMNS + (tx.span_hashes(data, starts, ends) % np.uint64(WORD_COLUMNS)).astype(np.int64)
-    out += np.bincount(place, minlength=len(out))
+    words, row = tx.span_hashes(data, starts, ends), np.repeat(np.arange(len(column)), np.diff(first))
+    out += np.bincount(row * COLUMNS + (words % np.uint64(WORD_COLUMNS)).astype(np.int64), minlength=len(out))
+    again = row[2:][(words[2:] == words[1:-1]) & (words[2:] == words[:-2]) & (row[2:] == row[:-2])]
     data, offsets = tx.utf8(column)
     shape = SHAPES[data]
     keep = np.ones(len(data), bool)
@@ -51,7 +52,9 @@ def counts(column: pa.Array) -> np.ndarray:
     starts, ends, first = tx.spans(data, offsets)
     place = np.repeat(np.arange(len(column)), np.diff(first)) * COLUMNS + (tx.span_hashes(data, starts, ends) % np.uint64(SHAPE_COLUMNS)).astype(np.int64)
     out += np.bincount(place + WORD_COLUMNS, minlength=len(out))
-    return np.log1p(out).reshape(-1, COLUMNS)
+    out = np.log1p(out).reshape(-1, COLUMNS)
+    out[:, -1] = np.sqrt(np.bincount(again, minlength=len(column)))  # one column against hundreds of words
+    return out
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
