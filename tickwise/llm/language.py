@@ -25,7 +25,7 @@ ORDER = 4
 START, END = 1, 2  # code points that pad the start of a word and close it
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1500
-SLICE_BYTES = 4 << 20  # distinct words are scored once for each slice
+SLICE_BYTES = 2 << 20  # distinct words are scored once for each slice
 REJECT_QUANTILE = 0.999
 REJECT_SLACK = 1.3  # times the entropy that REJECT_QUANTILE of the training texts stay below
 

@@ -29,8 +29,8 @@ from tickwise.session import materialize
 
 WINDOW = 13
 ANCHOR_WORDS = 6
-CHUNK_BYTES = 8 << 20
-CHUNKS_PER_TASK = 6  # so many chunks' worth of hashes meet in one task
+CHUNK_BYTES = 4 << 20
+CHUNKS_PER_TASK = 12  # so many chunks' worth of hashes meet in one task
 
 HASHES = "task long, chunk long, hashes binary, owners binary"
 

@@ -6,6 +6,7 @@ memory follows the slice and not the partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,14 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Spark keeps idle Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES,
            rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of text; a longer text stands alone."""
@@ -64,6 +73,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             to = min(max(int(np.searchsorted(ends, before + size, "right")), at + 1), at + rows)
             yield batch.slice(at, to - at)
             at = to
+        release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
