@@ -58,6 +58,8 @@ def fractional_plan(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) ->
     lengths = np.flatnonzero(counts)
     weight = np.ones(len(lengths))
     plan: dict[Configuration, float] = defaultdict(float)
+    if not len(lengths):
+        return plan
     for _ in range(rounds):
         price = np.full(capacity + 1, -1.0)
         price[lengths] = lengths / capacity * weight
