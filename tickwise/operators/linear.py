@@ -175,8 +175,10 @@ def solve_lasso(m: Moments, features: Sequence[str], alpha: float, max_sweeps: i
             new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
-        if biggest < tol:
+        if biggest < tol * max(1.0, float(np.abs(w).max())):
             break
+    else:
+        raise RuntimeError(f"the lasso fit did not converge within {max_sweeps} sweeps")
     return _to_raw(features, w, mean, scale, y_mean, "lasso", {"alpha": repr(float(alpha))})
 
 

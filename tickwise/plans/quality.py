@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import PRICE_COLUMNS
-from tickwise.functions.columns import is_missing, utc_day
+from tickwise.functions.columns import is_missing, nan_to_null, utc_day
 from tickwise.operators.bars import bar_series, invalid_reason
 from tickwise.operators.indicators import rolling_features
 from tickwise.schemas import BARS
@@ -69,7 +69,8 @@ def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(late).alias("_late"),
         F.max_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS]), "received_at").alias("_w"),
     )
-    w = per_bar.select("symbol", "ts", "_rows", "_distinct", "_late", "_w.*")
+    w = per_bar.select("symbol", "ts", "_rows", "_distinct", "_late", "_w.*").withColumns(
+        {c: nan_to_null(c) for c in PRICE_COLUMNS})  # NaN sorts highest and would look like a high below a low
     missing_close = is_missing("close")
     invalid = invalid_reason().isNotNull()
     return w.groupBy("symbol", utc_day("ts").alias("day")).agg(

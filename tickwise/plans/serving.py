@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import SERVED_MODEL, SERVED_VERSION
-from tickwise.functions.columns import is_finite, linear_prediction, nan_to_null, utc_day
+from tickwise.functions.columns import is_finite, is_missing, linear_prediction, nan_to_null, utc_day
 from tickwise.operators.datasets import checked_broadcast
 from tickwise.operators.evaluation import regression_metrics, usable
 from tickwise.operators.indicators import latest_row
@@ -120,16 +120,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_champion(spark: SparkSession, data_dir: str, name: str = SERVED_MODEL,
                      registry_path: str | None = None) -> DataFrame:
-    """Lowest holdout RMSE becomes Production, the previous Production is archived; written back."""
+    """Lowest finite holdout RMSE becomes Production, the previous Production is archived; written back.
+
+    Without any finite RMSE no stage changes.
+    """
     scored = holdout_rmse(spark, data_dir, name)
     mv = read_table(spark, data_dir, "model_versions")
-    winner = latest_by(scored.withColumn("_k", F.struct(-F.col("rmse"), F.col("version"))), ["name"], "_k",
+    winner = latest_by(scored.where(is_finite("rmse")).withColumn("_k", F.struct(-F.col("rmse"), F.col("version"))), ["name"], "_k",
                        ["version"]).withColumnRenamed("version", "_winner")
     d = scored.join(mv.select("name", "version", F.col("stage").alias("old_stage")), ["name", "version"], "left")
     d = d.join(winner, "name", "left")
     new_stage = (
         F.when(F.col("version") == F.col("_winner"), F.lit("Production"))
-        .when(F.col("old_stage") == "Production", F.lit("Archived"))
+        .when(F.col("_winner").isNotNull() & (F.col("old_stage") == "Production"), F.lit("Archived"))
         .otherwise(F.col("old_stage"))
     )
     result = d.select("name", "version", "rmse", "old_stage", new_stage.alias("new_stage"))
@@ -176,7 +179,7 @@ def top_runs(spark: SparkSession, data_dir: str, experiment: str = "next_bar_pri
 def daily_rmse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs started and finished per experiment and day, with the best active finished run."""
     runs = read_table(spark, data_dir, "experiment_runs").withColumn("day", utc_day("started_at"))
-    eligible = (F.col("lifecycle") == "active") & (F.col("status") == "FINISHED") & is_finite("rmse")
+    eligible = (F.col("lifecycle") == "active") & (F.col("status") == "FINISHED") & ~is_missing("rmse")
     agg = runs.groupBy("experiment", "day").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("status") == "FINISHED").alias("finished"),

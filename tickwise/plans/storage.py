@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.config import FEATURES, TARGET
-from tickwise.operators.bars import BAR_STORE_COLUMNS, bar_series, resolve_revisions, split_valid
+from tickwise.operators.bars import BAR_STORE_COLUMNS, resolve_revisions, split_valid
 from tickwise.operators.datasets import complete_condition
 from tickwise.plans.common import FEATURE_INPUTS, features, series, served_prediction, utc
 from tickwise.schemas import BARS
-from tickwise.session import materialize, scratch_path
+from tickwise.session import materialize, path_exists, scratch_path
 from tickwise.functions.columns import linear_prediction
 from tickwise.sources.store import (
     LinearModelStore,
@@ -23,8 +23,6 @@ from tickwise.sources.store import (
 )
 from tickwise.sources.tables import clean_bar_prices, read_table
 
-BAR_STORE_SCHEMA = BARS
-
 
 def write_bars(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The bar series written partitioned by symbol (replacing any earlier write) and read back."""
@@ -92,10 +90,8 @@ def upsert_bars(spark: SparkSession, batch: DataFrame, ledger_path: str) -> None
 
 def create_ledger(spark: SparkSession, ledger_path: str) -> None:
     """An empty ledger, unless one is already there (a restarted job keeps its state)."""
-    try:
-        spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).limit(1).collect()
-    except Exception:
-        spark.createDataFrame([], LEDGER_SCHEMA).write.mode("overwrite").partitionBy("symbol").parquet(ledger_path)
+    if not path_exists(spark, ledger_path):
+        spark.createDataFrame([], LEDGER_SCHEMA).write.partitionBy("symbol").parquet(ledger_path)
 
 
 def ledger_store(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -171,7 +167,3 @@ def model_roundtrip(spark: SparkSession, data_dir: str, symbols=None, path: str
     ]))
     return rows.select("symbol", "ts", preds.alias("_p")).select("_p.name", "_p.version", "symbol", "ts",
                                                                   "_p.prediction")
-
-
-def stored_series(spark: SparkSession, path: str) -> DataFrame:
-    return bar_series(read_bar_store(spark, path, BAR_STORE_SCHEMA))

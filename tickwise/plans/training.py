@@ -49,9 +49,8 @@ def _test_predictions(ex: DataFrame, model: LinearModel) -> DataFrame:
     return model.score(ex.where(F.col("split") == "test")).select("symbol", "ts", "label", "prediction")
 
 
-def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training mean and population deviation (1 when 0) of each feature, from fx examples."""
-    train = _train(split_examples(spark, data_dir))
+def training_scales(train: DataFrame) -> DataFrame:
+    """Mean and population deviation (1 when 0) of each feature, with the number of rows."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for f in FEATURES:
         aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
@@ -64,6 +63,30 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("rows", rows.alias("_r")).select("_r.feature", "_r.mean", "_r.scale", "rows")
 
 
+def standardized(df: DataFrame, scales: DataFrame) -> DataFrame:
+    """``df`` with each feature replaced by its distance from the training mean, in training deviations."""
+    rows = scales.collect()
+    if not rows or not rows[0]["rows"]:
+        raise ValueError("no training examples to standardise with")
+    return df.withColumns({r["feature"]: (F.col(r["feature"]) - F.lit(r["mean"])) / F.lit(r["scale"]) for r in rows})
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training mean and population deviation (1 when 0) of each feature, from fx examples."""
+    return training_scales(_train(split_examples(spark, data_dir)))
+
+
+def export_training_set(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All examples with standardised features and their split, stored by split together with the scales."""
+    root = path or scratch_path(spark, "training_set")
+    ex = _split(spark, data_dir)
+    training_scales(_train(ex)).write.mode("overwrite").parquet(f"{root}/scales")
+    columns = ["symbol", "ts", "split", *FEATURES, "label"]
+    rows = standardized(ex.where(F.col("split").isNotNull()), spark.read.parquet(f"{root}/scales")).select(*columns)
+    rows.write.mode("overwrite").partitionBy("split").parquet(f"{root}/examples")
+    return spark.read.parquet(f"{root}/examples").select(*columns)
+
+
 def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised least squares on fx examples; predictions for equity examples."""
     ex = _split(spark, data_dir)

@@ -30,16 +30,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def write_bar_store(bars: DataFrame, path: str) -> None:
     """Bars partitioned by symbol; a rerun replaces the whole store.
 
-    Symbols such as ``EURUSD=X`` are escaped in folder names and read back unchanged.
+    A symbol's month is written by one task, so the number of files does not follow the
+    number of tasks.  Symbols such as ``EURUSD=X`` are escaped in folder names and read back unchanged.
     """
-    bars.write.mode("overwrite").partitionBy("symbol").parquet(path)
+    bars.repartition("symbol", F.trunc("ts", "month")).write.mode("overwrite").partitionBy("symbol").parquet(path)
 
 
 def read_bar_store(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spark.read.schema(schema).parquet(path) if schema is not None else read_by_symbol(spark, path)
+
+
+def read_by_symbol(spark: SparkSession, path: str) -> DataFrame:
+    """A store partitioned by symbol, with symbols such as 005930 kept as text."""
+    found = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name == "symbol" else f.dataType) for f in found.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 @dataclass

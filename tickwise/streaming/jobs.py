@@ -25,8 +25,8 @@ from tickwise.plans.common import linear_model_row, served_prediction
 from tickwise.plans.monitoring import accuracy_by_day, daily_drift
 from tickwise.plans.storage import create_ledger, ledger_store, upsert_bars
 from tickwise.schemas import BARS, FORECAST_REQUESTS, PREDICTION_LOG, TABLES
-from tickwise.session import scratch_path
-from tickwise.sources.store import overwrite_partitions
+from tickwise.session import path_exists, scratch_path
+from tickwise.sources.store import overwrite_partitions, read_by_symbol
 from tickwise.sources.tables import read_table
 from tickwise.streaming.state import SymbolState
 
@@ -53,9 +53,14 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _watermark(query) -> str | None:
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
+def _last_watermark(spark: SparkSession, query, path: str) -> str | None:
+    """The query's watermark, kept at ``path`` for restarts that find no new data and report none."""
+    marks = [((p or {}).get("eventTime") or {}).get("watermark") for p in query.recentProgress]
+    marks = [m for m in marks if m]
+    if marks:
+        spark.createDataFrame([(max(marks),)], "watermark string").write.mode("overwrite").parquet(path)
+        return max(marks)
+    return spark.read.parquet(path).first()["watermark"] if path_exists(spark, path) else None
 
 
 # --------------------------------------------------------------------------- ticks to bars
@@ -111,7 +116,7 @@ def stream_ticks_to_bars(spark: SparkSession, data_dir: str, source: str | None
     if not flush_at_end:
         return emitted
     tail = spark.read.schema(TABLES["ticks"]).parquet(path).where(~late)
-    mark = _watermark(query)
+    mark = _last_watermark(spark, query, f"{root}/watermark")
     if mark is not None:
         wm = F.lit(mark).cast("timestamp")
         # only windows ending after the final watermark were never emitted
@@ -201,7 +206,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str, source: str | None = No
         overwrite_partitions(batch, f"{root}/forecasts", ["symbol"])
 
     _run(out.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/ckpt")
-    res = spark.read.parquet(f"{root}/forecasts")
+    res = read_by_symbol(spark, f"{root}/forecasts")
     # rounded half away from zero, as the batch forecast is
     return res.where(F.col("ts").isNotNull()).select("symbol", "ts", F.round("price", 5).alias("price"),
                                                      F.col("dropped_bars").cast("long"))
@@ -225,12 +230,10 @@ def stream_answer_requests(spark: SparkSession, data_dir: str, requests_source:
         known = spark.read.schema(BARS).parquet(landed)
         out = requests_over_bars(batch, known, pred, SERVED_VERSION).select(
             "request_id", "symbol", "price", "model_version", "status", "reason")
-        try:
+        if path_exists(spark, answers_path):
             done = spark.read.schema(answer_schema + ", batch_id bigint").parquet(answers_path).where(
                 F.col("batch_id") != batch_id).select("request_id")
             out = out.join(done, "request_id", "left_anti")
-        except Exception:
-            pass
         overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id)), answers_path, ["batch_id"])
 
     reqs = read_stream(spark, requests_source or source_glob(data_dir, "forecast_requests"), FORECAST_REQUESTS)
@@ -265,11 +268,9 @@ def _stage_predictions(spark: SparkSession, source: str, root: str, finalize, fi
     horizons = f"{root}/horizons"
 
     def closed_before(batch_id: int):
-        try:
-            prev = spark.read.parquet(horizons).where(F.col("batch_id") < batch_id).agg(F.max("horizon")).first()[0]
-        except Exception:
-            prev = None
-        return prev
+        if not path_exists(spark, horizons):
+            return None
+        return spark.read.parquet(horizons).where(F.col("batch_id") < batch_id).agg(F.max("horizon")).first()[0]
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("late", _late_flag()).withColumn("day_key", F.date_format(utc_day_start("ts"),
@@ -286,10 +287,9 @@ def _stage_predictions(spark: SparkSession, source: str, root: str, finalize, fi
 
     log = read_stream(spark, source, PREDICTION_LOG, files_per_batch)
     _run(log.writeStream.foreachBatch(stage), f"{root}/ckpt")
-    try:
-        last = spark.read.parquet(horizons).agg(F.max("horizon")).first()[0]
-    except Exception:
+    if not path_exists(spark, horizons):
         return
+    last = spark.read.parquet(horizons).agg(F.max("horizon")).first()[0]
     _close_days(spark, staged, finalize, last, None)
 
 
