@@ -34,6 +34,7 @@ CASES = [
     ("top_runs", serving.top_runs, serving.TOP_RUNS_SQL, ["rank"]),
     ("daily_rmse_report", serving.daily_rmse_report, serving.DAILY_RMSE_REPORT_SQL, ["experiment", "day"]),
     ("null_counts", quality.null_counts, quality.NULL_COUNTS_SQL, ["column_name"]),
+    ("reconcile_ticks_with_bars", quality.reconcile_ticks_with_bars, quality.RECONCILE_SQL, ["symbol"]),
     ("tick_quality_report", quality.tick_quality_report, quality.TICK_QUALITY_REPORT_SQL, ["symbol"]),
 ]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -11,6 +12,7 @@ import pytest
 from tickwise.config import FEATURES
 from tickwise.operators.datasets import drop_incomplete, select_features
 from tickwise.operators.indicators import indicator_features, latest_row
+from tickwise.operators.requests import shared_windows
 from tickwise.plans import serving
 from tickwise.schemas import BARS, FORECAST_REQUESTS, MODEL_VERSIONS
 
@@ -67,3 +69,29 @@ def test_answers(spark, scratch):
     assert out[3]["status"] == "unknown" and out[3]["price"] is None
     assert out[4]["status"] == "invalid" and out[4]["symbol"] is None
     assert out[5]["status"] == "unknown"  # too few bars for a complete row yet
+
+
+def test_replies_and_quarantine_are_stored(spark, scratch):
+    _write_tables(spark, scratch)
+    serving.answer_forecast_requests(spark, scratch, path=f"{scratch}/out")
+    replies = {r["request_id"]: json.loads(r["response"]) for r in spark.read.parquet(f"{scratch}/out/responses").collect()}
+    assert sorted(replies) == [1, 2, 3, 4, 5]
+    assert replies[3] == {"price": None, "model_version": 2} and replies[1]["price"] > 0
+    (bad,) = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert (bad["request_id"], bad["reason"], bad["body"]) == (4, "symbol_not_a_string", '{"Symbol": 7}')
+
+
+def test_requests_that_see_the_same_bars_share_a_leader(spark):
+    def at(minutes):
+        return T0 + timedelta(days=60, minutes=minutes)
+
+    bars = spark.createDataFrame(
+        [("AAA", T0 + timedelta(minutes=30), T0 + timedelta(minutes=31)), ("AAA", T0 + timedelta(days=1), at(10)), ("BBB", T0, at(0))],
+        "symbol string, ts timestamp, received_at timestamp",
+    )
+    asked = [(1, "AAA", at(5)), (2, "AAA", at(9)), (3, "AAA", at(10)), (4, "AAA", at(30)), (5, "AAA", at(31)),
+             (6, "AAA", at(40)), (7, "BBB", at(0)), (8, "CCC", at(5))]
+    requests = spark.createDataFrame(asked, "request_id long, symbol string, received_at timestamp")
+    found = {r["request_id"]: r["leader"] for r in shared_windows(requests, bars).collect()}
+    # a delivery at minute 10 and a bar that leaves the lookback after minute 30 change what is seen
+    assert found == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7}

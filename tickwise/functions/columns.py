@@ -55,10 +55,16 @@ def dot(coefficients: Column, names: Column, values: dict[str, Column], intercep
 
 
 def linear_prediction(coefficients: Sequence[float], intercept: float, features: Sequence[str]) -> Column:
-    """intercept + sum of w_i * feature_i for coefficients known on the driver."""
+    """intercept + sum of w_i * feature_i for coefficients known on the driver.
+
+    A feature may be a product of columns, written ``atr*sma``; ``1`` is the constant term.
+    """
     expr = F.lit(float(intercept))
     for w, f in zip(coefficients, features):
-        expr = expr + F.lit(float(w)) * F.col(f)
+        term = F.lit(float(w))
+        for name in f.split("*"):
+            term = term if name == "1" else term * F.col(name)
+        expr = expr + term
     return expr
 
 

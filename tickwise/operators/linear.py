@@ -63,7 +63,16 @@ class Moments:
         return cls(int(n), m, np.asarray(cov, dtype=float).reshape(k, k))
 
 
+def merge_moments(a: Moments, b: Moments) -> Moments:
+    """Moments of the rows of both."""
+    n = a.n + b.n
+    gap = b.means - a.means
+    cov = (a.n * a.cov + b.n * b.cov + np.outer(gap, gap) * (a.n * b.n / n)) / n
+    return Moments(n, a.means + gap * (b.n / n), cov)
+
+
 WIDE = 12
+SUM_TASKS = 32
 
 
 def collect_moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
@@ -81,9 +90,10 @@ def gram_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """Moments of many columns: means by one aggregate, then centred cross products per partition.
 
     Each partition returns one k x k block of sums of products of centred values
-    (computed with NumPy over Arrow batches); the blocks, one per partition, are
-    summed on the driver.  Centring with the global means keeps the precision
-    that raw sums of squares lose on price-sized values.
+    (computed with NumPy over Arrow batches).  SUM_TASKS tasks add up the blocks, so
+    the driver gets that many at most, whatever the number of partitions.  Centring
+    with the global means keeps the precision that raw sums of squares lose on
+    price-sized values.
     """
     cols = list(columns)
     k = len(cols)
@@ -100,8 +110,15 @@ def gram_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
             total += z.T @ z
         yield pd.DataFrame({"block": [total.ravel().tolist()]})
 
-    blocks = df.select(*cols).mapInPandas(partial, "block array<double>").collect()
-    gram = np.sum([np.asarray(b["block"]) for b in blocks], axis=0).reshape(k, k)
+    def add(batches):
+        total = np.zeros(k * k)
+        for pdf in batches:
+            total += np.sum(pdf["block"].tolist(), axis=0)
+        yield pd.DataFrame({"block": [total.tolist()]})
+
+    blocks = df.select(*cols).mapInPandas(partial, "block array<double>")
+    sums = blocks.repartition(SUM_TASKS).mapInPandas(add, "block array<double>").collect()
+    gram = np.sum([np.asarray(b["block"]) for b in sums], axis=0).reshape(k, k)
     return Moments(n, mu, gram / n)
 
 
@@ -213,13 +230,6 @@ def solve_gradient(m: Moments, features: Sequence[str], alpha: float, max_passes
     return _to_raw(features, w, mean, scale, y_mean, "sgd", params)
 
 
-def standardization_table(m: Moments, features: Sequence[str]) -> pd.DataFrame:
-    k = len(features)
-    scale = np.sqrt(np.clip(np.diag(m.cov)[:k], 0.0, None))
-    scale[scale == 0] = 1.0
-    return pd.DataFrame({"feature": list(features), "mean": m.means[:k], "scale": scale, "rows": m.n})
-
-
 # --------------------------------------------------------------------------- per-group fits
 
 

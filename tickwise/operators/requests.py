@@ -12,8 +12,10 @@ from pyspark.sql import types as T
 from tickwise.config import FEATURES
 from tickwise.operators.bars import bar_series
 from tickwise.operators.datasets import complete_condition
+from tickwise.operators.drift import GROUP_BUCKETS, asof_fill
 from tickwise.operators.indicators import indicator_features
 from tickwise.operators.ordering import latest_by
+from tickwise.session import materialize
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -25,7 +27,7 @@ def nfkc_upper_trim(s: pd.Series) -> pd.Series:
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """request_id, received_at, symbol (normalised) and reason (NULL when valid).
+    """request_id, received_at, symbol (normalised), reason and rejected_body (both NULL when valid).
 
     Valid: a JSON object whose key ``Symbol`` (exact case) holds a string.  The
     body is parsed into a variant on the JVM; only the Unicode normalisation of
@@ -43,15 +45,35 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(sym_type != "STRING", F.lit("symbol_not_a_string"))
     )
     d = requests.dropDuplicates(["request_id"]).select("request_id", "received_at", reason.alias("reason"),
-                                                       raw.alias("_raw"))
+                                                       raw.alias("_raw"), "body")
     return d.select(
         "request_id",
         "received_at",
         F.when(F.col("reason").isNull(), nfkc_upper_trim(F.col("_raw"))).alias("symbol"),
         "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("rejected_body"),
     )
 
 
+def shared_windows(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -> DataFrame:
+    """Per request that sees any bar: request_id and leader, the smallest request_id that sees the same bars.
+
+    What a request sees changes only when a delivery of its symbol arrives or a bar leaves the
+    lookback.  So requests of one symbol with the same last delivery and the same first bar
+    share a leader, and only leaders need their features computed.
+    """
+    asked = requests.select("request_id", "symbol", F.unix_micros("received_at").alias("asked_at"))
+    asked = asked.withColumn("since", F.col("asked_at") - F.lit(lookback_days * DAY_MICROS))
+    arrivals = bars.select("symbol", F.unix_micros("received_at").alias("last_seen")).distinct()
+    starts = bars.select("symbol", F.unix_micros("ts").alias("first_seen")).distinct()
+    seen = asof_fill(arrivals, asked, ["symbol"], "last_seen", "asked_at", ["last_seen"], GROUP_BUCKETS)
+    seen = asof_fill(starts, seen, ["symbol"], "first_seen", "since", ["first_seen"], GROUP_BUCKETS, backward=True)
+    seen = materialize(seen.where("last_seen is not null and first_seen is not null"), "request-windows")
+    same = ["symbol", "last_seen", "first_seen"]
+    leaders = seen.groupBy(*same).agg(F.min("request_id").alias("leader"))
+    return seen.join(leaders, same).select("request_id", "leader")
+
+
 def window_bars(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -> DataFrame:
     """Bars visible to each request: received no later than the request, ts within the lookback.
 
@@ -99,17 +121,22 @@ def answers(parsed: DataFrame, scored_latest: DataFrame, price: Column, model_ve
         status.alias("status"),
         "reason",
         "received_at",
+        "rejected_body",
     )
 
 
 def response_json(answered: DataFrame) -> DataFrame:
     """The reply body per request: {"price": ..., "model_version": ...}."""
-    return answered.select("request_id", F.to_json(F.struct("price", "model_version")).alias("response"))
+    reply = F.to_json(F.struct("price", "model_version"), {"ignoreNullFields": "false"})
+    return answered.select("request_id", reply.alias("response"))
 
 
 def requests_over_bars(requests: DataFrame, bars: DataFrame, price_of, model_version: int,
                        lookback_days: int = 60) -> DataFrame:
-    parsed = parse_requests(requests)
+    """Every request answered; requests that see the same bars share one computation."""
+    parsed = materialize(parse_requests(requests), "requests")
     valid = parsed.where(F.col("reason").isNull())
-    latest = request_features(window_bars(valid, bars, lookback_days))
-    return answers(parsed, latest, price_of, model_version)
+    windows = materialize(shared_windows(valid, bars, lookback_days), "request-leaders")
+    leaders = valid.join(windows.where("request_id = leader"), "request_id", "left_semi")
+    latest = request_features(window_bars(leaders, bars, lookback_days)).withColumnRenamed("request_id", "leader")
+    return answers(parsed, windows.join(latest, "leader"), price_of, model_version)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.config import FEATURES, SERVED_MODEL, SERVED_VERSION, TARGET
 from tickwise.functions.columns import is_finite, nan_to_null, utc_day, utc_day_start
 from tickwise.operators import drift as dr
-from tickwise.operators.datasets import complete_condition
+from tickwise.operators.datasets import checked_broadcast, complete_condition
 from tickwise.operators.evaluation import prediction_diagnostics as diagnostics
 from tickwise.operators.evaluation import regression_metrics, usable
 from tickwise.plans.common import FEATURE_INPUTS, features, served_prediction, utc
@@ -226,6 +226,31 @@ def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("symbol", "test", "score", F.coalesce("drifted", F.lit(False)).alias("drifted"), "rows")
 
 
+def drift_by_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction drift of each asset class against the baseline rows of the same class.
+
+    Both saved baselines count.  Symbols that are not in the instruments table are ignored.
+    """
+    classes = checked_broadcast(read_table(spark, data_dir, "instruments").select("symbol", "asset_class"))
+    saved = baseline(spark, data_dir).unionByName(read_table(spark, data_dir, "drift_baseline_fx_crypto"))
+    base, cur = (df.select("symbol", "prediction").join(classes, "symbol")
+                 for df in (saved, prediction_log(spark, data_dir)))
+    return class_drift(base, cur)
+
+
+def class_drift(base: DataFrame, cur: DataFrame) -> DataFrame:
+    """Drift of ``prediction`` per ``asset_class``; each class is tested as if it were a column of its own."""
+    long = [df.where(is_finite("prediction")).select(F.col("asset_class").alias("column_name"),
+                                                     F.col("prediction").alias("value")) for df in (base, cur)]
+    tests = dr.choose_test(dr.drift_statistics(*long)).select(F.col("column_name").alias("asset_class"), "test",
+                                                              "score", "drifted")
+    rows = cur.groupBy("asset_class").agg(F.count(F.lit(1)).alias("rows"))
+    saved = base.groupBy("asset_class").agg(F.count(F.lit(1)).alias("baseline_rows"))
+    out = rows.join(saved, "asset_class", "left").join(tests, "asset_class", "left")
+    return out.select("asset_class", "test", "score", F.coalesce("drifted", F.lit(False)).alias("drifted"),
+                      F.coalesce("baseline_rows", F.lit(0)).cast("long").alias("baseline_rows"), "rows")
+
+
 def approx_drift_quantile_grid(spark: SparkSession, data_dir: str, points: int = 1000) -> DataFrame:
     """KS statistic and Wasserstein score from 1,000-point quantile summaries of each side."""
     base, cur = _long_sides(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.config import PRICE_COLUMNS
 from tickwise.functions.columns import is_missing, nan_to_null, utc_day
-from tickwise.operators.bars import bar_series, invalid_reason
+from tickwise.operators.bars import bar_series, invalid_reason, resample_bars
 from tickwise.operators.indicators import rolling_features
 from tickwise.schemas import BARS
 from tickwise.sources.tables import read_bars, read_table
@@ -43,6 +43,49 @@ r AS (SELECT symbol, count(*) AS rows FROM ticks GROUP BY symbol)
 SELECT symbol, rows, ticks, rows - ticks AS replays, missing_price, zero_size, late, cancels, out_of_order
 FROM r JOIN per USING (symbol)"""
 
+# Ticks in five-minute bars against the vendor's bars, per symbol.
+RECONCILE_SQL = """
+WITH kept AS (
+  SELECT * FROM ticks WHERE price IS NOT NULL AND NOT isnan(price) AND trade_flag IS DISTINCT FROM 'cancel'
+  QUALIFY row_number() OVER (PARTITION BY tick_id) = 1
+),
+t AS (
+  SELECT symbol, epoch_us(ts) // 300000000 * 300000000 AS slot, max(price) AS high, min(price) AS low,
+         last(price ORDER BY ts, tick_id) AS close
+  FROM kept GROUP BY ALL
+),
+b AS (
+  SELECT symbol, epoch_us(ts) AS slot, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  FROM bars QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY received_at DESC) = 1
+)
+SELECT symbol,
+       count(*) FILTER (WHERE t.slot IS NOT NULL AND b.slot IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE b.slot IS NULL) AS ticks_only,
+       count(*) FILTER (WHERE t.slot IS NULL) AS bars_only,
+       count(*) FILTER (WHERE t.high > b.high OR (t.low < b.low AND NOT isnan(b.low))) AS outside,
+       max(CASE WHEN b.close > 0 THEN abs(t.close / b.close - 1) END) AS max_close_gap
+FROM t FULL JOIN b USING (symbol, slot) GROUP BY symbol"""
+
+
+def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how far the vendor's bars agree with bars built from the trade prints.
+
+    ``outside`` counts bars whose trades leave the vendor's range.  Raw prices are compared.
+    """
+    names = ["high", "low", "close"]
+    ticks = resample_bars(read_table(spark, data_dir, "ticks")).select("symbol", "ts", F.struct(*names).alias("t"))
+    bars = bar_series(read_bars(spark, data_dir), columns=names).select("symbol", "ts", F.struct(*names).alias("b"))
+    t, b = F.col("t"), F.col("b")
+    gap = F.when(b["close"] > 0, F.abs(t["close"] / b["close"] - 1))
+    return ticks.join(bars, ["symbol", "ts"], "full_outer").groupBy("symbol").agg(
+        F.count_if(t.isNotNull() & b.isNotNull()).alias("matched"),
+        F.count_if(b.isNull()).alias("ticks_only"),
+        F.count_if(t.isNull()).alias("bars_only"),
+        F.count_if((t["high"] > b["high"]) | (t["low"] < b["low"])).alias("outside"),
+        F.max(gap).alias("max_close_gap"),
+    )
+
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL or NaN count of each bar column, over every delivered row, with the row count."""

@@ -13,10 +13,10 @@ from tickwise.operators.datasets import checked_broadcast
 from tickwise.operators.evaluation import regression_metrics, usable
 from tickwise.operators.indicators import latest_row
 from tickwise.operators.ordering import latest_by
-from tickwise.operators.requests import requests_over_bars
+from tickwise.operators.requests import requests_over_bars, response_json
 from tickwise.plans.common import complete_rows, examples, served_prediction
 from tickwise.plans.monitoring import prediction_log
-from tickwise.session import scratch_path
+from tickwise.session import materialize, scratch_path
 from tickwise.sources.store import append_runs
 from tickwise.sources.tables import read_table
 
@@ -58,12 +58,21 @@ def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("symbol", "ts", F.round("prediction", 5).alias("price"))
 
 
-def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every forecast request answered from bars known at its arrival, invalid ones quarantined."""
+def answer_forecast_requests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every forecast request answered from bars known at its arrival.
+
+    Writes the replies as JSON to ``responses`` and invalid requests with their reason to
+    ``quarantine`` under ``path``.
+    """
+    root = path or scratch_path(spark, "forecast_answers")
     requests = read_table(spark, data_dir, "forecast_requests")
     bars = read_table(spark, data_dir, "bars")
     pred = served_prediction(spark, data_dir)
-    out = requests_over_bars(requests, bars, pred, SERVED_VERSION)
+    out = materialize(requests_over_bars(requests, bars, pred, SERVED_VERSION), "answers")
+    response_json(out).write.mode("overwrite").parquet(f"{root}/responses")
+    invalid = out.where(F.col("status") == "invalid")
+    invalid.select("request_id", "received_at", F.col("rejected_body").alias("body"), "reason").write.mode(
+        "overwrite").parquet(f"{root}/quarantine")
     return out.select("request_id", "symbol", "price", "model_version", "status")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES
-from tickwise.operators.datasets import expand_terms
+from tickwise.operators.datasets import expand_terms, monomial_terms, term_name
 from tickwise.operators.evaluation import regression_metrics
 from tickwise.operators.linear import (
     LinearModel,
@@ -125,20 +125,31 @@ def fit_ridge(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA) ->
     )
 
 
+def fit_polynomial_ridge(train: DataFrame, degree: int, alpha: float) -> LinearModel:
+    """Ridge on the features, or on all their products of up to ``degree`` factors; scores plain feature rows."""
+    if degree == 1:
+        return solve_ridge(collect_moments(train, FEATURES, "label"), FEATURES, alpha)
+    expanded, columns = expand_terms(train, degree)
+    terms = [term_name(t) for t in monomial_terms(FEATURES, degree)]
+    return solve_ridge(collect_moments(expanded, columns, "label"), terms, alpha)
+
+
 def train_next_bar_model(spark: SparkSession, data_dir: str, alpha: float = RIDGE_ALPHA, degree: int = 1,
                          run_date: date = date(2026, 5, 1), store_path: str | None = None,
                          history_path: str | None = None) -> DataFrame:
-    """End to end: features, labels, ridge on fx, evaluation on equity, run record and saved model."""
+    """End to end: features, labels, ridge on fx, evaluation on equity, run record and saved model.
+
+    With a ``degree`` above 1 the model is fitted on all products of up to that many features.
+    """
     ex = _split(spark, data_dir).where(F.col("split").isin("train", "test"))
-    m = collect_moments(_train(ex), FEATURES, "label")
-    model = solve_ridge(m, FEATURES, alpha)
+    model = fit_polynomial_ridge(_train(ex), degree, alpha)
     metrics = materialize(regression_metrics(model.score(ex), ["split"], label="label").select(
         "split", F.col("n").alias("examples"), "rmse", "r2"
     ))
     run_id = uuid.uuid4().hex
     store = LinearModelStore(spark, store_path or scratch_path(spark, "models"))
     store.save(spark.createDataFrame(
-        [("next_bar_price_trained", 1, "ridge", run_id, FEATURES, [float(c) for c in model.coefficients],
+        [("next_bar_price_trained", 1, "ridge", run_id, model.features, [float(c) for c in model.coefficients],
           float(model.intercept))],
         "name string, version int, family string, run_id string, features array<string>, "
         "coefficients array<double>, intercept double",
@@ -221,7 +232,7 @@ def _tree_frame(ex: DataFrame) -> DataFrame:
 
 def fit_gbt(train_and_validate: DataFrame, max_iter: int = 1000, max_depth: int = 5, step_size: float = 0.1,
             min_instances: int = 1, seed: int = 42) -> PipelineModel:
-    """Squared-error boosted trees, stopped when the validation error no longer improves."""
+    """Squared-error boosted trees, stopped at the first round without gain, for quick trials."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol=TREE_FEATURES)
     gbt = GBTRegressor(featuresCol=TREE_FEATURES, labelCol="label", lossType="squared", maxIter=max_iter,
                        maxDepth=max_depth, stepSize=step_size, minInstancesPerNode=min_instances, seed=seed,
@@ -229,10 +240,47 @@ def fit_gbt(train_and_validate: DataFrame, max_iter: int = 1000, max_depth: int
     return Pipeline(stages=[assembler, gbt]).fit(train_and_validate)
 
 
+def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
+    """The round, from 1, with the lowest error before ``patience`` rounds without gain, and whether those came."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def fit_patient_gbt(train_and_validate: DataFrame, max_iter: int = 1000, patience: int = 50, max_depth: int = 5,
+                    step_size: float = 0.1, seed: int = 42) -> PipelineModel:
+    """Squared-error boosted trees up to their best round, sought until ``patience`` rounds bring no gain.
+
+    MLlib can neither wait for a later gain nor continue a fit.  So a fit without early
+    stopping is judged round by round on the validation rows and doubled in length until the
+    stopping point lies within it; the best length is then fitted, with the same seed.
+    """
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol=TREE_FEATURES)
+    rows = assembler.transform(train_and_validate)
+    train, validate = rows.where(~F.col("_validate")), rows.where("_validate")
+
+    def fit(rounds: int):
+        return GBTRegressor(featuresCol=TREE_FEATURES, labelCol="label", lossType="squared", maxIter=rounds,
+                            maxDepth=max_depth, stepSize=step_size, seed=seed).fit(train)
+
+    rounds = min(max_iter, 2 * patience + 10)
+    while True:
+        model = fit(rounds)
+        best, stopped = best_round(model.evaluateEachIteration(validate, "squared"), patience)
+        if stopped or rounds == max_iter:
+            break
+        rounds = min(max_iter, 2 * rounds)
+    return PipelineModel([assembler, model if best == rounds else fit(best)])
+
+
 def fit_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1000) -> DataFrame:
-    """Boosted trees on fx with early stopping on the validation symbols; equity predictions."""
+    """Boosted trees on fx, stopped after 50 rounds without gain on the validation symbols; equity predictions."""
     ex = _tree_frame(_split(spark, data_dir))
-    model = fit_gbt(ex.where(F.col("split").isin("train", "validate")), max_iter=max_iter)
+    model = fit_patient_gbt(ex.where(F.col("split").isin("train", "validate")), max_iter)
     model.write().overwrite().save(scratch_path(spark, "gbt_model"))
     rounds = model.stages[-1].getNumTrees
     pred = model.transform(ex.where(F.col("split") == "test"))
@@ -284,7 +332,7 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     for mod in linear:
         r = regression_metrics(mod.score(test), label="label").first()
         parts.append((mod.family, uuid.uuid4().hex, mod.params, r["rmse"], r["r2"]))
-    gbt = fit_gbt(_tree_frame(ex).where(F.col("split").isin("train", "validate")))
+    gbt = fit_patient_gbt(_tree_frame(ex).where(F.col("split").isin("train", "validate")))
     r = regression_metrics(gbt.transform(test), label="label").first()
     parts.append(("boosted_trees", uuid.uuid4().hex, {"rounds": str(gbt.stages[-1].getNumTrees)}, r["rmse"], r["r2"]))
     return spark.createDataFrame(parts, "family string, run_id string, params map<string,string>, rmse double, r2 double")

@@ -127,6 +127,7 @@ TABLES: dict[str, T.StructType] = {
     "model_versions": MODEL_VERSIONS,
     "experiment_runs": EXPERIMENT_RUNS,
     "drift_baseline": DRIFT_BASELINE,
+    "drift_baseline_fx_crypto": DRIFT_BASELINE,
     "prediction_log": PREDICTION_LOG,
     "monitor_metrics": MONITOR_METRICS,
 }
