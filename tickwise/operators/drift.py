@@ -39,6 +39,8 @@ SMALL_BASELINE = 1000
 CDF_BUCKETS = 64
 # Buckets per key when many keys (days, symbols) are compared at once.
 GROUP_BUCKETS = 16
+# Rows a bucket should hold at most; larger inputs are cut into more buckets.
+BUCKET_ROWS = 2_000_000
 
 
 def monitored_columns(target_current: str = "actual", target_baseline: str = "adj_close") -> list[tuple[str, str, str]]:
@@ -74,10 +76,7 @@ def cdf_distances(vc: DataFrame, keys: Sequence[str], buckets: int = CDF_BUCKETS
     """Per key: KS statistic (largest CDF gap) and W1 (area between the CDFs)."""
     keys = list(keys)
     totals = vc.groupBy(*keys).agg(F.sum("cb").alias("_n"), F.sum("cc").alias("_m"))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = vc.groupBy(*keys).agg(F.percentile_approx("value", probs, 10_000).alias("_edges"))
-    d = vc.join(F.broadcast(edges) if not keys[1:] else edges, keys, "inner")
-    d = d.withColumn("_bucket", bucket_index(F.col("_edges"), F.col("value"), len(probs))).drop("_edges")
+    d = _quantile_buckets(vc, keys, "value", buckets).withColumnRenamed("_b", "_bucket")
     per_bucket = d.groupBy(*keys, "_bucket").agg(
         F.sum("cb").alias("_bb"), F.sum("cc").alias("_bc"), F.min("value").alias("_bmin")
     )
@@ -164,12 +163,30 @@ def bucket_index(edges: Column, value: Column, n_edges: int) -> Column:
     return search(0, n_edges)
 
 
+def bucket_count(rows: int, least: int) -> int:
+    """Buckets per key such that a bucket stays small even if one key holds all ``rows``."""
+    return max(least, -(-rows // BUCKET_ROWS))
+
+
 def _quantile_buckets(df: DataFrame, keys: list[str], order: str, buckets: int) -> DataFrame:
-    """Add ``_b``: the bucket of ``order`` among approximate quantiles of ``order`` per key."""
-    probs = [i / buckets for i in range(1, buckets)]
+    """Add ``_b``: the bucket of ``order`` among approximate quantiles of ``order`` per key.
+
+    Many buckets are cut in steps, each within the buckets of the step before, so that no
+    expression compares a value with more than ``CDF_BUCKETS`` edges.
+    """
+    width = min(buckets, CDF_BUCKETS)
+    probs = [i / width for i in range(1, width)]
     edges = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 10_000).alias("_edges"))
     d = df.join(edges, keys, "inner")
-    return d.withColumn("_b", bucket_index(F.col("_edges"), F.col(order), len(probs))).drop("_edges")
+    d = d.withColumn("_b", bucket_index(F.col("_edges"), F.col(order), len(probs)).cast("long")).drop("_edges")
+    if width == buckets:
+        return d
+    rest = -(-buckets // width)
+    finer = _quantile_buckets(d.withColumnRenamed("_b", f"_above_{rest}"), [*keys, f"_above_{rest}"], order, rest)
+    span = CDF_BUCKETS
+    while span < rest:
+        span *= CDF_BUCKETS
+    return finer.withColumn("_b", F.col(f"_above_{rest}") * span + F.col("_b")).drop(f"_above_{rest}")
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: list[str], buckets: int) -> DataFrame:
@@ -246,6 +263,7 @@ def distribution_tests(baseline_long: DataFrame, current_long: DataFrame, groups
     baseline being repeated per group.
     """
     keys = ["column_name", *groups]
+    buckets = bucket_count(baseline_long.count() + current_long.count(), buckets)
     base = baseline_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cb"))
     base = base.withColumn("cbv", F.col("cb") * F.col("value"))
     base = materialize(running_sums(base, ["column_name"], "value", ["cb", "cbv"], buckets))
@@ -333,7 +351,7 @@ def _whole_column_tests(baseline_long: DataFrame, current_long: DataFrame, bucke
     keys = ["column_name"]
     vc = materialize(value_counts(baseline_long, current_long))
     freq = frequency_tests(vc, keys)
-    cdf = cdf_distances(vc, keys, buckets)
+    cdf = cdf_distances(vc, keys, bucket_count(vc.count(), buckets))
     std = baseline_deviation(baseline_long)
     d = freq.join(cdf, keys, "inner").join(std, "column_name", "left")
     return d.where((F.col("n") > 0) & (F.col("m") > 0))

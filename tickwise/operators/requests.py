@@ -5,14 +5,14 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.config import FEATURES
 from tickwise.operators.bars import bar_series
 from tickwise.operators.datasets import complete_condition
-from tickwise.operators.drift import GROUP_BUCKETS, asof_fill
+from tickwise.operators.drift import GROUP_BUCKETS, asof_fill, bucket_count, running_sums
 from tickwise.operators.indicators import indicator_features
 from tickwise.operators.ordering import latest_by
 from tickwise.session import materialize
@@ -66,8 +66,9 @@ def shared_windows(requests: DataFrame, bars: DataFrame, lookback_days: int = 60
     asked = asked.withColumn("since", F.col("asked_at") - F.lit(lookback_days * DAY_MICROS))
     arrivals = bars.select("symbol", F.unix_micros("received_at").alias("last_seen")).distinct()
     starts = bars.select("symbol", F.unix_micros("ts").alias("first_seen")).distinct()
-    seen = asof_fill(arrivals, asked, ["symbol"], "last_seen", "asked_at", ["last_seen"], GROUP_BUCKETS)
-    seen = asof_fill(starts, seen, ["symbol"], "first_seen", "since", ["first_seen"], GROUP_BUCKETS, backward=True)
+    buckets = bucket_count(bars.count() + requests.count(), GROUP_BUCKETS)
+    seen = asof_fill(arrivals, asked, ["symbol"], "last_seen", "asked_at", ["last_seen"], buckets)
+    seen = asof_fill(starts, seen, ["symbol"], "first_seen", "since", ["first_seen"], buckets, backward=True)
     seen = materialize(seen.where("last_seen is not null and first_seen is not null"), "request-windows")
     same = ["symbol", "last_seen", "first_seen"]
     leaders = seen.groupBy(*same).agg(F.min("request_id").alias("leader"))
@@ -140,3 +141,31 @@ def requests_over_bars(requests: DataFrame, bars: DataFrame, price_of, model_ver
     leaders = valid.join(windows.where("request_id = leader"), "request_id", "left_semi")
     latest = request_features(window_bars(leaders, bars, lookback_days)).withColumnRenamed("request_id", "leader")
     return answers(parsed, windows.join(latest, "leader"), price_of, model_version)
+
+
+def waiting_times(bars: DataFrame, forecasts: DataFrame, lookback_days: int = 60) -> DataFrame:
+    """Per symbol, the seconds from a bar's delivery to the first forecast that uses it.
+
+    A forecast uses the latest delivery of every bar in its lookback.  So a delivery counts
+    as used only by the first forecast after it, unless the bar is too old by then or was
+    delivered again.  The median is exact.
+    """
+    again = F.lead("arrived").over(Window.partitionBy("symbol", "ts").orderBy("arrived"))
+    deliveries = bars.select("symbol", F.unix_micros("ts").alias("ts"), F.unix_micros("received_at").alias("arrived"))
+    deliveries = deliveries.distinct().withColumn("again", again)
+    asked = forecasts.select("symbol", F.unix_micros("received_at").alias("asked")).distinct()
+    buckets = bucket_count(bars.count(), GROUP_BUCKETS)
+    first = asof_fill(asked, deliveries, ["symbol"], "asked", "arrived", ["asked"], buckets, backward=True)
+    used = (F.col("asked") - F.col("ts") <= lookback_days * DAY_MICROS) & (F.col("again").isNull() | (F.col("again") > F.col("asked")))
+    waits = materialize(first.select("symbol", F.when(used, F.col("asked") - F.col("arrived")).alias("wait")), "waits")
+
+    counts = waits.groupBy("symbol").agg(F.count(F.lit(1)).alias("deliveries"), F.count("wait").alias("used"))
+    per_wait = waits.where("wait is not null").groupBy("symbol", "wait").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_sums(per_wait, ["symbol"], "wait", ["n"], buckets).join(counts.select("symbol", "used"), "symbol")
+    middle = [F.min(F.when(F.col("run_n") >= rank, F.col("wait"))) for rank in (F.expr("(used + 1) div 2"), F.expr("used div 2 + 1"))]
+    times = ranked.groupBy("symbol").agg(
+        (F.min("wait") / 1e6).alias("min_seconds"),
+        ((middle[0] + middle[1]) / 2e6).alias("median_seconds"),
+        (F.max("wait") / 1e6).alias("max_seconds"),
+    )
+    return counts.join(times, "symbol", "left")

@@ -64,34 +64,40 @@ def merge_batch(store: DataFrame, quarantine: DataFrame, batch: DataFrame) -> tu
     return split_valid(resolve_revisions(candidates))
 
 
-LEDGER_SCHEMA = T.StructType(list(BARS.fields) + [T.StructField("reason", T.StringType())])
+LEDGER_SCHEMA = T.StructType([*BARS.fields, *[T.StructField(c, T.StringType()) for c in ("reason", "month")]])
+LEDGER_PARTS = ["symbol", "month"]
 
 
 def upsert_bars(spark: SparkSession, batch: DataFrame, ledger_path: str) -> None:
-    """Merge one batch into the symbol-partitioned ledger; only the batch's symbols are rewritten.
+    """Merge one batch into the ledger; only the months of a symbol that the batch touches are rewritten.
 
     The ledger holds every key's winning row, valid or quarantined (with its
-    reason), so a symbol partition is never left empty and a quarantined key
-    keeps its received_at for later comparisons.  The symbol list of a batch is
-    bounded by the number of listed instruments.
+    reason), so a partition is never left empty and a quarantined key keeps its
+    received_at for later comparisons.  The list of touched partitions is bounded by
+    the listed instruments and the months of history.
     """
-    symbols = [r["symbol"] for r in batch.select("symbol").distinct().collect()]
-    if not symbols:
+    month = F.date_format("ts", "yyyy-MM").alias("month")
+    parts = [tuple(r) for r in batch.select("symbol", month).distinct().collect()]
+    if not parts:
         return
-    current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("symbol").isin(symbols))
+    touched = spark.createDataFrame(parts, "symbol string, month string")
+    # the lists prune the folders to read, the join drops pairs that only their product holds
+    current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(
+        F.col("symbol").isin(sorted({s for s, _ in parts})) & F.col("month").isin(sorted({m for _, m in parts}))
+    ).join(touched, LEDGER_PARTS, "left_semi")
     store = current.where(F.col("reason").isNull())
     quarantine = current.where(F.col("reason").isNotNull())
     new_store, new_quarantine = merge_batch(store, quarantine, batch)
     merged = new_store.withColumn("reason", F.lit(None).cast("string")).unionByName(new_quarantine)
     # the merge reads the partitions it replaces, so its result is materialised first
-    merged = materialize(merged)
-    overwrite_partitions(merged.select(*[f.name for f in LEDGER_SCHEMA.fields]), ledger_path, ["symbol"])
+    merged = materialize(merged.select("*", month))
+    overwrite_partitions(merged.repartition(*LEDGER_PARTS), ledger_path, LEDGER_PARTS)
 
 
 def create_ledger(spark: SparkSession, ledger_path: str) -> None:
     """An empty ledger, unless one is already there (a restarted job keeps its state)."""
     if not path_exists(spark, ledger_path):
-        spark.createDataFrame([], LEDGER_SCHEMA).write.partitionBy("symbol").parquet(ledger_path)
+        spark.createDataFrame([], LEDGER_SCHEMA).write.partitionBy(*LEDGER_PARTS).parquet(ledger_path)
 
 
 def ledger_store(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -104,7 +110,7 @@ def merge_late_bars(spark: SparkSession, data_dir: str, cutoff=None, merges: int
                     path: str | None = None) -> DataFrame:
     """Store from bars received before ``cutoff``, then the rest merged in received_at order.
 
-    Each merge rewrites only the symbols its batch touches; merging a batch again
+    Each merge rewrites only the months of a symbol that its batch touches; merging a batch again
     (after a stop, or a replay) leaves the store unchanged.
     """
     cutoff_ts = F.lit(cutoff or utc(2026, 4, 20)).cast("timestamp")
@@ -139,14 +145,16 @@ def baseline_snapshot(spark: SparkSession, data_dir: str, start=None, end=None,
 
 
 def write_metrics(spark: SparkSession, data_dir: str, batch_rows: int = 12, path: str | None = None) -> DataFrame:
-    """Recreate the metrics table and append the stored report rows in batches of 12, in file order."""
+    """Recreate the metrics table and append the stored report rows in batches of 12, in file order.
+
+    A batch is named by its file and place there, so a rerun gives every row the same batch.
+    """
     table = MetricsTable.at(spark, path, "metrics")
     table.recreate()
-    rows = read_table(spark, data_dir, "monitor_metrics").withColumn("_i", F.monotonically_increasing_id())
-    batches = rows.withColumn("batch_id", F.concat(F.lit("batch-"),
-                                                   F.floor(F.col("_i") / F.lit(batch_rows)).cast("string")))
-    out = batches.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields], "batch_id")
-    overwrite_partitions(out, table.path, ["batch_id"])
+    place = F.floor(F.col("_metadata.row_index") / F.lit(batch_rows))
+    rows = read_table(spark, data_dir, "monitor_metrics").select(
+        "*", F.concat_ws("-", F.col("_metadata.file_name"), place).alias("batch"))
+    table.append(rows, F.col("batch"))
     return table.read()
 
 

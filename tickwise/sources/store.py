@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.schemas import MONITOR_METRICS
-from tickwise.session import scratch_path
+from tickwise.session import materialize, scratch_path
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -49,10 +49,10 @@ def read_by_symbol(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class MetricsTable:
-    """Append-only drift-metrics history, one partition per batch (or per period).
+    """Drift-metrics history, one partition per day; each row names the batch that wrote it.
 
-    ``append`` with a batch id already stored replaces that batch, so replays are
-    harmless; ``replace_periods`` keys partitions by the row's day instead.
+    ``append`` with a batch id already stored replaces that batch's rows on the days it
+    brings, so replays are harmless; ``replace_periods`` replaces whole days.
     """
 
     spark: SparkSession
@@ -63,25 +63,35 @@ class MetricsTable:
     def at(cls, spark: SparkSession, path: str | None, name: str) -> "MetricsTable":
         return cls(spark, path or scratch_path(spark, name))
 
-    def _full_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.StringType())])
+    def _stored(self) -> DataFrame:
+        text = [T.StructField(c, T.StringType()) for c in ("batch_id", "day")]
+        return self.spark.read.schema(T.StructType([*self.schema.fields, *text])).parquet(self.path)
+
+    def _stamped(self, rows: DataFrame, batch_id: Column) -> DataFrame:
+        day = F.coalesce(F.date_format("metric_ts", "yyyy-MM-dd"), F.lit("unknown"))
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                           batch_id.cast("string").alias("batch_id"), day.alias("day"))
+
+    def _replace_days(self, rows: DataFrame) -> None:
+        overwrite_partitions(rows.repartition("day"), self.path, ["day"])
 
     def recreate(self) -> None:
-        empty = self.spark.createDataFrame([], self._full_schema())
-        empty.write.mode("overwrite").partitionBy("batch_id").parquet(self.path)
+        empty = self._stamped(self.spark.createDataFrame([], self.schema), F.lit(""))
+        empty.write.mode("overwrite").partitionBy("day").parquet(self.path)
 
-    def append(self, rows: DataFrame, batch_id: str | int) -> None:
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        overwrite_partitions(out.withColumn("batch_id", F.lit(str(batch_id))), self.path, ["batch_id"])
+    def append(self, rows: DataFrame, batch_id: str | int | Column) -> None:
+        """Add rows under one batch id, or under the ids that a column of ``rows`` gives."""
+        new = materialize(self._stamped(rows, batch_id if isinstance(batch_id, Column) else F.lit(batch_id)), "metrics")
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        others = self._stored().where(F.col("day").isin(days)).join(new.select("batch_id").distinct(), "batch_id", "left_anti")
+        # the days being replaced are read here, so the result is stored before it is written over them
+        self._replace_days(materialize(others.unionByName(new), "metrics"))
 
-    def replace_periods(self, rows: DataFrame, ts_col: str = "metric_ts") -> None:
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        out = out.withColumn("batch_id", F.concat(F.lit("day-"), F.date_format(F.col(ts_col), "yyyy-MM-dd")))
-        overwrite_partitions(out, self.path, ["batch_id"])
+    def replace_periods(self, rows: DataFrame) -> None:
+        self._replace_days(self._stamped(rows, F.lit("period")))
 
     def read(self) -> DataFrame:
-        df = self.spark.read.schema(self._full_schema()).parquet(self.path)
-        return df.drop("batch_id")
+        return self._stored().drop("batch_id", "day")
 
 
 LINEAR_MODEL_SCHEMA = T.StructType(

@@ -69,40 +69,32 @@ def clean_bar_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS})
 
 
-def read_bar_csv(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Vendor bar CSVs named ``<symbol>.csv`` or ``<symbol>_5m.csv``.
-
-    Columns Datetime, Open, High, Low, Close, Adj Close, Volume; the symbol comes
-    from the file name, the time zone offset in Datetime is honoured.
+# Columns of the vendor's bar files and the names and types they get here.
+VENDOR_COLUMNS = [
+    ("Datetime", "ts", T.TimestampType()),
+    ("Open", "open", T.DoubleType()),
+    ("High", "high", T.DoubleType()),
+    ("Low", "low", T.DoubleType()),
+    ("Close", "close", T.DoubleType()),
+    ("Adj Close", "adj_close", T.DoubleType()),
+    ("Volume", "volume", T.LongType()),
+]
+
+
+def read_bar_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All vendor bar files of a folder, named ``<symbol>.csv`` or ``<symbol>_5m.csv``, as one typed table.
+
+    The symbol comes from the file name, byte for byte.  The UTC offset in Datetime is
+    honoured and empty fields are NULL.  A file with a missing, unknown or misplaced
+    column, or with a value of another type, fails the job.
     """
-    schema = T.StructType(
-        [
-            T.StructField("Datetime", T.TimestampType()),
-            T.StructField("Open", T.DoubleType()),
-            T.StructField("High", T.DoubleType()),
-            T.StructField("Low", T.DoubleType()),
-            T.StructField("Close", T.DoubleType()),
-            T.StructField("Adj Close", T.DoubleType()),
-            T.StructField("Volume", T.LongType()),
-        ]
-    )
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType([T.StructField(name, kind) for name, _, kind in VENDOR_COLUMNS]))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)  # otherwise only the columns a query uses would be checked
         .option("mode", "FAILFAST")
-        .csv(path_glob)
-    )
-    name = F.col("_metadata.file_name")
-    symbol = F.regexp_extract(name, r"^(.*?)(_5m)?\.csv$", 1)
-    out = raw.select(
-        symbol.alias("symbol"),
-        F.col("Datetime").alias("ts"),
-        F.col("Open").alias("open"),
-        F.col("High").alias("high"),
-        F.col("Low").alias("low"),
-        F.col("Close").alias("close"),
-        F.col("Adj Close").alias("adj_close"),
-        F.col("Volume").alias("volume"),
+        .csv(path)
     )
-    return clean_bar_prices(out)
+    symbol = F.regexp_extract(F.col("_metadata.file_name"), r"(?s)^(.*?)(_5m)?\.csv$", 1)
+    return clean_bar_prices(raw.select(symbol.alias("symbol"), *[F.col(name).alias(own) for name, own, _ in VENDOR_COLUMNS]))

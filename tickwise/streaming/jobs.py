@@ -10,6 +10,7 @@ stops; on a cluster the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tickwise.config import FEATURES, SERVED_VERSION
 from tickwise.functions.columns import is_missing, nan_to_null, utc_day, utc_day_start
 from tickwise.operators import drift as dr
 from tickwise.operators.bars import resample_bars
-from tickwise.operators.requests import requests_over_bars
+from tickwise.operators.requests import requests_over_bars, waiting_times
 from tickwise.plans.common import linear_model_row, served_prediction
 from tickwise.plans.monitoring import accuracy_by_day, daily_drift
 from tickwise.plans.storage import create_ledger, ledger_store, upsert_bars
@@ -38,10 +39,14 @@ def source_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
+                bytes_per_batch: int | None = None) -> DataFrame:
+    """Arriving Parquet files, each micro-batch bounded by a number of files or else by their size."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 
@@ -174,29 +179,28 @@ def forecast_updater(coefficients: list[float], intercept: float, names: list[st
 
     def update(key, batches, state: GroupState):
         st = SymbolState.from_json(state.get[0]) if state.exists else SymbolState()
-        frames = [b for b in batches]
-        pdf = pd.concat(frames) if frames else pd.DataFrame()
-        if len(pdf):
-            pdf = pdf.assign(r_us=_micros(pdf["received_at"]), t_us=_micros(pdf["ts"])).sort_values(["r_us", "t_us"])
-            for row in pdf.itertuples(index=False):
-                if st.last_ts is not None and row.t_us <= st.last_ts:
-                    st.dropped += 1
-                    continue
-                st.accept(int(row.t_us), row.high, row.low, row.close, row.adj_close, coefficients, intercept, names)
+        bars = pd.concat(batches)
+        bars = bars.assign(_r=_micros(bars["received_at"]), _t=_micros(bars["ts"])).sort_values(["_r", "_t"])
+        bars = bars[st.accept(bars["_t"].to_numpy())]
+        if len(bars):
+            prices = bars[["high", "low", "close", "adj_close"]].to_numpy(dtype=float, na_value=np.nan)
+            st.advance(bars["_t"].to_numpy(), prices, coefficients, intercept, names)
         state.update((st.to_json(),))
         ts = pd.Timestamp(st.forecast_ts, unit="us") if st.forecast_ts is not None else None
-        price = st.forecast
-        yield pd.DataFrame({"symbol": [key[0]], "ts": [ts], "price": [price], "dropped_bars": [st.dropped]})
+        yield pd.DataFrame({"symbol": [key[0]], "ts": [ts], "price": [st.forecast], "dropped_bars": [st.dropped]})
 
     return update
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Each symbol's features and forecast kept current as bars arrive; out-of-order bars dropped and counted."""
+    """Each symbol's features and forecast kept current as bars arrive; out-of-order bars dropped and counted.
+
+    A symbol's part of a micro-batch is handled by one task, so micro-batches are bounded in size.
+    """
     root = root or scratch_path(spark, "stream_forecasts")
     coefs, intercept, names = linear_model_row(spark, data_dir)
-    bars = read_stream(spark, source or source_glob(data_dir, "bars"), TABLES["bars"], files_per_batch)
+    bars = read_stream(spark, source or source_glob(data_dir, "bars"), TABLES["bars"], files_per_batch, 256 * 2**20)
     bars = bars.withColumns({c: nan_to_null(c) for c in ["open", "high", "low", "close", "adj_close"]})
     out = bars.groupBy("symbol").applyInPandasWithState(
         forecast_updater(coefs, intercept, names), FORECAST_OUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
@@ -215,31 +219,49 @@ def stream_forecasts(spark: SparkSession, data_dir: str, source: str | None = No
 # --------------------------------------------------------------------------- requests
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str, requests_source: str | None = None,
-                           bars_source: str | None = None, root: str | None = None) -> DataFrame:
-    """Requests answered once each, from bars landed by their arrival time."""
-    root = root or scratch_path(spark, "stream_answer_requests")
+ANSWERS_SCHEMA = ("request_id bigint, received_at timestamp, symbol string, price double, model_version int, "
+                  "status string, reason string, batch_id bigint")
+
+
+def _answer_arrivals(spark: SparkSession, data_dir: str, requests_source: str | None, bars_source: str | None,
+                     root: str) -> tuple[DataFrame, DataFrame]:
+    """Land arriving bars, answer arriving requests from them, and return all landed bars and answers."""
     bars = read_stream(spark, bars_source or source_glob(data_dir, "bars"), TABLES["bars"])
     _run(bars.writeStream.format("parquet").outputMode("append").option("path", f"{root}/bars"), f"{root}/ckpt_bars")
-    landed = f"{root}/bars"
+    landed = spark.read.schema(BARS).parquet(f"{root}/bars")
     pred = served_prediction(spark, data_dir)
-    answers_path = f"{root}/answers"
-    answer_schema = "request_id bigint, symbol string, price double, model_version int, status string, reason string"
+    answers = f"{root}/answers"
+    columns = [c.split()[0] for c in ANSWERS_SCHEMA.split(", ")[:-1]]
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        known = spark.read.schema(BARS).parquet(landed)
-        out = requests_over_bars(batch, known, pred, SERVED_VERSION).select(
-            "request_id", "symbol", "price", "model_version", "status", "reason")
-        if path_exists(spark, answers_path):
-            done = spark.read.schema(answer_schema + ", batch_id bigint").parquet(answers_path).where(
-                F.col("batch_id") != batch_id).select("request_id")
-            out = out.join(done, "request_id", "left_anti")
-        overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id)), answers_path, ["batch_id"])
+        out = requests_over_bars(batch, landed, pred, SERVED_VERSION).select(*columns)
+        if path_exists(spark, answers):
+            done = spark.read.schema(ANSWERS_SCHEMA).parquet(answers).where(F.col("batch_id") != batch_id)
+            out = out.join(done.select("request_id"), "request_id", "left_anti")
+        overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id)), answers, ["batch_id"])
 
     reqs = read_stream(spark, requests_source or source_glob(data_dir, "forecast_requests"), FORECAST_REQUESTS)
     _run(reqs.writeStream.foreachBatch(answer), f"{root}/ckpt_requests")
-    res = spark.read.schema(answer_schema + ", batch_id bigint").parquet(answers_path)
-    return res.select("request_id", "symbol", "price", "model_version", "status")
+    return landed, spark.read.schema(ANSWERS_SCHEMA).parquet(answers)
+
+
+def stream_answer_requests(spark: SparkSession, data_dir: str, requests_source: str | None = None,
+                           bars_source: str | None = None, root: str | None = None) -> DataFrame:
+    """Requests answered once each, from bars landed by their arrival time."""
+    root = root or scratch_path(spark, "stream_answer_requests")
+    answers = _answer_arrivals(spark, data_dir, requests_source, bars_source, root)[1]
+    return answers.select("request_id", "symbol", "price", "model_version", "status")
+
+
+def stream_request_latency(spark: SparkSession, data_dir: str, requests_source: str | None = None,
+                           bars_source: str | None = None, root: str | None = None) -> DataFrame:
+    """Per symbol, how long bars wait from their arrival to the first forecast that uses them.
+
+    Tells how often the streams should trigger: waits far above the trigger interval are idle time.
+    """
+    root = root or scratch_path(spark, "stream_request_latency")
+    bars, answers = _answer_arrivals(spark, data_dir, requests_source, bars_source, root)
+    return waiting_times(bars, answers.where("status = 'ok'"))
 
 
 # --------------------------------------------------------------------------- prediction log: drift and accuracy

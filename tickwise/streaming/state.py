@@ -1,53 +1,59 @@
-"""Per-symbol incremental indicator state for streams.
+"""Per-symbol indicator state for streams.
 
-The batch indicators are window functions and exponential averages over the
-bar series; a stream sees one bar at a time, so each symbol keeps exactly the
-state those definitions need: the last 20 prices, the last 14 true ranges, the
-previous close, the three exponential averages with their gap counters, the
-carried price for returns, and the latest complete forecast.
+The batch indicators are window functions and exponential averages over the bar
+series.  A stream sees the series in parts, so each symbol keeps what those
+definitions look back on: its last 20 bars, the carried price for returns, the
+three exponential averages with the rows since their last value, and the latest
+complete forecast.  Each part is then computed with whole-array operations.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass, field
 
-from tickwise.config import ATR_PERIOD, BAND_WIDTH, MACD_SPANS, SMA_WINDOW
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
+from tickwise.config import ATR_PERIOD, BAND_WIDTH, MACD_SPANS, SMA_WINDOW
+from tickwise.operators.indicators import ema_path
 
-def _present(v) -> bool:
-    return v is not None and not (isinstance(v, float) and math.isnan(v))
+TAIL_ROWS = max(SMA_WINDOW, ATR_PERIOD + 1)
 
 
 @dataclass
 class Ema:
+    """An exponential average that continues where the previous part of the series ended."""
+
     span: float
     value: float | None = None
     gap: int = 0
 
-    def update(self, x) -> float | None:
-        a = 2.0 / (self.span + 1.0)
-        if not _present(x):
-            if self.value is not None:
-                self.gap += 1
-            return self.value
+    def extend(self, x: np.ndarray) -> np.ndarray:
+        """The average at each row of ``x`` (NaN where missing); the last one is kept."""
+        rows = np.arange(len(x))
         if self.value is None:
-            self.value = float(x)
-        else:
-            w = (1.0 - a) ** (self.gap + 1)
-            self.value = (w * self.value + a * float(x)) / (w + a)
-        self.gap = 0
-        return self.value
+            path = ema_path(x, rows, self.span)
+        else:  # the kept average stands for the row of its last present value
+            path = ema_path(np.r_[self.value, x], np.r_[-1 - self.gap, rows], self.span)[1:]
+        present = np.flatnonzero(~np.isnan(x))
+        if len(present):
+            self.value, self.gap = float(path[-1]), int(len(x) - 1 - present[-1])
+        elif self.value is not None:
+            self.gap += len(x)
+        return path
+
+
+def _frames(x: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, the last ``rows`` values up to it; NaN before the start."""
+    return sliding_window_view(np.r_[np.full(rows - 1, np.nan), x], rows)
 
 
 @dataclass
 class SymbolState:
     last_ts: int | None = None
     dropped: int = 0
-    prices: list = field(default_factory=list)
-    ranges: list = field(default_factory=list)
-    prev_close: float | None = None
+    tail: list = field(default_factory=list)  # high, low, close and adjusted close of the last bars
     carried: float | None = None
     fast: Ema = field(default_factory=lambda: Ema(MACD_SPANS[0]))
     slow: Ema = field(default_factory=lambda: Ema(MACD_SPANS[1]))
@@ -61,53 +67,51 @@ class SymbolState:
     @classmethod
     def from_json(cls, text: str) -> "SymbolState":
         raw = json.loads(text)
-        for k in ("fast", "slow", "signal"):
-            raw[k] = Ema(**raw[k])
-        return cls(**raw)
-
-    def accept(self, ts: int, high, low, close, x, coefficients, intercept, names) -> None:
-        """Advance every indicator by one accepted bar; remember the forecast if the row is complete."""
-        x = float(x) if _present(x) else None
-        self.prices = (self.prices + [x])[-SMA_WINDOW:]
-        present = [p for p in self.prices if p is not None]
-        sma = sum(present) / len(present) if present else None
-        std = None
-        if len(present) >= 2:
-            m = sum(present) / len(present)
-            std = math.sqrt(sum((p - m) ** 2 for p in present) / (len(present) - 1))
-        h = float(high) if _present(high) else None
-        lo = float(low) if _present(low) else None
-        pc = self.prev_close
-        terms = []
-        if h is not None and lo is not None:
-            terms.append(h - lo)
-        if h is not None and pc is not None:
-            terms.append(abs(h - pc))
-        if lo is not None and pc is not None:
-            terms.append(abs(lo - pc))
-        tr = max(terms) if terms else None
-        self.ranges = (self.ranges + [tr])[-ATR_PERIOD:]
-        atr = None
-        if len(self.ranges) == ATR_PERIOD and all(r is not None for r in self.ranges):
-            atr = sum(self.ranges) / ATR_PERIOD
-        self.prev_close = float(close) if _present(close) else None
-        prev_f = self.carried
-        f = x if x is not None else prev_f
-        ret = None
-        if f is not None and prev_f is not None and prev_f != 0:
-            ret = (f / prev_f - 1.0) * 100.0
-        if x is not None:
-            self.carried = x
-        fast = self.fast.update(x)
-        slow = self.slow.update(x)
-        line = fast - slow if fast is not None and slow is not None else None
-        sig = self.signal.update(line)
-        hist = line - sig if line is not None and sig is not None else None
-        upper = sma + BAND_WIDTH * std if sma is not None and std is not None else None
-        lower = sma - BAND_WIDTH * std if sma is not None and std is not None else None
-        feats = {"atr": atr, "macd_line": line, "signal_line": sig, "macd_hist": hist, "return_pct": ret,
-                 "upper_band": upper, "lower_band": lower, "sma": sma}
-        self.last_ts = ts
-        if x is not None and all(v is not None and not math.isnan(v) for v in feats.values()):
-            self.forecast_ts = ts
-            self.forecast = intercept + sum(w * feats[n] for w, n in zip(coefficients, names))
+        return cls(**raw | {k: Ema(**raw[k]) for k in ("fast", "slow", "signal")})
+
+    def accept(self, ts: np.ndarray) -> np.ndarray:
+        """Which bars, in order of arrival, are later than every bar before them; the others are counted."""
+        if not len(ts):
+            return np.zeros(0, bool)
+        first = ts[0] - 1 if self.last_ts is None else self.last_ts
+        latest = np.maximum.accumulate(np.r_[first, ts])
+        accepted = ts > latest[:-1]
+        self.last_ts = int(latest[-1])
+        self.dropped += int((~accepted).sum())
+        return accepted
+
+    def features(self, bars: np.ndarray) -> dict[str, np.ndarray]:
+        """The model features of accepted bars; ``bars`` has columns high, low, close and adjusted close."""
+        known = len(self.tail)
+        series = np.vstack([np.array(self.tail, dtype=float).reshape(known, 4), bars])
+        self.tail = series[-TAIL_ROWS:].tolist()
+        high, low, close, price = series.T
+        with np.errstate(all="ignore"):
+            frames = _frames(price, SMA_WINDOW)[known:]
+            count = (~np.isnan(frames)).sum(axis=1)
+            sma = np.nansum(frames, axis=1) / count
+            spread = np.sqrt(np.nansum((frames - sma[:, None]) ** 2, axis=1) / (count - 1))
+            before = np.r_[np.nan, close[:-1]]
+            true_range = np.fmax(high - low, np.fmax(np.abs(high - before), np.abs(low - before)))
+            atr = _frames(true_range, ATR_PERIOD)[known:].mean(axis=1)
+
+            x = price[known:]
+            held = np.r_[np.nan if self.carried is None else self.carried, x]
+            at = np.maximum.accumulate(np.where(np.isnan(held), 0, np.arange(len(held))))
+            held = held[at]
+            change = np.where(held[:-1] == 0, np.nan, held[1:] / held[:-1] - 1) * 100
+            self.carried = None if np.isnan(held[-1]) else float(held[-1])
+
+            line = self.fast.extend(x) - self.slow.extend(x)
+            signal = self.signal.extend(line)
+        return {"atr": atr, "macd_line": line, "signal_line": signal, "macd_hist": line - signal, "return_pct": change,
+                "upper_band": sma + BAND_WIDTH * spread, "lower_band": sma - BAND_WIDTH * spread, "sma": sma}
+
+    def advance(self, ts: np.ndarray, bars: np.ndarray, coefficients, intercept: float, names) -> None:
+        """Take in accepted bars and keep the forecast of the latest complete one."""
+        features = self.features(bars)
+        complete = np.flatnonzero(~np.isnan(np.column_stack([bars[:, 3], *features.values()])).any(axis=1))
+        if len(complete):
+            last = complete[-1]
+            self.forecast_ts = int(ts[last])
+            self.forecast = float(intercept + sum(w * features[n][last] for w, n in zip(coefficients, names)))
