@@ -153,7 +153,12 @@ class LanguageModel:
         return out
 
     def entropies(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per letter of each text in each language, and the texts' letters."""
+        """Cross-entropy per letter of each text in each language, and the texts' letters.
+
+        A model that has learned no language sees no letters.
+        """
+        if not self.levels:
+            return np.zeros((len(column), 1)), np.zeros(len(column))
         g = grams(column)
         by_letter = self.log_probabilities(g.codes)
         docs = np.repeat(np.arange(len(column)), np.diff(g.first))
@@ -165,12 +170,6 @@ class LanguageModel:
         return out, letters
 
 
-def merged(models: dict[str, KneserNey]) -> LanguageModel:
-    """Evaluate every model on the n-grams that any of them has seen."""
-    names = sorted(models)
-    return LanguageModel(names, max(m.floor for m in models.values()), {})
-
-
 def fit(counts: pd.DataFrame) -> LanguageModel:
     """Fit from columns lang, c0 .. c3 (code points) and n (how often)."""
     columns = [f"c{k}" for k in range(ORDER)]
@@ -207,7 +206,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     """Fit on rows with text and lang.
 
     At most about ``per_language`` texts of each language are used, whole.  Rows with a
-    null text or lang are left out; without any usable row this raises ValueError.
+    null text or lang are left out; without any letter to learn from, the model knows no
+    language and rejects every text.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     rows = sampled(rows, "lang", per_language)
@@ -227,7 +227,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     counts = rows.mapInArrow(count, schema).groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n"))
     counts = counts.toPandas()
     if counts.empty:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([UNKNOWN], 0.0, {})
     model = fit(counts)
     known = identify(rows, model).where("language is not null").select("entropy").toPandas()["entropy"]
     model.limit = float(known.quantile(REJECT_QUANTILE)) * REJECT_SLACK

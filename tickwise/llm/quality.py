@@ -82,7 +82,7 @@ class Neighbourhood:
 
 
 def train(sample: DataFrame) -> Neighbourhood:
-    """Fit on a bounded sample with doc_id, text and y; without any row this raises ValueError."""
+    """Fit on a bounded sample with doc_id, text and y; without any row every score will be 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, rows=ROWS):
@@ -95,7 +95,7 @@ def train(sample: DataFrame) -> Neighbourhood:
 
     found = sample.mapInArrow(count, "doc_id long, y int, at binary, value binary").toPandas().sort_values("doc_id")
     if found.empty:
-        raise ValueError("no labelled text to learn from")
+        return Neighbourhood(np.zeros((COLUMNS, 1), np.float32), np.zeros((1, 1), np.float32), np.zeros(1))
     rows = np.zeros((len(found), COLUMNS), np.float32)
     for k, (at, value) in enumerate(zip(found["at"], found["value"], strict=True)):
         rows[k, np.frombuffer(at, np.uint16)] = np.frombuffer(value, np.float16)

@@ -91,7 +91,7 @@ def train(sample: DataFrame) -> ToxicityModel:
 
     The sample must be bounded: one task reads it as a stream.  The intercept is set so
     that the best separation of later documents, predicted before they were learned, is
-    at the score CUT.
+    at the score CUT.  Without any row every score will be 0.5.
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +109,8 @@ def train(sample: DataFrame) -> ToxicityModel:
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     found = ordered.mapInArrow(learn, "at long, weight double").toPandas().sort_values("at")
+    if found.empty:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
     return ToxicityModel(found["at"].to_numpy()[:-1], found["weight"].to_numpy()[:-1], float(found["weight"].iloc[-1]))
 
 
