@@ -1,4 +1,4 @@
-"""Column-level helpers: missing values, rounding, dot products."""
+"""Column-level helpers: missing values, UTC days, linear predictions."""
 
 from __future__ import annotations
 
@@ -34,26 +34,6 @@ def is_missing_or_infinite(c: str | Column) -> Column:
     return ~is_finite(c)
 
 
-def finite_or_null(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(is_finite(c), c)
-
-
-def round_half_away(c: str | Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round`` does exactly that on doubles)."""
-    return F.round(col(c), digits)
-
-
-def dot(coefficients: Column, names: Column, values: dict[str, Column], intercept: Column) -> Column:
-    """intercept + sum of coefficients[i] * value named names[i].
-
-    ``names`` is the model's feature array; a name missing from ``values`` yields NULL.
-    """
-    lookup = F.create_map(*[x for n, v in values.items() for x in (F.lit(n), v.cast("double"))])
-    terms = F.zip_with(coefficients, names, lambda w, n: w * F.element_at(lookup, n))
-    return intercept + F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
-
-
 def linear_prediction(coefficients: Sequence[float], intercept: float, features: Sequence[str]) -> Column:
     """intercept + sum of w_i * feature_i for coefficients known on the driver.
 

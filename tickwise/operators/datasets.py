@@ -76,20 +76,6 @@ def split_from_classes(
     return instruments.select("symbol", split.alias("split")).where(F.col("split").isNotNull())
 
 
-def split_from_symbols(
-    train: Sequence[str],
-    test: Sequence[str] = (),
-    validate: Sequence[str] = (),
-) -> Column:
-    """A ``split`` column from explicit symbol lists (NULL when unlisted)."""
-    s = F.col("symbol")
-    return (
-        F.when(s.isin(list(train)), F.lit("train"))
-        .when(s.isin(list(test)), F.lit("test"))
-        .when(s.isin(list(validate)), F.lit("validate"))
-    )
-
-
 def split_by_symbol(examples: DataFrame, splits: DataFrame) -> DataFrame:
     """Examples of listed symbols with their ``split``; unlisted symbols are dropped."""
     return examples.join(checked_broadcast(splits), "symbol", "inner")
