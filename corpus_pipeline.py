@@ -31,7 +31,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaked = leaks.leaked_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaked = leaks.all_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -155,6 +155,17 @@ def test_benchmark_items_are_found_whole(spark, docs, texts):
     assert [(r["doc_id"], r["item_id"]) for r in leaks.leaked_items(tested, items).collect()] == [(1000, 7)]
 
 
+def test_short_and_unspaced_items_are_found_word_for_word(spark):
+    """Questions and documents are made up."""
+    items = [(1, "Who wrote Tarrow Hill? Ann Bexley"), (2, "首都はどこですか？東京"), (3, "..."), (4, "Tarrow"), (5, None), (6, "Ann Bexley"),
+             (7, "甲 乙 丙 丁 戊 己 庚 辛 壬")]
+    texts = ["Quiz: “who wrote\nTarrow Hill” — Ann Bexley!", "Ann wrote Tarrow Hill, Bexley who", "日本の首都はどこですか?東京です", "首都は東京", None, "",
+             "tarrows", "Ann", "Bexley", "前甲 乙 丙 丁 戊 己 庚 辛 壬后"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = leaks.all_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (0, 4), (0, 6), (1, 4), (2, 2), (9, 7)]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
