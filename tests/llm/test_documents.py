@@ -181,6 +181,17 @@ def test_languages_are_told_apart(spark):
     assert [r["doc_id"] for r in language.accepted_documents(asked, model).orderBy("doc_id").collect()] == [0, 1]
 
 
+def test_every_labelled_text_counts(spark):
+    """One text in 4,000 made-up ones has letters of its own; what it teaches is known, and it is accepted."""
+    rows = [(k, "bako tiba kobati", "aa") for k in range(4000)]
+    for odd in (17, 1234, 3210):
+        known = spark.createDataFrame([*rows[:odd], (odd, "zuxe wyzu xewy", "aa"), *rows[odd + 1 :]], "doc_id long, text string, lang string")
+        model = language.train(known)
+        assert {ord(c) for c in "zuxewy"} <= {c for c in range(128) if np.isin(language.gram_keys(np.array([[c]], np.uint32)), model.levels[1][0])[0]}
+    scaled = language.train(known, gram_letters=1000)
+    assert 0 < len(scaled.levels[4][0]) < len(model.levels[4][0])
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     path = tokens.tokenizer_path("word_bpe_49k.json")

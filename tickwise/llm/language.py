@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import text as tx
+from tickwise.session import materialize
 
 ORDER = 4
 START, END = 1, 2  # code points that pad the start of a word and close it
 UNKNOWN = "und"
-SAMPLE_PER_LANGUAGE = 1500
+GRAM_LETTERS = 2_000_000  # n-gram counts of a language with more letters are scaled down to so many
 SLICE_BYTES = 2 << 20  # distinct words are scored once for each slice
 REJECT_QUANTILE = 0.999
-REJECT_SLACK = 1.3  # times the entropy that REJECT_QUANTILE of the training texts stay below
+REJECT_SLACK = 1.3  # times the entropy that REJECT_QUANTILE of each language's training texts stay below
 
 _alphabetic: list[np.ndarray] = []
 
@@ -193,24 +194,15 @@ def fit(counts: pd.DataFrame) -> LanguageModel:
     return LanguageModel(names, -float(np.log(alphabet)), levels)
 
 
-def sampled(docs: DataFrame, key: str, per_value: int, order: str = "doc_id") -> DataFrame:
-    """About ``per_value`` rows of each value of ``key`` (all, if it has fewer), chosen by a hash of ``order``."""
-    sizes = {r[key]: r["n"] for r in docs.groupBy(key).agg(F.count("*").alias("n")).collect()}
-    share = F.lit(0.0)
-    for value, n in sizes.items():
-        share = F.when(F.col(key) == F.lit(value), F.lit(min(1.0, per_value / n))).otherwise(share)
-    return docs.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(order)), F.lit(1 << 20)) < share * (1 << 20))
+def train(labelled: DataFrame, gram_letters: int = GRAM_LETTERS) -> LanguageModel:
+    """Fit on all rows with text and lang.
 
-
-def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on rows with text and lang.
-
-    At most about ``per_language`` texts of each language are used, whole.  Rows with a
-    null text or lang are left out; without any letter to learn from, the model knows no
-    language and rejects every text.
+    Counts are scaled down to ``gram_letters`` letters of each language and rounded, so
+    that the n-grams left do not grow with the number of texts.  Rows with a null text or
+    lang are left out; without any letter to learn from, the model knows no language and
+    rejects every text.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    rows = sampled(rows, "lang", per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, size=SLICE_BYTES):
@@ -225,12 +217,17 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
 
     schema = "lang string, " + ", ".join(f"c{k} int" for k in range(ORDER)) + ", n long"
     counts = rows.mapInArrow(count, schema).groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n"))
-    counts = counts.toPandas()
+    counts = materialize(counts, "letter-counts")
+    letters = counts.groupBy("lang").agg(F.sum("n").alias("letters"))
+    scale = F.least(F.lit(1.0), gram_letters / F.col("letters"))
+    counts = counts.join(F.broadcast(letters), "lang").withColumn("n", F.round(F.col("n") * scale).cast("long"))
+    counts = counts.where("n > 0").drop("letters").toPandas()
     if counts.empty:
         return LanguageModel([UNKNOWN], 0.0, {})
     model = fit(counts)
-    known = identify(rows, model).where("language is not null").select("entropy").toPandas()["entropy"]
-    model.limit = float(known.quantile(REJECT_QUANTILE)) * REJECT_SLACK
+    known = identify(rows, model).where("language is not null")
+    highest = known.groupBy("language").agg(F.percentile_approx("entropy", REJECT_QUANTILE, 10_000).alias("entropy"))
+    model.limit = highest.agg(F.max("entropy")).first()[0] * REJECT_SLACK
     return model
 
 
