@@ -3,7 +3,8 @@
 A wavelet matrix keeps the ids as one plane of bits for each binary digit.  Before each
 plane the tokens are parted by the digit above, zeros first.  With counts of ones kept for
 every block of bits, a token is read, its occurrences are counted and the n-th occurrence
-is found in as many steps as there are planes, without unpacking the shard.
+is found in as many steps as there are planes, without decoding the other ids.  Stored
+planes are compressed whole: opening a shard decompresses all of them and counts their ones.
 
 The shards are rows of a Parquet table, sorted by doc_id, so Spark's own readers and
 writers carry them to any store, and a lost task is simply written again.
