@@ -9,9 +9,13 @@ number of bundles, so what is packed in one place is small and bounded at any in
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickwise.session import materialize
 
@@ -121,11 +125,8 @@ def with_slots(spread: DataFrame, parts: int) -> DataFrame:
     low, high = spread.agg(F.min("doc_id"), F.max("doc_id")).first()
     if low is None:
         return spread.withColumn("slot", F.lit(0).cast("long"))
-    cuts = spread.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 100 * parts)).first()[0] if parts > 1 else []
-    part = F.lit(0)
-    for cut in sorted(set(cuts or [])):
-        part = part + (F.col("doc_id") > cut).cast("int")
-    spread = spread.withColumn("part", part)
+    cuts = spread.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 20 * parts)).first()[0] if parts > 1 else []
+    spread = in_ranges(spread, np.unique(np.array(cuts, np.int64)))
     counts = spread.groupBy("shard", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
     counts = counts.select("shard", "part", before.alias("before"))
@@ -135,6 +136,20 @@ def with_slots(spread: DataFrame, parts: int) -> DataFrame:
     )
 
 
+def in_ranges(rows: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """The rows with ``part``, the number of sorted cuts below their doc_id; any number of cuts will do."""
+    if not len(cuts):
+        return rows.withColumn("part", F.lit(0))
+    shared = rows.sparkSession.sparkContext.broadcast(cuts)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = np.searchsorted(shared.value, batch.column("doc_id").to_numpy()).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part)], [*batch.schema.names, "part"])
+
+    return rows.mapInArrow(find, StructType([*rows.schema.fields, StructField("part", IntegerType())]))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in SHARDS shards of near-equal bytes."""
     found = balanced_shards(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -3,12 +3,14 @@
 The tokenizers in use never join text across certain places: before a space that follows
 or precedes a non-blank character, between a letter and punctuation, and between a single
 line feed and a letter.  A text's ids are therefore those of its parts between these
-places.  Texts with longer runs of blanks are encoded whole.
+places.  Texts with longer runs of blanks are encoded whole, and so are texts with the name
+of an added token, such as <|endoftext|>, which the library turns into that token's id.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +48,9 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # their names in a text are ordinary text
-        self.marked = Tokenizer.from_file(path)
-        self.end, mark = max((i, t.content) for i, t in self.marked.get_added_tokens_decoder().items() if t.special)
+        added = self.plain.get_added_tokens_decoder()
+        self.whole = "|".join([BLANK_RUN, *[re.escape(t.content) for t in added.values()]])
+        self.end, mark = max((i, t.content) for i, t in added.items() if t.special)
         self.mark = mark.encode()
         self.known = np.zeros(0, np.uint64)
         self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -70,7 +72,7 @@ class WordEncoder:
         ends = np.cumsum(size)
         ids = self.pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)]
         rows = np.concatenate([[0], ends])[first]
-        odd = np.flatnonzero(pc.fill_null(pc.match_substring_regex(column, BLANK_RUN), False).to_numpy(zero_copy_only=False))
+        odd = np.flatnonzero(pc.fill_null(pc.match_substring_regex(column, self.whole), False).to_numpy(zero_copy_only=False))
         if len(odd):
             parts = [ids[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True)]
             for k, found in zip(odd.tolist(), self.plain.encode_batch_fast(column.take(pa.array(odd)).to_pylist(), add_special_tokens=False), strict=True):
@@ -102,7 +104,7 @@ class WordEncoder:
         for at in range(0, len(words), WORDS_PER_CALL):
             part = words[at : at + WORDS_PER_CALL]
             joined = (self.mark.join(part) + self.mark).decode()
-            ids = np.array(self.marked.encode(joined, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.plain.encode(joined, add_special_tokens=False).ids, np.uint32)
             stops = np.flatnonzero(ids == self.end)
             if len(stops) == len(part) and b"<|" not in b" ".join(part):
                 out.append(np.delete(ids, stops))
