@@ -13,15 +13,19 @@ from tickwise.llm import language, leaks, packing, repeats, simhash, tokens
 from tickwise.session import materialize
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents without the given ids.  The ids are stored first, so Spark knows their size and sends a short list to the documents."""
+    return docs.join(materialize(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text is in none of the languages of the labelled documents."""
     return language.accepted_documents(docs, language.train(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of near duplicates; all blank texts are one group."""
+    return without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,9 +34,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaked = leaks.all_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item.
+
+    A short item counts only if its words would hardly stand in a text by chance, so an item
+    of a single word drops nothing.
+    """
+    return without(docs, leaks.leaking_documents(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
