@@ -11,7 +11,7 @@ from tickwise.config import FEATURES
 from tickwise.operators.linear import Moments, collect_moments, merge_moments, solve_ridge
 from tickwise.plans import backtest, monitoring
 from tickwise.plans.common import complete_rows, examples
-from tickwise.plans.training import best_round, fit_polynomial_ridge
+from tickwise.plans.training import fit_polynomial_ridge
 
 MONDAY = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -78,12 +78,6 @@ def test_strategy_trades_every_tested_example_with_a_price(spark, small_dir):
     assert got.to_dict() == priced.groupby("symbol").size().to_dict()
 
 
-def test_boosting_waits_for_a_later_gain():
-    assert best_round([5.0, 4.0, 4.5, 3.0, 3.1], 3) == (4, False)
-    assert best_round([5.0, 4.0, 4.5, 4.2, 4.1, 1.0], 3) == (2, True)
-    assert best_round([5.0, 4.0, 3.0], 50) == (3, False)
-
-
 def test_polynomial_model_scores_plain_feature_rows(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 8))

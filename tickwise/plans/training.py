@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import random
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from datetime import date
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES
-from tickwise.operators.datasets import expand_terms, monomial_terms, term_name
+from tickwise.functions.columns import is_finite
+from tickwise.operators.boosting import TreeSettings, fit_boosted, tree_predictions
+from tickwise.operators.datasets import expand_terms, monomial_terms, next_bar_label, term_name
 from tickwise.operators.evaluation import regression_metrics
 from tickwise.operators.linear import (
     LinearModel,
@@ -27,9 +25,11 @@ from tickwise.operators.linear import (
     solve_lasso,
     solve_ridge,
 )
-from tickwise.plans.common import examples, split_examples
+from tickwise.operators.search import Range, search
+from tickwise.plans.common import complete_rows, examples, split_examples
 from tickwise.session import materialize, scratch_path
-from tickwise.sources.store import LinearModelStore, append_runs
+from tickwise.sources.store import LinearModelStore, TreeModelStore, append_runs
+from tickwise.sources.tables import read_table
 
 RIDGE_ALPHA = 0.1
 LASSO_ALPHA = 0.00001
@@ -223,102 +223,82 @@ def bias_variance_report(spark: SparkSession, data_dir: str, alpha: float = RIDG
 
 # --------------------------------------------------------------------------- trees
 
-TREE_FEATURES = "features_vec"
+BOOSTED = TreeSettings(max_depth=5, learning_rate=0.1)
+STAND_IN = TreeSettings(max_depth=6, learning_rate=0.3)
+STAND_IN_ROUNDS = 40
 
+# What the search draws from; bounds of logarithms where marked.
+TREE_SPACE = {
+    "max_depth": Range(4, 100, whole=True),
+    "learning_rate": Range(-3, 0, log=True),
+    "l1": Range(-5, -1, log=True),
+    "l2": Range(-6, -1, log=True),
+    "min_child_weight": Range(-1, 3, log=True),
+}
 
-def _tree_frame(ex: DataFrame) -> DataFrame:
-    return ex.withColumn("_validate", F.col("split") == "validate")
 
+def _tree_rows(ex: DataFrame) -> DataFrame:
+    """Training and validation examples as the boosting takes them."""
+    return ex.where(F.col("split").isin("train", "validate")).select(*FEATURES, "label", (F.col("split") == "validate").alias("validates"))
 
-def fit_gbt(train_and_validate: DataFrame, max_iter: int = 1000, max_depth: int = 5, step_size: float = 0.1,
-            min_instances: int = 1, seed: int = 42) -> PipelineModel:
-    """Squared-error boosted trees, stopped at the first round without gain, for quick trials."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol=TREE_FEATURES)
-    gbt = GBTRegressor(featuresCol=TREE_FEATURES, labelCol="label", lossType="squared", maxIter=max_iter,
-                       maxDepth=max_depth, stepSize=step_size, minInstancesPerNode=min_instances, seed=seed,
-                       validationIndicatorCol="_validate", validationTol=0.0)
-    return Pipeline(stages=[assembler, gbt]).fit(train_and_validate)
 
-
-def best_round(errors: list[float], patience: int) -> tuple[int, bool]:
-    """The round, from 1, with the lowest error before ``patience`` rounds without gain, and whether those came."""
-    best = 0
-    for i, error in enumerate(errors):
-        if error < errors[best]:
-            best = i
-        elif i - best >= patience:
-            return best + 1, True
-    return best + 1, False
+def fit_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1000, store_path: str | None = None) -> DataFrame:
+    """Boosted trees on fx, cut at the best round on the validation symbols after 50 rounds without gain; equity predictions."""
+    ex = _split(spark, data_dir)
+    model = fit_boosted(_tree_rows(ex), FEATURES, [BOOSTED], max_iter)[0]
+    TreeModelStore(spark, store_path or scratch_path(spark, "tree_models")).save("next_bar_price_trees", 1, model)
+    test = ex.where(F.col("split") == "test")
+    return test.select("symbol", "ts", "label", tree_predictions([model])[0].alias("prediction"), F.lit(len(model.trees)).alias("rounds"))
 
 
-def fit_patient_gbt(train_and_validate: DataFrame, max_iter: int = 1000, patience: int = 50, max_depth: int = 5,
-                    step_size: float = 0.1, seed: int = 42) -> PipelineModel:
-    """Squared-error boosted trees up to their best round, sought until ``patience`` rounds bring no gain.
+def tree_version_forecasts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Forecasts of every registered tree version for all complete rows, by ensembles loaded from the model store.
 
-    MLlib can neither wait for a later gain nor continue a fit.  So a fit without early
-    stopping is judged round by round on the validation rows and doubled in length until the
-    stopping point lies within it; the best length is then fitted, with the same seed.
+    The registry names tree versions whose model files are not kept.  Each is fitted anew on
+    all examples with finite values, with the features that its entry names, and saved under
+    its name and version.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol=TREE_FEATURES)
-    rows = assembler.transform(train_and_validate)
-    train, validate = rows.where(~F.col("_validate")), rows.where("_validate")
-
-    def fit(rounds: int):
-        return GBTRegressor(featuresCol=TREE_FEATURES, labelCol="label", lossType="squared", maxIter=rounds,
-                            maxDepth=max_depth, stepSize=step_size, seed=seed).fit(train)
-
-    rounds = min(max_iter, 2 * patience + 10)
-    while True:
-        model = fit(rounds)
-        best, stopped = best_round(model.evaluateEachIteration(validate, "squared"), patience)
-        if stopped or rounds == max_iter:
-            break
-        rounds = min(max_iter, 2 * rounds)
-    return PipelineModel([assembler, model if best == rounds else fit(best)])
-
-
-def fit_boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 1000) -> DataFrame:
-    """Boosted trees on fx, stopped after 50 rounds without gain on the validation symbols; equity predictions."""
-    ex = _tree_frame(_split(spark, data_dir))
-    model = fit_patient_gbt(ex.where(F.col("split").isin("train", "validate")), max_iter)
-    model.write().overwrite().save(scratch_path(spark, "gbt_model"))
-    rounds = model.stages[-1].getNumTrees
-    pred = model.transform(ex.where(F.col("split") == "test"))
-    return pred.select("symbol", "ts", "label", "prediction", F.lit(rounds).alias("rounds"))
-
-
-def tune(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 42, max_iter: int = 1000,
-         parallelism: int = 8) -> DataFrame:
-    """Random search over boosted-tree settings, each trial scored by validation RMSE and R2.
-
-    Depth is drawn from 4 to 30 (the engine's limit), learning rate log-uniform in
-    [e^-3, 1], and child weight log-uniform in [e^-1, e^3] mapped to a minimum row
-    count per leaf.  Trials run as concurrent Spark jobs.
+    store = TreeModelStore(spark, store_path or scratch_path(spark, "tree_models"))
+    versions = read_table(spark, data_dir, "model_versions").where("family = 'boosted_trees'").select("name", "version", "features").distinct().collect()
+    rows = materialize(complete_rows(spark, data_dir), "complete-rows")
+    ex = next_bar_label(rows)
+    for c in [*FEATURES, "label"]:
+        ex = ex.where(is_finite(c))
+    ex = materialize(ex.select(*FEATURES, "label", F.lit(False).alias("validates")), "examples")
+    for features in sorted({tuple(v["features"]) for v in versions}):
+        same = sorted((v["name"], v["version"]) for v in versions if tuple(v["features"]) == features)
+        for (name, version), model in zip(same, fit_boosted(ex, features, [STAND_IN] * len(same), STAND_IN_ROUNDS), strict=True):
+            store.save(name, version, model)
+    keys = sorted((v["name"], v["version"]) for v in versions)
+    if not keys:
+        return spark.createDataFrame([], "name string, version int, symbol string, ts timestamp, prediction double")
+    scored = rows.select("symbol", "ts", tree_predictions([store.load(*key) for key in keys]).alias("predictions"))
+    named = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.lit(v).alias("version"), F.col("predictions")[k].alias("prediction"))
+                                for k, (n, v) in enumerate(keys)]))
+    return scored.select("symbol", "ts", named.alias("x")).select("x.name", "x.version", "symbol", "ts", "x.prediction")
+
+
+def tune(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 42, max_iter: int = 1000, batch: int = 10) -> DataFrame:
+    """Search of boosted-tree settings: trial, params, and RMSE and R2 on the validation symbols.
+
+    Batches of trials are fitted side by side, and each batch after the first is drawn from
+    what the earlier ones taught.  The worse half of a batch ends after 25 rounds, the rest
+    after 50 rounds without gain.
     """
-    ex = _tree_frame(_split(spark, data_dir))
-    fit_rows = ex.where(F.col("split").isin("train", "validate"))
-    validate = ex.where(F.col("split") == "validate")
-    rng = random.Random(seed)
-    settings = []
-    for t in range(trials):
-        settings.append({
-            "max_depth": rng.randint(4, 30),
-            "learning_rate": float(np.exp(rng.uniform(-3.0, 0.0))),
-            "min_child_weight": float(np.exp(rng.uniform(-1.0, 3.0))),
-            "trial": t,
-        })
-
-    def run(s: dict) -> tuple:
-        model = fit_gbt(fit_rows, max_iter=max_iter, max_depth=s["max_depth"], step_size=s["learning_rate"],
-                        min_instances=max(1, int(round(s["min_child_weight"]))), seed=seed)
-        m = regression_metrics(model.transform(validate), label="label").first()
-        params = {k: str(v) for k, v in s.items() if k != "trial"}
-        params["rounds"] = str(model.stages[-1].getNumTrees)
-        return (s["trial"], params, m["rmse"] if m else None, m["r2"] if m else None)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, settings))
-    return spark.createDataFrame(rows, "trial int, params map<string,string>, rmse double, r2 double")
+    rows = materialize(_tree_rows(_split(spark, data_dir)), "tree-rows")
+    spread = rows.where("validates").agg(F.var_pop("label")).first()[0]
+    used: list[int] = []
+
+    def losses(settings: list[dict]) -> list[float]:
+        found = fit_boosted(rows, FEATURES, [TreeSettings(**s) for s in settings], max_iter, weak_after=25)
+        used.extend(len(f.trees) for f in found)
+        return [min(f.errors, default=float("nan")) for f in found]
+
+    out = []
+    for k, (settings, rmse) in enumerate(search(TREE_SPACE, losses, trials, batch, seed)):
+        params = {name: str(value) for name, value in settings.items()} | {"rounds": str(used[k])}
+        out.append((k, params, None if np.isnan(rmse) else rmse, 1 - rmse**2 / spread if spread else None))
+    return spark.createDataFrame(out, "trial int, params map<string,string>, rmse double, r2 double")
 
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +312,8 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     for mod in linear:
         r = regression_metrics(mod.score(test), label="label").first()
         parts.append((mod.family, uuid.uuid4().hex, mod.params, r["rmse"], r["r2"]))
-    gbt = fit_patient_gbt(_tree_frame(ex).where(F.col("split").isin("train", "validate")))
-    r = regression_metrics(gbt.transform(test), label="label").first()
-    parts.append(("boosted_trees", uuid.uuid4().hex, {"rounds": str(gbt.stages[-1].getNumTrees)}, r["rmse"], r["r2"]))
+    trees = fit_boosted(_tree_rows(ex), FEATURES, [BOOSTED])[0]
+    r = regression_metrics(test.withColumn("prediction", tree_predictions([trees])[0]), label="label").first()
+    params = {name: str(value) for name, value in asdict(BOOSTED).items()} | {"rounds": str(len(trees.trees))}
+    parts.append(("boosted_trees", uuid.uuid4().hex, params, r["rmse"], r["r2"]))
     return spark.createDataFrame(parts, "family string, run_id string, params map<string,string>, rmse double, r2 double")

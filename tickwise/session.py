@@ -62,6 +62,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+_scratch: set[str] = set()  # folders named by this process
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet into the shared checkpoint folder and continue from the stored copy.
 
@@ -78,7 +81,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run's tables."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    _scratch.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder inside one that ``scratch_path`` named in this run; anything else is refused."""
+    if not any(path.startswith(f"{own}/") or path == own for own in _scratch):
+        raise ValueError(f"{path} was not made by this run")
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

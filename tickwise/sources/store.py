@@ -8,13 +8,16 @@ duplicates rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.operators.boosting import BoostedTrees, Tree
 from tickwise.schemas import MONITOR_METRICS
-from tickwise.session import materialize, scratch_path
+from tickwise.session import materialize, path_exists, scratch_path
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -133,6 +136,54 @@ class LinearModelStore:
         return found
 
 
+TREE_MODEL_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("features", T.ArrayType(T.StringType())),
+    T.StructField("tree", T.IntegerType()),
+    T.StructField("node", T.IntegerType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("cut", T.DoubleType()),
+    T.StructField("first_child", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+
+@dataclass
+class TreeModelStore:
+    """Tree ensembles by name and version, one row for each node.
+
+    A row whose ``feature`` is at most ``cut`` goes on to ``first_child``, others to the node
+    after it; a node without a feature is a leaf.  The base prediction is the value of tree -1,
+    which also lists the features in model order.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def save(self, name: str, version: int, model: BoostedTrees) -> None:
+        rows = [(name, version, model.features, -1, 0, None, None, None, model.base)]
+        for k, tree in enumerate(model.trees):
+            for node, (f, cut, first, value) in enumerate(zip(tree.feature.tolist(), tree.cut.tolist(), tree.first.tolist(), tree.value.tolist(), strict=True)):
+                rows.append((name, version, None, k, node, *((model.features[f], cut, first, None) if f >= 0 else (None, None, None, value))))
+        overwrite_partitions(self.spark.createDataFrame(rows, TREE_MODEL_SCHEMA).coalesce(1), self.path, ["name", "version"])
+
+    def load(self, name: str, version: int) -> BoostedTrees:
+        """The stored ensemble of (name, version); fails when there is none."""
+        rows = []
+        if path_exists(self.spark, self.path):
+            stored = self.spark.read.schema(TREE_MODEL_SCHEMA).parquet(self.path)
+            rows = stored.where((F.col("name") == name) & (F.col("version") == version)).orderBy("tree", "node").collect()
+        if not rows:
+            raise ModelNotFound(f"no model {name!r} version {version}")
+        features, trees = list(rows[0]["features"]), []
+        place = {f: k for k, f in enumerate(features)}
+        for _, nodes in groupby(rows[1:], key=lambda r: r["tree"]):
+            found = [(place.get(r["feature"], -1), r["cut"] or 0.0, r["first_child"] or 0, r["value"] or 0.0) for r in nodes]
+            trees.append(Tree(*map(np.array, zip(*found, strict=True))))
+        return BoostedTrees(features, rows[0]["value"], trees)
+
+
 def append_runs(runs: DataFrame, path: str, batch_id: str) -> None:
     """Append run records; the same ``batch_id`` written twice is stored once."""
     overwrite_partitions(runs.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
