@@ -6,10 +6,13 @@ import json
 import os
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.config import FEATURES
+from tickwise.operators import requests
 from tickwise.operators.datasets import drop_incomplete, select_features
 from tickwise.operators.indicators import indicator_features, latest_row
 from tickwise.operators.requests import shared_windows
@@ -95,3 +98,37 @@ def test_requests_that_see_the_same_bars_share_a_leader(spark):
     found = {r["request_id"]: r["leader"] for r in shared_windows(requests, bars).collect()}
     # a delivery at minute 10 and a bar that leaves the lookback after minute 30 change what is seen
     assert found == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7}
+
+
+def test_bars_dated_ahead_and_long_histories(spark, monkeypatch):
+    """One made-up symbol over 12 days: bars dated after the request's day count once they arrived, and a
+    shortened history gives the same features, also where the latest complete bar is old."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for day in range(12):
+        for i in range(60):
+            ts = T0 + timedelta(days=day, minutes=5 * i)
+            c = 100 + float(rng.normal())
+            came = timedelta(days=2) if rng.random() < 0.03 else timedelta(minutes=5)
+            missing = day in (9, 10) or rng.random() < 0.02  # no complete bar on two days
+            rows.append(("AAA", ts, c, c + 1, c - 1, c, None if missing else c, 100, ts + came))
+    ahead = T0 + timedelta(days=5, hours=12)  # dated the next day, delivered before midnight
+    rows.append(("AAA", ahead, 300.0, 301.0, 299.0, 300.0, 300.0, 100, T0 + timedelta(days=5, hours=9)))
+    bars = spark.createDataFrame(rows, BARS)
+    asked = [(k, "AAA", T0 + timedelta(days=d, hours=9, minutes=5)) for k, d in enumerate((1, 5, 7, 8, 10, 11))]
+    days = requests.window_days(spark.createDataFrame(asked, "request_id long, symbol string, received_at timestamp"), bars, warm_rows=100)
+    assert {r["request_id"] for r in days.where("warm_day is not null").collect()} == {1, 2, 3, 4, 5}
+    found = requests.window_bars(days, bars).where("close = 300").select("request_id").collect()
+    assert {r["request_id"] for r in found} == {1, 2, 3}  # it came just before request 1; later ones start after it
+
+    monkeypatch.setattr(requests, "parse_requests", lambda rows: rows.withColumns({"reason": F.lit(None).cast("string"), "rejected_body": F.lit(None).cast("string")}))
+    monkeypatch.setattr(requests.window_days, "__defaults__", (60, 400))
+    read = []
+    monkeypatch.setattr(requests, "window_bars", lambda r, *a, f=requests.window_bars: read.append(r.count()) or f(r, *a))
+    found = requests.requests_over_bars(spark.createDataFrame(asked, "request_id long, symbol string, received_at timestamp"), bars, F.col("macd_hist") + F.col("sma"), 2)
+    for r in found.collect():
+        seen = spark.createDataFrame([tuple(v)[:8] for v in rows if v[8] <= asked[r["request_id"]][2]], BARS.fieldNames()[:8])
+        complete = drop_incomplete(select_features(indicator_features(seen)))
+        want = latest_row(complete, ["macd_hist", "sma"]).first()
+        assert r["price"] == pytest.approx(round(want["macd_hist"] + want["sma"], 5), abs=1.1e-5)
+    assert read == [6, 1]  # request 4 finds no complete bar in the days it first reads

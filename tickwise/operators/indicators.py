@@ -226,13 +226,23 @@ def indicator_features(
     Output keeps the input columns (or ``keep``) and adds the features; the
     rolling frames and the recurrences share one shuffle on (symbol, chunk).
     """
-    base = keep if keep is not None else series.columns
     chunks = prepare_chunks(series, price, _halo_rows(window, period, spans, None), chunk_rows)
+    return chunk_features(chunks, keep if keep is not None else series.columns, price, window, width, period, spans)
+
+
+def chunk_features(chunks: DataFrame, keep: list[str], price: str = "adj_close", window: int = SMA_WINDOW, width: float = BAND_WIDTH,
+                   period: int = ATR_PERIOD, spans: tuple[int, int, int] = MACD_SPANS) -> DataFrame:
+    """All eight features on the rows of chunks that are not halo."""
     rolled = with_rolling(chunks, price, window, width, period)
-    rolled = rolled.select(*base, *[c for c in FEATURES if c not in ("macd_line", "signal_line", "macd_hist")],
-                           RN, PN, CHUNK, HALO)
-    full = with_recurrences(rolled, price, spans=spans)
-    return full.select(*base, *FEATURES)
+    rolled = rolled.select(*keep, *[c for c in FEATURES if c not in ("macd_line", "signal_line", "macd_hist")], RN, CHUNK, HALO)
+    return with_recurrences(rolled, price, spans=spans).select(*keep, *FEATURES)
+
+
+def short_series_features(series: DataFrame) -> DataFrame:
+    """``indicator_features`` for many series of bounded length: each is one chunk, so none has to be counted first."""
+    whole = series.withColumn(CHUNK, F.lit(0))
+    numbered = whole.withColumn(RN, F.row_number().over(Window.partitionBy("symbol", CHUNK).orderBy("ts")))
+    return chunk_features(numbered.withColumn(HALO, F.lit(False)), series.columns)
 
 
 def latest_row(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,12 +13,15 @@ from tickwise.config import FEATURES
 from tickwise.operators.bars import bar_series
 from tickwise.operators.datasets import complete_condition
 from tickwise.operators.drift import GROUP_BUCKETS, asof_fill, bucket_count, running_sums
-from tickwise.operators.indicators import indicator_features
+from tickwise.operators.indicators import short_series_features
 from tickwise.operators.ordering import latest_by
 from tickwise.session import materialize
 
 DAY_MICROS = 86_400 * 1_000_000
 
+# After so many prices the slowest average has forgotten all but 1e-16 of what came before.
+WARM_ROWS = 500
+
 
 @F.pandas_udf(T.StringType())
 def nfkc_upper_trim(s: pd.Series) -> pd.Series:
@@ -75,31 +78,71 @@ def shared_windows(requests: DataFrame, bars: DataFrame, lookback_days: int = 60
     return seen.join(leaders, same).select("request_id", "leader")
 
 
-def window_bars(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -> DataFrame:
-    """Bars visible to each request: received no later than the request, ts within the lookback.
+def day_of(ts: str) -> Column:
+    """Days since 1970 in UTC."""
+    return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("long")
+
 
-    The join key is (symbol, day of ts): each request is copied to the days its
-    window covers, so a heavily requested symbol spreads over many tasks.
+def history_starts(bars: DataFrame, warm_rows: int) -> DataFrame:
+    """Per symbol and day with bars: ``start``, the first day of history that later forecasts need.
+
+    The days from ``start`` to the one before hold over ``warm_rows`` prices that were there by
+    the end of their own day.  Older prices no longer change an average on the day itself or
+    later ones.  NULL if the history is shorter.
     """
-    lookback = lookback_days * DAY_MICROS
-    t = F.unix_micros("received_at")
-    first_day = F.floor((t - F.lit(lookback)) / F.lit(DAY_MICROS)).cast("long")
-    last_day = F.floor(t / F.lit(DAY_MICROS)).cast("long")
-    req = requests.select(
-        "request_id", "symbol", F.col("received_at").alias("_t"),
-        F.explode(F.sequence(first_day, last_day)).alias("_day"),
+    day = day_of("ts")
+    there = F.col("adj_close").isNotNull() & ~F.isnan("adj_close") & (day_of("received_at") <= day)
+    counts = bars.groupBy("symbol", day.alias("day")).agg(F.count_distinct(F.when(there, F.col("ts"))).alias("n"))
+    in_order = Window.partitionBy("symbol").orderBy("day")
+    counts = counts.withColumn("total", F.sum("n").over(in_order))
+    near = Window.partitionBy("symbol").orderBy("total").rangeBetween(-warm_rows, 0)
+    starts = counts.withColumn("start", F.when(F.col("total") > warm_rows, F.min("day").over(near)))
+    return starts.select("symbol", "day", F.lag("start").over(in_order).alias("start"))
+
+
+def window_days(requests: DataFrame, bars: DataFrame, lookback_days: int = 60, warm_rows: int = WARM_ROWS) -> DataFrame:
+    """The requests with ``first_day``, from which they need bars, and ``warm_day``.
+
+    ``first_day`` is where the lookback begins, or a later day if enough prices follow.  In
+    that case the forecast holds if its bar is from ``warm_day`` or later, else that is NULL.
+    """
+    asked = requests.select("request_id", "symbol", "received_at", (day_of("received_at") - 1).alias("day_before"))
+    starts = history_starts(bars, warm_rows).withColumnRenamed("day", "warm_day")
+    seen = asof_fill(starts, asked.select("symbol", "day_before").distinct(), ["symbol"], "warm_day", "day_before", ["warm_day", "start"],
+                     bucket_count(bars.count(), GROUP_BUCKETS))
+    lookback = day_of("received_at") - F.lit(lookback_days)
+    late = F.col("start") > lookback
+    return asked.join(seen, ["symbol", "day_before"], "left").select(
+        "request_id", "symbol", "received_at", F.when(late, F.col("start")).otherwise(lookback).alias("first_day"), F.when(late, F.col("warm_day")).alias("warm_day")
     )
-    b = bars.withColumn("_day", F.floor(F.unix_micros("ts") / F.lit(DAY_MICROS)).cast("long"))
-    joined = req.join(b, ["symbol", "_day"], "inner")
+
+
+def window_bars(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -> DataFrame:
+    """Bars visible to each request: received no later than the request, ts within the lookback and not before ``first_day``.
+
+    The join key is (symbol, day of ts): each request is copied to the days its window covers,
+    so a heavily requested symbol spreads over many tasks.  Bars that arrive before the day
+    they are dated have further copies of the requests between the two.
+    """
+    req = requests.select("request_id", "symbol", F.col("received_at").alias("_t"), "first_day", day_of("received_at").alias("asked_on"))
+    b = bars.withColumn("_day", day_of("ts"))
+    early = b.select("symbol", F.col("_day").alias("dated"), day_of("received_at").alias("came_on")).where("came_on < dated").groupBy("symbol", "dated").agg(F.min("came_on").alias("came_on"))
+    early = early.select("symbol", "dated", F.explode(F.sequence("came_on", F.col("dated") - 1)).alias("asked_on"))
+    ahead = req.join(early, ["symbol", "asked_on"]).select("request_id", "symbol", "_t", F.col("dated").alias("_day"))
+    days = req.select("request_id", "symbol", "_t", F.explode(F.sequence("first_day", "asked_on")).alias("_day")).union(ahead)
+    joined = days.join(b, ["symbol", "_day"], "inner")
     start = F.col("_t") - F.make_dt_interval(F.lit(lookback_days))
     return joined.where((F.col("received_at") <= F.col("_t")) & (F.col("ts") >= start)).drop("_day")
 
 
 def request_features(window: DataFrame) -> DataFrame:
-    """Eight features per request over its own window (the request is the series key)."""
+    """Eight features per request over its own window (the request is the series key).
+
+    A window holds at most the lookback's bars, so it is one group whatever the history.
+    """
     keyed = window.withColumn("symbol", F.col("request_id").cast("string")).drop("request_id", "_t")
-    series = bar_series(keyed)
-    feats = indicator_features(series)
+    series = bar_series(keyed.repartition("symbol"), columns=["high", "low", "close", "adj_close"])  # the only shuffle: all later steps are by request
+    feats = short_series_features(series)
     complete = feats.where(complete_condition())
     latest = latest_by(complete, ["symbol"], "ts", ["ts", *FEATURES])
     return latest.withColumn("request_id", F.col("symbol").cast("long")).drop("symbol")
@@ -134,13 +177,24 @@ def response_json(answered: DataFrame) -> DataFrame:
 
 def requests_over_bars(requests: DataFrame, bars: DataFrame, price_of, model_version: int,
                        lookback_days: int = 60) -> DataFrame:
-    """Every request answered; requests that see the same bars share one computation."""
+    """Every request answered; requests that see the same bars share one computation.
+
+    Each computation reads only as much history as still weighs in its averages.  Where the
+    latest complete bar turns out to be older than that allows, the whole lookback is read.
+    """
     parsed = materialize(parse_requests(requests), "requests")
     valid = parsed.where(F.col("reason").isNull())
     windows = materialize(shared_windows(valid, bars, lookback_days), "request-leaders")
     leaders = valid.join(windows.where("request_id = leader"), "request_id", "left_semi")
-    latest = request_features(window_bars(leaders, bars, lookback_days)).withColumnRenamed("request_id", "leader")
-    return answers(parsed, windows.join(latest, "leader"), price_of, model_version)
+    days = materialize(window_days(leaders, bars, lookback_days), "request-days")
+    latest = materialize(request_features(window_bars(days, bars, lookback_days)), "request-features")
+    unsure = days.join(latest.select("request_id", "ts"), "request_id", "left").where("warm_day is not null")
+    unsure = unsure.where(F.col("ts").isNull() | (day_of("ts") < F.col("warm_day")))
+    whole = materialize(unsure.withColumn("first_day", day_of("received_at") - F.lit(lookback_days)).drop("ts"), "whole-windows")
+    if whole.take(1):
+        again = request_features(window_bars(whole, bars, lookback_days))
+        latest = latest.join(whole, "request_id", "left_anti").select(again.columns).union(again)
+    return answers(parsed, windows.join(latest.withColumnRenamed("request_id", "leader"), "leader"), price_of, model_version)
 
 
 def waiting_times(bars: DataFrame, forecasts: DataFrame, lookback_days: int = 60) -> DataFrame:
