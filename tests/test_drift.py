@@ -122,3 +122,26 @@ def test_dataset_drift_share(spark):
     r = dr.dataset_drift(per).first()
     assert (r["columns"], r["drifted_columns"]) == (3, 2)
     assert r["dataset_drift"] is True
+
+
+def test_limits_decide_on_the_test_and_on_drift(spark):
+    b, c = _sides(spark, range(50), range(10, 60))
+    found = dr.column_drift(b, c, [("x", "x", "x")]).first()
+    assert (found["test"], found["threshold"]) == ("ks", 0.05)
+    strict = dr.column_drift(b, c, [("x", "x", "x")], p_value=found["score"] / 2).first()
+    assert not strict["drifted"] or not found["drifted"]
+    wide = dr.column_drift(b, c, [("x", "x", "x")], small_baseline=10, distance=5.0).first()
+    assert (wide["test"], wide["threshold"], wide["drifted"]) == ("wasserstein", 5.0, False)
+
+
+@pytest.mark.parametrize("index_rows", [2_000_000, 0])
+def test_a_stored_index_gives_what_both_sides_give(spark, scratch, monkeypatch, index_rows):
+    """Whether the index goes to the tasks or meets the rows in shuffles."""
+    monkeypatch.setattr(dr, "INDEX_ROWS", index_rows)
+    rng = np.random.default_rng(8)
+    base, cur = rng.normal(size=300).round(1), rng.normal(0.3, 1.2, 200).round(1)
+    b, c = _sides(spark, base, cur)
+    dr.BaselineIndex.of(dr.unpivot_finite(b, [("x", "x")])).save(f"{scratch}/index")
+    index = dr.BaselineIndex.load(spark, f"{scratch}/index")
+    alone, found = _stats(spark, base, cur), dr.drift_statistics(index, dr.unpivot_finite(c, [("x", "x")])).first()
+    assert all(found[name] == pytest.approx(alone[name], rel=1e-9) for name in ("n", "m", "k", "ks_statistic", "wasserstein", "jensen_shannon", "chi_square", "z"))

@@ -21,18 +21,20 @@ group.  ``quantile_grid_drift`` trades exactness for fixed-size summaries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.config import FEATURES
 from tickwise.functions.columns import is_finite, is_missing_or_infinite
 from tickwise.functions.stats import chi2_sf_udf, ks_p_udf, normal_p_udf
 from tickwise.session import materialize
 
-KS_P = 0.05
 STAT_P = 0.05
 DISTANCE = 0.1
 SMALL_BASELINE = 1000
@@ -41,6 +43,8 @@ CDF_BUCKETS = 64
 GROUP_BUCKETS = 16
 # Rows a bucket should hold at most; larger inputs are cut into more buckets.
 BUCKET_ROWS = 2_000_000
+# Distinct baseline values, over all columns, that may be sent to every task (32 bytes each).
+INDEX_ROWS = 2_000_000
 
 
 def monitored_columns(target_current: str = "actual", target_baseline: str = "adj_close") -> list[tuple[str, str, str]]:
@@ -253,42 +257,96 @@ def asof_fill(ref: DataFrame, qry: DataFrame, keys: list[str], ref_order: str, q
     return hits.select(*[F.col("_q")[c].alias(c) for c in qry.columns], *[F.col("_f")[c].alias(c) for c in fill])
 
 
-def distribution_tests(baseline_long: DataFrame, current_long: DataFrame, groups: Sequence[str] = (),
+@dataclass
+class BaselineIndex:
+    """A baseline reduced to what every later comparison needs, so that it is sorted and summed only once.
+
+    ``values`` has each column's distinct values with their count ``cb`` and the running count
+    and sum of all values up to them; ``columns`` has one row of totals for each column.
+    """
+
+    values: DataFrame
+    columns: DataFrame
+
+    @classmethod
+    def of(cls, baseline_long: DataFrame, buckets: int = GROUP_BUCKETS) -> BaselineIndex:
+        """The index of (column_name, value) rows."""
+        counts = baseline_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cb"))
+        counts = counts.withColumn("cbv", F.col("cb") * F.col("value"))
+        buckets = bucket_count(baseline_long.count(), buckets)
+        values = materialize(running_sums(counts, ["column_name"], "value", ["cb", "cbv"], buckets).drop("cbv"), "baseline-values")
+        totals = baseline_long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"), F.avg("value").alias("b_mean"), F.max("value").alias("b_max"),
+            F.min("value").alias("b_min"), F.stddev_pop("value").alias("baseline_std"))
+        distinct = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("b_k"), F.min_by("cb", "value").alias("b_min_count"))
+        return cls(values, materialize(totals.join(distinct, "column_name"), "baseline-columns"))
+
+    def save(self, path: str) -> None:
+        self.values.write.mode("overwrite").parquet(f"{path}/values")
+        self.columns.write.mode("overwrite").parquet(f"{path}/columns")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BaselineIndex:
+        return cls(spark.read.parquet(f"{path}/values"), spark.read.parquet(f"{path}/columns"))
+
+    def looked_up(self, current: DataFrame, buckets: int) -> DataFrame:
+        """``current`` rows of column_name, value and level with what the baseline holds there.
+
+        ``cb_at`` counts the value itself, ``L`` and ``SV`` are count and sum up to it, and ``q``,
+        ``q_cnt`` and ``q_sum`` describe the first value whose running count reaches ``level``.
+        An index of up to INDEX_ROWS values goes to the tasks; a larger one meets the rows in shuffles.
+        """
+        if self.values.count() <= INDEX_ROWS:
+            return self._searched(current)
+        near = self.values.select("column_name", "value", F.col("cb").alias("cb_at"))
+        current = current.join(near, ["column_name", "value"], "left").withColumn("cb_at", F.coalesce("cb_at", F.lit(0)))
+        current = asof_fill(self.values, current, ["column_name"], "value", "value", ["run_cb", "run_cbv"], buckets)
+        current = current.withColumns({"L": F.coalesce("run_cb", F.lit(0)), "SV": F.coalesce("run_cbv", F.lit(0.0))}).drop("run_cb", "run_cbv")
+        levels = self.values.select("column_name", F.col("run_cb").alias("q_cnt"), F.col("value").alias("q"), F.col("run_cbv").alias("q_sum"))
+        return asof_fill(levels, current, ["column_name"], "q_cnt", "level", ["q", "q_cnt", "q_sum"], buckets, backward=True)
+
+    def _searched(self, current: DataFrame) -> DataFrame:
+        rows = self.values.orderBy("column_name", "value").toPandas()
+        shared = current.sparkSession.sparkContext.broadcast(
+            {name: tuple(part[c].to_numpy() for c in ("value", "cb", "run_cb", "run_cbv")) for name, part in rows.groupby("column_name")})
+        added = {"cb_at": "long", "L": "long", "SV": "double", "q": "double", "q_cnt": "long", "q_sum": "double"}
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                names = batch.column("column_name").to_numpy(zero_copy_only=False)
+                for name in np.unique(names.astype(str)).tolist():
+                    part = batch.filter(pa.array(names == name))
+                    value, count, running, total = shared.value[name]
+                    asked, level = part.column("value").to_numpy(), part.column("level").to_numpy()
+                    at = np.searchsorted(value, asked, "right") - 1
+                    known = at >= 0
+                    beyond = np.searchsorted(running, level)
+                    first = np.minimum(beyond, len(value) - 1)
+                    missing = beyond == len(value)
+                    found = [np.where(known & (value[at] == asked), count[at], 0), np.where(known, running[at], 0), np.where(known, total[at], 0.0)]
+                    found = [*map(pa.array, found), *[pa.array(x[first], mask=missing) for x in (value, running, total)]]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, *added])
+
+        schema = T.StructType([*current.schema.fields, *T.StructType.fromDDL(", ".join(f"{c} {t}" for c, t in added.items())).fields])
+        return current.mapInArrow(search, schema)
+
+
+def distribution_tests(index: BaselineIndex, current_long: DataFrame, groups: Sequence[str] = (),
                        buckets: int = CDF_BUCKETS) -> DataFrame:
     """Every test statistic per (column_name, groups...), each group against the whole baseline.
 
-    The baseline is reduced once to value counts with cumulative count and sum;
-    every group's current values look up what they need (the baseline CDF at
-    their value, the baseline quantile at their CDF level) instead of the
-    baseline being repeated per group.
+    Every group's current values look up what they need in the index (the baseline CDF at
+    their value, the baseline quantile at their CDF level) instead of the baseline being
+    repeated per group.
     """
     keys = ["column_name", *groups]
-    buckets = bucket_count(baseline_long.count() + current_long.count(), buckets)
-    base = baseline_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cb"))
-    base = base.withColumn("cbv", F.col("cb") * F.col("value"))
-    base = materialize(running_sums(base, ["column_name"], "value", ["cb", "cbv"], buckets))
-    bstats = baseline_long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("b_mean"), F.max("value").alias("b_max"),
-        F.min("value").alias("b_min"), F.stddev_pop("value").alias("baseline_std"))
-    bdistinct = base.groupBy("column_name").agg(F.count(F.lit(1)).alias("b_k"))
-    bmin_count = base.groupBy("column_name").agg(F.min_by("cb", "value").alias("b_min_count"))
-
+    buckets = bucket_count(current_long.count(), buckets)
     cur = current_long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cc"))
     cur = running_sums(cur, keys, "value", ["cc"], buckets)
     m = cur.groupBy(*keys).agg(F.sum("cc").alias("m"))
-    cur = cur.join(m, keys, "inner").join(bstats, "column_name", "inner")
-    cur = cur.join(base.select("column_name", "value", F.col("cb").alias("cb_at")), ["column_name", "value"], "left")
-    cur = cur.withColumn("cb_at", F.coalesce("cb_at", F.lit(0)))
+    cur = cur.join(m, keys, "inner").join(index.columns.drop("b_k", "b_min_count"), "column_name", "inner")
     cur = cur.withColumns({"f": F.col("run_cc") / F.col("m"), "level": F.col("run_cc") / F.col("m") * F.col("n")})
-    # baseline count and value sum at or below each current value
-    cur = asof_fill(base, cur, ["column_name"], "value", "value", ["run_cb", "run_cbv"], buckets)
-    cur = cur.withColumns({"L": F.coalesce("run_cb", F.lit(0)), "SV": F.coalesce("run_cbv", F.lit(0.0))}).drop(
-        "run_cb", "run_cbv")
-    # baseline quantile at the current CDF level (first baseline value whose count reaches it)
-    qbase = base.select("column_name", F.col("run_cb").alias("q_cnt"), F.col("value").alias("q"),
-                        F.col("run_cbv").alias("q_sum"))
-    cur = materialize(asof_fill(qbase, cur, ["column_name"], "q_cnt", "level", ["q", "q_cnt", "q_sum"], buckets,
-                                backward=True))
+    cur = materialize(index.looked_up(cur, buckets), "looked-up")
     n = F.col("n")
 
     def s_at(x, cnt, sm):
@@ -325,7 +383,7 @@ def distribution_tests(baseline_long: DataFrame, current_long: DataFrame, groups
         F.min_by(F.struct("value", "cc", "cb_at"), "value").alias("_cmin"),
         F.first("b_min").alias("b_min"),
     )
-    agg = agg.join(bdistinct, "column_name", "inner").join(bmin_count, "column_name", "inner")
+    agg = agg.join(index.columns.select("column_name", "b_k", "b_min_count"), "column_name", "inner")
     ln2 = float(np.log(2.0))
     js = F.sqrt(F.greatest(F.lit(0.0), 0.5 * (F.col("_js") + F.lit(ln2) * (F.lit(1.0) - F.col("_p_in")))))
     chi = F.when(F.col("_new_value") == 1, F.lit(float("inf"))).otherwise(
@@ -357,12 +415,13 @@ def _whole_column_tests(baseline_long: DataFrame, current_long: DataFrame, bucke
     return d.where((F.col("n") > 0) & (F.col("m") > 0))
 
 
-def drift_statistics(baseline_long: DataFrame, current_long: DataFrame, groups: Sequence[str] = (),
+def drift_statistics(baseline_long: DataFrame | BaselineIndex, current_long: DataFrame, groups: Sequence[str] = (),
                      buckets: int = CDF_BUCKETS) -> DataFrame:
     """Every test's statistic and p-value per (column_name, groups...), for keys with data on both sides."""
     keys = ["column_name", *groups]
-    if groups:
-        d = distribution_tests(baseline_long, current_long, groups, buckets)
+    if groups or isinstance(baseline_long, BaselineIndex):
+        index = baseline_long if isinstance(baseline_long, BaselineIndex) else BaselineIndex.of(baseline_long, buckets)
+        d = distribution_tests(index, current_long, groups, buckets)
     else:
         d = _whole_column_tests(baseline_long, current_long, buckets)
     return d.select(
@@ -385,8 +444,11 @@ def drift_statistics(baseline_long: DataFrame, current_long: DataFrame, groups:
     )
 
 
-def choose_test(stats: DataFrame, small_baseline: int = SMALL_BASELINE) -> DataFrame:
-    """Pick the test by baseline size and distinct values; add test, score, threshold, drifted."""
+def choose_test(stats: DataFrame, small_baseline: int = SMALL_BASELINE, p_value: float = STAT_P, distance: float = DISTANCE) -> DataFrame:
+    """Pick the test by baseline size and distinct values; add test, score, threshold, drifted.
+
+    Tests with a p-value find drift at or below ``p_value``, distances from ``distance`` on.
+    """
     n, k = F.col("n"), F.col("k")
     small = n <= small_baseline
     test = (
@@ -405,7 +467,7 @@ def choose_test(stats: DataFrame, small_baseline: int = SMALL_BASELINE) -> DataF
         .when(t == "wasserstein", F.col("wasserstein_score"))
         .otherwise(F.col("jensen_shannon"))
     )
-    threshold = F.when(t.isin("ks", "chi_square", "z"), F.lit(KS_P)).otherwise(F.lit(DISTANCE))
+    threshold = F.when(t.isin("ks", "chi_square", "z"), F.lit(p_value)).otherwise(F.lit(distance))
     drifted = (
         F.when(t == "ks", F.col("score") <= F.col("threshold"))
         .when(t.isin("chi_square", "z"), F.col("score") < F.col("threshold"))
@@ -415,22 +477,29 @@ def choose_test(stats: DataFrame, small_baseline: int = SMALL_BASELINE) -> DataF
     return d.withColumn("drifted", F.coalesce(drifted, F.lit(False)))
 
 
+def monitored_index(baseline: DataFrame, columns: Sequence[tuple[str, str, str]]) -> BaselineIndex:
+    """The index of the baseline side of the given columns, for any number of comparisons."""
+    return BaselineIndex.of(unpivot_finite(baseline, [(n, b) for n, b, _ in columns]))
+
+
 def column_drift(
-    baseline: DataFrame,
+    baseline: DataFrame | BaselineIndex,
     current: DataFrame,
     columns: Sequence[tuple[str, str, str]],
     groups: Sequence[str] = (),
     buckets: int | None = None,
+    **limits: float,
 ) -> DataFrame:
     """One row per monitored column (and group): chosen test, score, threshold, drifted.
 
+    ``baseline`` may be an index made earlier.  ``limits`` are those of ``choose_test``.
     Columns with no values on a side get NULL test and score and are not drifted.
     """
     if buckets is None:
         buckets = GROUP_BUCKETS if groups else CDF_BUCKETS
-    bl = unpivot_finite(baseline, [(n, b) for n, b, _ in columns])
+    bl = baseline if isinstance(baseline, BaselineIndex) else unpivot_finite(baseline, [(n, b) for n, b, _ in columns])
     cl = unpivot_finite(current, [(n, c) for n, _, c in columns], groups)
-    chosen = choose_test(drift_statistics(bl, cl, groups, buckets))
+    chosen = choose_test(drift_statistics(bl, cl, groups, buckets), **limits)
     if groups:
         # per group, only columns with values on both sides carry a test
         out = chosen

@@ -136,10 +136,13 @@ def _all_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.drift_statistics(base, cur)
 
 
-def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chosen drift test, score, threshold and flag per monitored column."""
+def column_drift(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
+    """Chosen drift test, score, threshold and flag per monitored column.
+
+    ``limits`` may set ``small_baseline``, ``p_value`` and ``distance``, which choose the test and decide on drift.
+    """
     cols = dr.monitored_columns()
-    return dr.column_drift(baseline(spark, data_dir), prediction_log(spark, data_dir), cols).select(
+    return dr.column_drift(baseline(spark, data_dir), prediction_log(spark, data_dir), cols, **limits).select(
         "column_name", "test", "score", "threshold", "drifted"
     )
 
@@ -148,7 +151,7 @@ def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic, p-value and flag per column."""
     s = _all_statistics(spark, data_dir)
     return s.select("column_name", F.col("ks_statistic").alias("statistic"), F.col("ks_p_value").alias("p_value"),
-                    (F.col("ks_p_value") <= dr.KS_P).alias("drifted"))
+                    (F.col("ks_p_value") <= dr.STAT_P).alias("drifted"))
 
 
 def wasserstein_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,8 +260,7 @@ def approx_drift_quantile_grid(spark: SparkSession, data_dir: str, points: int =
     return dr.quantile_grid_drift(base, cur, points)
 
 
-def daily_drift(current: DataFrame, base: DataFrame, target_current: str, missing_columns: list[str],
-                day_col: str = "day") -> DataFrame:
+def daily_drift(current: DataFrame, base: DataFrame | dr.BaselineIndex, target_current: str, day_col: str = "day") -> DataFrame:
     """Per day: prediction drift score, number of drifted columns, missing share, rows."""
     cols = dr.monitored_columns(target_current=target_current)
     per = dr.column_drift(base, current, cols, groups=[day_col])
@@ -268,11 +270,16 @@ def daily_drift(current: DataFrame, base: DataFrame, target_current: str, missin
 
 
 def drift_monitoring_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                              recreate: bool = True) -> DataFrame:
-    """One drift-metrics row per UTC day of bars, scored by the served model, written to the metrics table."""
+                              recreate: bool = True, index_path: str | None = None) -> DataFrame:
+    """One drift-metrics row per UTC day of bars, scored by the served model, written to the metrics table.
+
+    ``index_path`` names the index that ``baseline_snapshot`` stored; without it the saved baseline is indexed here.
+    """
     feats = materialize(features(spark, data_dir, FEATURE_INPUTS).withColumn("day", utc_day_start("ts")))
     complete = feats.where(complete_condition()).withColumn("prediction", served_prediction(spark, data_dir))
-    drift = daily_drift(complete, baseline(spark, data_dir), TARGET, [])
+    columns = dr.monitored_columns(target_current=TARGET)
+    index = dr.BaselineIndex.load(spark, index_path) if index_path else dr.monitored_index(baseline(spark, data_dir), columns)
+    drift = daily_drift(complete, index, TARGET)
     days = complete.select("day").distinct()
     miss = dr.missing_cells(feats, [*FEATURES, TARGET], ["day"]).select("day", F.col("share").alias("share_missing_values"))
     rows = days.join(drift, "day", "left").join(miss, "day", "left").select(

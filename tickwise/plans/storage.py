@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tickwise.config import FEATURES, TARGET
 from tickwise.operators.bars import BAR_STORE_COLUMNS, resolve_revisions, split_valid
 from tickwise.operators.datasets import complete_condition
+from tickwise.operators.drift import monitored_columns, monitored_index
 from tickwise.plans.common import FEATURE_INPUTS, features, series, served_prediction, utc
 from tickwise.schemas import BARS
 from tickwise.session import materialize, path_exists, scratch_path
@@ -134,14 +135,20 @@ def merge_late_bars(spark: SparkSession, data_dir: str, cutoff=None, merges: int
 
 
 def baseline_snapshot(spark: SparkSession, data_dir: str, start=None, end=None, path: str | None = None) -> DataFrame:
-    """Scored complete feature rows of a period, saved as the drift baseline and read back."""
+    """Scored complete feature rows of a period, saved as the drift baseline and read back.
+
+    Its index for drift jobs is stored beside it, in a folder of the same name with ``-index``.
+    """
     start_ts = F.lit(start or utc(2026, 3, 2)).cast("timestamp")
     end_ts = F.lit(end or utc(2026, 3, 9)).cast("timestamp")
     feats = features(spark, data_dir, FEATURE_INPUTS).where(complete_condition())
     rows = feats.where((F.col("ts") >= start_ts) & (F.col("ts") < end_ts)).select(
         "symbol", "ts", *FEATURES, TARGET, served_prediction(spark, data_dir).alias("prediction")
     )
-    return write_snapshot(rows, path or scratch_path(spark, "baseline"))
+    path = path or scratch_path(spark, "baseline")
+    saved = write_snapshot(rows, path)
+    monitored_index(saved, monitored_columns()).save(f"{path}-index")
+    return saved
 
 
 def write_metrics(spark: SparkSession, data_dir: str, batch_rows: int = 12, path: str | None = None) -> DataFrame:

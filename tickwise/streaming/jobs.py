@@ -338,12 +338,12 @@ def stream_drift(spark: SparkSession, data_dir: str, source: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
     """One drift report per day of bar time, written once the day can no longer change."""
     root = root or scratch_path(spark, "stream_drift")
-    base = read_table(spark, data_dir, "drift_baseline")
+    base = dr.monitored_index(read_table(spark, data_dir, "drift_baseline"), dr.monitored_columns())  # once, for all batches
     out_path = f"{root}/reports"
 
     def finalize(kept: DataFrame) -> None:
         kept = kept.dropDuplicates(["log_id"]).withColumn("day", utc_day_start("ts"))
-        drift = daily_drift(kept, base, "actual", [])
+        drift = daily_drift(kept, base, "actual")
         miss = dr.missing_cells(kept, [*FEATURES, "prediction", "actual"], ["day"]).select(
             "day", F.col("share").alias("share_missing_values"), "rows")
         report = miss.join(drift, "day", "left").select(
