@@ -424,7 +424,12 @@ def drift_statistics(baseline_long: DataFrame | BaselineIndex, current_long: Dat
         d = distribution_tests(index, current_long, groups, buckets)
     else:
         d = _whole_column_tests(baseline_long, current_long, buckets)
-    return d.select(
+    return with_p_values(d, keys)
+
+
+def with_p_values(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The statistics of each key with the p-values that belong to them."""
+    return statistics.select(
         *keys,
         "n",
         "m",
