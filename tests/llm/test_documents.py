@@ -212,7 +212,7 @@ def test_every_labelled_text_counts(spark):
         known = spark.createDataFrame([*rows[:odd], (odd, "zuxe wyzu xewy", "aa"), *rows[odd + 1 :]], "doc_id long, text string, lang string")
         model = language.train(known)
         assert {ord(c) for c in "zuxewy"} <= {c for c in range(128) if np.isin(language.gram_keys(np.array([[c]], np.uint32)), model.levels[1][0])[0]}
-    scaled = language.train(known, gram_letters=1000)
+    scaled = language.train(known, most_grams=25)
     assert 0 < len(scaled.levels[4][0]) < len(model.levels[4][0])
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import text as tx
@@ -25,7 +26,8 @@ from tickwise.session import materialize
 ORDER = 4
 START, END = 1, 2  # code points that pad the start of a word and close it
 UNKNOWN = "und"
-GRAM_LETTERS = 2_000_000  # n-gram counts of a language with more letters are scaled down to so many
+LETTERS = [f"c{k}" for k in range(ORDER)]  # columns of an n-gram's code points; a shorter one uses the last
+MOST_GRAMS = 250_000  # n-grams that a model keeps of each language and order
 SLICE_BYTES = 2 << 20  # distinct words are scored once for each slice
 REJECT_QUANTILE = 0.999
 REJECT_SLACK = 1.3  # times the entropy that REJECT_QUANTILE of each language's training texts stay below
@@ -94,23 +96,24 @@ def grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class KneserNey:
-    """Interpolated Kneser-Ney probabilities of one language, by order, as sorted hash arrays."""
+    """Interpolated Kneser-Ney probabilities of one language, by order, as sorted hash arrays.
 
-    def __init__(self, rows: np.ndarray, counts: np.ndarray, alphabet: int):
+    ``tables`` has, for each order, the kept n-grams with their count and discount and the
+    total of their context.  What the kept n-grams of a context leave of its mass goes to
+    the next lower order.
+    """
+
+    def __init__(self, tables: pd.DataFrame, alphabet: int):
         self.floor = -np.log(alphabet)
         self.levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
-        tables = {ORDER: (rows, counts.astype(float))}
-        for n in range(ORDER - 1, 0, -1):  # below the top, a count is the number of letters seen before the n-gram
-            distinct, before = np.unique(tables[n + 1][0][:, 1:], axis=0, return_counts=True)
-            tables[n] = (distinct, before.astype(float))
         for n in range(1, ORDER + 1):
-            seen, count = tables[n]
-            once, twice = (count == 1).sum(), (count == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            context, total, kinds = grouped(gram_keys(seen[:, :-1]), count)
-            back = np.log(discount * kinds / total)
+            own = tables[tables["size"] == n]
+            seen = own[LETTERS[-n:]].to_numpy(np.uint32)
+            share = ((own["n"] - own["discount"]) / own["total"]).to_numpy()
+            context, taken, _ = grouped(gram_keys(seen[:, :-1]), share)
+            back = np.log(1 - taken)
             at, _ = find(context, gram_keys(seen[:, :-1]))
-            logp = np.log((count - discount) / total[at] + np.exp(back[at] + self.score(seen[:, 1:])))
+            logp = np.log(share + np.exp(back[at] + self.score(seen[:, 1:])))
             keys = gram_keys(seen)
             by = np.argsort(keys)
             self.levels[n] = (keys[by], logp[by], context, back)
@@ -132,12 +135,17 @@ class KneserNey:
 
 @dataclass
 class LanguageModel:
-    """Models of all languages over shared n-gram keys; ``limit`` is the highest accepted cross-entropy."""
+    """Models of all languages over shared n-gram keys.
+
+    ``limit`` is the highest accepted cross-entropy, and ``left_out`` the number of rare
+    n-grams that the model was trained on but does not hold.
+    """
 
     languages: list[str]
     floor: float
     levels: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     limit: float = float("inf")
+    left_out: int = 0
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """Per row and language, the log probability of the last code point after the others."""
@@ -171,17 +179,44 @@ class LanguageModel:
         return out, letters
 
 
-def fit(counts: pd.DataFrame) -> LanguageModel:
-    """Fit from columns lang, c0 .. c3 (code points) and n (how often)."""
-    columns = [f"c{k}" for k in range(ORDER)]
-    alphabet = counts[columns[-1]].nunique() + 1
-    rows = {lang: part[columns].to_numpy(np.uint32) for lang, part in counts.groupby("lang")}
-    models = {lang: KneserNey(rows[lang], part["n"].to_numpy(), alphabet) for lang, part in counts.groupby("lang")}
+def gram_tables(counts: DataFrame, most_grams: int) -> tuple[pd.DataFrame, int]:
+    """What the models need of every order, from the counts of all n-grams, and how many n-grams were left out.
+
+    Below the highest order, a count is the number of letters seen before the n-gram.  Counts,
+    totals and discounts cover all n-grams.  Only then are the rarest left out, so that at
+    most ``most_grams`` remain of each language and order; equal counts stay or go together.
+    """
+    level, parts = counts, []
+    for size in range(ORDER, 0, -1):
+        own = LETTERS[-size:]
+        if size < ORDER:
+            level = level.groupBy("lang", *own).agg(F.count(F.lit(1)).alias("n"))
+        padded = [F.col(c) if c in own else F.lit(0).alias(c) for c in LETTERS]
+        parts.append(level.select("lang", F.lit(size).alias("size"), *padded, "n"))
+    grams = materialize(reduce(DataFrame.unionByName, parts), "grams")
+
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5)
+    per_table = grams.groupBy("lang", "size").agg(discount.alias("discount"))
+    from_top = Window.partitionBy("lang", "size").orderBy(F.desc("n"))
+    frequencies = grams.groupBy("lang", "size", "n").agg(F.count(F.lit(1)).alias("grams"))
+    kept = frequencies.withColumn("above", F.sum("grams").over(from_top)).where(F.col("above") <= most_grams)
+    per_table = per_table.join(kept.groupBy("lang", "size").agg(F.min("n").alias("least")), ["lang", "size"])
+    context = ["lang", "size", *LETTERS[:-1]]
+    totals = grams.groupBy(*context).agg(F.sum("n").alias("total"))
+    found = grams.join(F.broadcast(per_table), ["lang", "size"]).where("n >= least").join(totals, context)
+    tables = found.select("lang", "size", *LETTERS, "n", "total", "discount").toPandas()
+    return tables, grams.count() - len(tables)
+
+
+def fit(tables: pd.DataFrame) -> LanguageModel:
+    """The models of all languages in ``tables``, as ``gram_tables`` gives them."""
+    alphabet = tables[LETTERS[-1]].nunique() + 1
+    models = {lang: KneserNey(part, alphabet) for lang, part in tables.groupby("lang")}
     names = sorted(models)
-    every = np.unique(np.concatenate(list(rows.values())), axis=0)
     levels = {}
     for n in range(1, ORDER + 1):
-        seen = np.unique(every[:, -n:], axis=0)
+        seen = tables.loc[tables["size"] == n, LETTERS[-n:]].drop_duplicates().to_numpy(np.uint32)
         keys = gram_keys(seen)
         by = np.argsort(keys)
         logp = np.stack([models[x].score(seen[by]) for x in names], axis=1).astype(np.float32)
@@ -194,13 +229,12 @@ def fit(counts: pd.DataFrame) -> LanguageModel:
     return LanguageModel(names, -float(np.log(alphabet)), levels)
 
 
-def train(labelled: DataFrame, gram_letters: int = GRAM_LETTERS) -> LanguageModel:
+def train(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> LanguageModel:
     """Fit on all rows with text and lang.
 
-    Counts are scaled down to ``gram_letters`` letters of each language and rounded, so
-    that the n-grams left do not grow with the number of texts.  Rows with a null text or
-    lang are left out; without any letter to learn from, the model knows no language and
-    rejects every text.
+    ``most_grams`` bounds the size of the model, not what it learns from: see ``gram_tables``.
+    Rows with a null text or lang are left out; without any letter to learn from, the model
+    knows no language and rejects every text.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
 
@@ -210,21 +244,18 @@ def train(labelled: DataFrame, gram_letters: int = GRAM_LETTERS) -> LanguageMode
             for lang, at in langs.groupby(langs).indices.items():
                 g = grams(batch.column("text").take(pa.array(at)))
                 times = np.bincount(g.where, minlength=len(g.letters))
-                part = pd.DataFrame(g.codes, columns=[f"c{k}" for k in range(ORDER)]).astype("int32")
-                part = part.assign(n=times[g.word].astype("int64")).groupby(list(part), as_index=False).sum()
+                part = pd.DataFrame(g.codes, columns=LETTERS).astype("int32")
+                part = part.assign(n=times[g.word].astype("int64")).groupby(LETTERS, as_index=False).sum()
                 part.insert(0, "lang", lang)
                 yield pa.RecordBatch.from_pandas(part, preserve_index=False)
 
-    schema = "lang string, " + ", ".join(f"c{k} int" for k in range(ORDER)) + ", n long"
-    counts = rows.mapInArrow(count, schema).groupBy("lang", *[f"c{k}" for k in range(ORDER)]).agg(F.sum("n").alias("n"))
-    counts = materialize(counts, "letter-counts")
-    letters = counts.groupBy("lang").agg(F.sum("n").alias("letters"))
-    scale = F.least(F.lit(1.0), gram_letters / F.col("letters"))
-    counts = counts.join(F.broadcast(letters), "lang").withColumn("n", F.round(F.col("n") * scale).cast("long"))
-    counts = counts.where("n > 0").drop("letters").toPandas()
-    if counts.empty:
+    schema = "lang string, " + ", ".join(f"{c} int" for c in LETTERS) + ", n long"
+    counts = rows.mapInArrow(count, schema).groupBy("lang", *LETTERS).agg(F.sum("n").alias("n"))
+    tables, left_out = gram_tables(materialize(counts, "letter-counts"), most_grams)
+    if tables.empty:
         return LanguageModel([UNKNOWN], 0.0, {})
-    model = fit(counts)
+    model = fit(tables)
+    model.left_out = left_out
     known = identify(rows, model).where("language is not null")
     highest = known.groupBy("language").agg(F.percentile_approx("entropy", REJECT_QUANTILE, 10_000).alias("entropy"))
     model.limit = highest.agg(F.max("entropy")).first()[0] * REJECT_SLACK
