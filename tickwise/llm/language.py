@@ -129,7 +129,9 @@ class KneserNey:
         out[known] = logp[at[known]]
         rest = rows[~known]
         at, seen = find(context, gram_keys(rest[:, :-1]))
-        out[~known] = np.where(seen, back[at], 0.0) + self.score(rest[:, 1:])
+        lower = self.score(rest[:, 1:])
+        lower[seen] += back[at[seen]]
+        out[~known] = lower
         return out
 
 
