@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,8 @@ from tickwise.operators.datasets import drop_incomplete, select_features
 from tickwise.operators.indicators import indicator_features, latest_row
 from tickwise.plans import storage
 from tickwise.plans.common import linear_model_row
+from tickwise.schemas import BARS
+from tickwise.sources.store import read_by_symbol
 from tickwise.sources.tables import clean_bar_prices
 from tickwise.streaming import jobs
 
@@ -67,6 +70,20 @@ def test_forecast_stream_same_for_any_split(spark, small_dir, scratch):
     assert_same_rows(a.toPandas(), b.toPandas(), ["symbol"], rel=1e-12, abs_tol=1e-12)
 
 
+def test_state_of_a_delisted_symbol_goes(spark, small_dir, scratch):
+    """Made-up bars: GONE repeats its first bar after a break.  It is dropped while its state is there, and taken as new afterwards."""
+    at = lambda minute: datetime(2026, 3, 2, 14, minute, tzinfo=timezone.utc)
+    files = [[("GONE", 0), ("GONE", 5), ("STAYS", 0)], [("STAYS", 5)], [("GONE", 0), ("STAYS", 10)]]
+    for name, wait in (("kept", timedelta(days=1)), ("removed", timedelta(milliseconds=1))):
+        landing, root = f"{scratch}/{name}/landing", f"{scratch}/{name}/run"
+        for k, rows in enumerate(files):
+            bars = [(s, at(m), 1.0, 1.0, 1.0, 1.0, 1.0, 1, at(20 + k)) for s, m in rows]
+            spark.createDataFrame(bars, BARS).coalesce(1).write.mode("append").parquet(landing)
+            jobs.stream_forecasts(spark, small_dir, source=landing, root=root, delisted_after=wait)
+        dropped = {r["symbol"]: r["dropped_bars"] for r in read_by_symbol(spark, f"{root}/forecasts").collect()}
+        assert dropped == {"GONE": 1 if name == "kept" else 0, "STAYS": 0}
+
+
 def test_ticks_stream_equals_batch_on_timely_ticks(spark, small_dir, scratch):
     src = os.path.join(small_dir, "ticks.parquet")
     streamed = jobs.stream_ticks_to_bars(spark, small_dir, source=src.replace(".parquet", ".parque[t]"),

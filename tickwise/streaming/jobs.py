@@ -10,12 +10,13 @@ stops; on a cluster the same queries run with a processing-time trigger.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwise.config import FEATURES, SERVED_VERSION
 from tickwise.functions.columns import is_missing, nan_to_null, utc_day, utc_day_start
@@ -29,7 +30,7 @@ from tickwise.schemas import BARS, FORECAST_REQUESTS, PREDICTION_LOG, TABLES
 from tickwise.session import path_exists, scratch_path
 from tickwise.sources.store import overwrite_partitions, read_by_symbol
 from tickwise.sources.tables import read_table
-from tickwise.streaming.state import SymbolState
+from tickwise.streaming.state import FORECASTS, ForecastKeeper
 
 DAY = "INTERVAL 1 DAY"
 
@@ -158,58 +159,48 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str, source: str | None =
 
 # --------------------------------------------------------------------------- live forecasts
 
-FORECAST_OUT = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("dropped_bars", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("blob", T.StringType())])
-
-
-def _micros(series: pd.Series) -> pd.Series:
-    s = pd.to_datetime(series)
-    if s.dt.tz is not None:
-        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-    return (s - pd.Timestamp("1970-01-01")) // pd.Timedelta(microseconds=1)
+DELISTED_AFTER = timedelta(days=90)
 
 
-def forecast_updater(coefficients: list[float], intercept: float, names: list[str]):
-    """The per-symbol state function: accept in-order bars, drop the rest, keep the newest forecast."""
+@contextmanager
+def typed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within can use typed state and timers.
 
-    def update(key, batches, state: GroupState):
-        st = SymbolState.from_json(state.get[0]) if state.exists else SymbolState()
-        bars = pd.concat(batches)
-        bars = bars.assign(_r=_micros(bars["received_at"]), _t=_micros(bars["ts"])).sort_values(["_r", "_t"])
-        bars = bars[st.accept(bars["_t"].to_numpy())]
-        if len(bars):
-            prices = bars[["high", "low", "close", "adj_close"]].to_numpy(dtype=float, na_value=np.nan)
-            st.advance(bars["_t"].to_numpy(), prices, coefficients, intercept, names)
-        state.update((st.to_json(),))
-        ts = pd.Timestamp(st.forecast_ts, unit="us") if st.forecast_ts is not None else None
-        yield pd.DataFrame({"symbol": [key[0]], "ts": [ts], "price": [st.forecast], "dropped_bars": [st.dropped]})
-
-    return update
+    These need the RocksDB state store.  Timers are looked at whenever data arrives; with batches
+    that only serve timers, a query that should stop at the end of its input would never do so.
+    """
+    wanted = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stream_forecasts(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, delisted_after: timedelta = DELISTED_AFTER) -> DataFrame:
     """Each symbol's features and forecast kept current as bars arrive; out-of-order bars dropped and counted.
 
     A symbol's part of a micro-batch is handled by one task, so micro-batches are bounded in size.
+    The state of a symbol that got no bar for ``delisted_after`` (by the clock) is removed; its last
+    forecast stays in the result.
     """
     root = root or scratch_path(spark, "stream_forecasts")
     coefs, intercept, names = linear_model_row(spark, data_dir)
     bars = read_stream(spark, source or source_glob(data_dir, "bars"), TABLES["bars"], files_per_batch, 256 * 2**20)
     bars = bars.withColumns({c: nan_to_null(c) for c in ["open", "high", "low", "close", "adj_close"]})
-    out = bars.groupBy("symbol").applyInPandasWithState(
-        forecast_updater(coefs, intercept, names), FORECAST_OUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    keeper = ForecastKeeper(coefs, intercept, names, delisted_after // timedelta(milliseconds=1))
+    out = bars.groupBy("symbol").transformWithStateInPandas(keeper, FORECASTS, "update", "processingTime")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch, f"{root}/forecasts", ["symbol"])
 
-    _run(out.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/ckpt")
+    with typed_state(spark):
+        _run(out.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/ckpt")
     res = read_by_symbol(spark, f"{root}/forecasts")
     # rounded half away from zero, as the batch forecast is
     return res.where(F.col("ts").isNotNull()).select("symbol", "ts", F.round("price", 5).alias("price"),

@@ -5,15 +5,20 @@ series.  A stream sees the series in parts, so each symbol keeps what those
 definitions look back on: its last 20 bars, the carried price for returns, the
 three exponential averages with the rows since their last value, and the latest
 complete forecast.  Each part is then computed with whole-array operations.
+
+``ForecastKeeper`` holds this in the typed state of a streaming query, and a timer
+removes the state of a symbol that gets no more bars.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tickwise.config import ATR_PERIOD, BAND_WIDTH, MACD_SPANS, SMA_WINDOW
 from tickwise.operators.indicators import ema_path
@@ -61,13 +66,16 @@ class SymbolState:
     forecast_ts: int | None = None
     forecast: float | None = None
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+    def summary(self) -> tuple:
+        """All but the last bars, in the order of ``SUMMARY``."""
+        averages = [x for ema in (self.fast, self.slow, self.signal) for x in (ema.value, ema.gap)]
+        return (self.last_ts, self.dropped, self.carried, *averages, self.forecast_ts, self.forecast)
 
     @classmethod
-    def from_json(cls, text: str) -> "SymbolState":
-        raw = json.loads(text)
-        return cls(**raw | {k: Ema(**raw[k]) for k in ("fast", "slow", "signal")})
+    def restored(cls, summary: tuple, tail: list) -> "SymbolState":
+        last_ts, dropped, carried, fast, fast_gap, slow, slow_gap, signal, signal_gap, forecast_ts, forecast = summary
+        return cls(last_ts, dropped, tail, carried, Ema(MACD_SPANS[0], fast, fast_gap), Ema(MACD_SPANS[1], slow, slow_gap),
+                   Ema(MACD_SPANS[2], signal, signal_gap), forecast_ts, forecast)
 
     def accept(self, ts: np.ndarray) -> np.ndarray:
         """Which bars, in order of arrival, are later than every bar before them; the others are counted."""
@@ -115,3 +123,63 @@ class SymbolState:
             last = complete[-1]
             self.forecast_ts = int(ts[last])
             self.forecast = float(intercept + sum(w * features[n][last] for w, n in zip(coefficients, names)))
+
+
+SUMMARY = ("last_ts bigint, dropped bigint, carried double, fast double, fast_gap bigint, slow double, slow_gap bigint, "
+           "signal double, signal_gap bigint, forecast_ts bigint, forecast double")
+TAIL = "high double, low double, close double, adj_close double"
+FORECASTS = "symbol string, ts timestamp, price double, dropped_bars bigint"
+
+
+def _micros(series: pd.Series) -> pd.Series:
+    s = pd.to_datetime(series)
+    if s.dt.tz is not None:
+        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
+    return (s - pd.Timestamp("1970-01-01")) // pd.Timedelta(microseconds=1)
+
+
+class ForecastKeeper(StatefulProcessor):
+    """Accepts in-order bars of a symbol, drops and counts the rest, and gives the newest forecast.
+
+    A symbol that got no bar for ``idle_ms`` milliseconds is taken as delisted and its state is
+    removed.  If it comes back, its series starts anew.
+    """
+
+    def __init__(self, coefficients: list[float], intercept: float, names: list[str], idle_ms: int):
+        self.model = coefficients, intercept, names
+        self.idle_ms = idle_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.summary = handle.getValueState("summary", SUMMARY)
+        self.tail = handle.getListState("tail", TAIL)
+        self.expiry = handle.getValueState("expiry", "at bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        known = self.summary.get()
+        state = SymbolState() if known is None else SymbolState.restored(tuple(known), [list(bar) for bar in self.tail.get()])
+        bars = pd.concat(list(rows))
+        bars = bars.assign(_r=_micros(bars["received_at"]), _t=_micros(bars["ts"])).sort_values(["_r", "_t"])
+        bars = bars[state.accept(bars["_t"].to_numpy())]
+        if len(bars):
+            prices = bars[["high", "low", "close", "adj_close"]].to_numpy(dtype=float, na_value=np.nan)
+            state.advance(bars["_t"].to_numpy(), prices, *self.model)
+            self.tail.put([tuple(bar) for bar in state.tail])
+        self.summary.update(state.summary())
+        self.postpone(timerValues.getCurrentProcessingTimeInMs() + self.idle_ms)
+        ts = None if state.forecast_ts is None else pd.Timestamp(state.forecast_ts, unit="us")
+        yield pd.DataFrame({"symbol": [key[0]], "ts": pd.Series([ts], dtype="datetime64[us]"),
+                            "price": pd.Series([state.forecast], dtype=float), "dropped_bars": [state.dropped]})
+
+    def postpone(self, at: int) -> None:
+        """Move the symbol's only timer."""
+        before = self.expiry.get()
+        if before is not None:
+            self.handle.deleteTimer(before[0])
+        self.handle.registerTimer(at)
+        self.expiry.update((at,))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        for state in (self.summary, self.tail, self.expiry):
+            state.clear()
+        return iter(())
