@@ -114,14 +114,17 @@ def test_sequences_are_full_and_whole(docs, texts):
     assert found["sequence_id"].nunique() <= -(-found["length"].sum() // 512) + 1
 
 
-def test_wavelet_matrix_answers():
-    ids = np.random.default_rng(1).integers(0, 300, 5000).astype(np.uint32)
+def test_wavelet_matrix_answers(monkeypatch):
+    monkeypatch.setattr(token_store, "PAGE_BITS", 1024)
+    ids = np.random.default_rng(1).integers(0, 300, 5120).astype(np.uint32)
     matrix = token_store.WaveletMatrix.build(ids)
-    assert (matrix.decoded() == ids).all() and all(matrix.access(k) == ids[k] for k in range(0, 5000, 61))
+    assert (matrix.decoded() == ids).all() and not matrix.pages
+    assert matrix.access(3000) == ids[3000] and len(matrix.pages) <= 9  # of 45
+    assert all(matrix.access(k) == ids[k] for k in range(0, 5120, 61))
     for value in (0, 7, 299, 300, 5000):
         at = np.flatnonzero(ids == value)
-        assert matrix.rank(value, 1234) == (at < 1234).sum()
-        assert [matrix.select(value, k) for k in range(len(at) + 1)] == [*at, -1]
+        assert [matrix.rank(value, k) for k in (0, 1024, 1234, 5120)] == [(at < k).sum() for k in (0, 1024, 1234, 5120)]
+        assert matrix.select(value).tolist() == at.tolist() and matrix.select(value, slice(2, 3)).tolist() == at[2:3].tolist()
 
 
 def test_token_store_round_trip(spark, docs, texts, scratch):
@@ -135,6 +138,28 @@ def test_token_store_round_trip(spark, docs, texts, scratch):
         start += len(ids)
     assert [tuple(r) for r in found] == want and spark.read.parquet(f"{scratch}/ids").count() > 1
 
+    # stored shards are searched as they are
+    every = [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    often = max(set(every[0]), key=every[0].count)
+    counts = {r["value"]: r["n"] for r in token_store.count_ids(spark, f"{scratch}/ids", [2, often, 49_999, 10**6]).collect()}
+    assert counts == {v: sum(x.count(v) for x in every) for v in (2, often, 49_999, 10**6)}
+    places = token_store.find_id(spark, f"{scratch}/ids", often).collect()
+    assert sorted(map(tuple, places)) == [(k * 3, at) for k, x in enumerate(every) for at, v in enumerate(x) if v == often]
+
+
+def test_token_shards_are_cut_by_bytes(spark, monkeypatch):
+    """Made-up texts: long ones come last, one is longer than a shard, and one doc_id is repeated."""
+    monkeypatch.setattr(token_store, "RANGE_SHARDS", 2)
+    length = [9] * 1000 + [999] * 100 + [50_000] + [999] * 20
+    docs = spark.createDataFrame([(k, "x" * n) for k, n in enumerate(length)] + [(1050, "y" * 999)] * 3, "doc_id long, text string")
+    cuts = token_store.shard_cuts(docs, 10_000)
+    part = np.searchsorted(cuts, np.arange(len(length)))
+    size = np.array(length) + 1
+    size[1050] *= 4
+    shards = [size[part == k] for k in range(len(cuts) + 1)]
+    assert all(len(x) and x[1:].sum() <= 10_000 for x in shards) and len(shards) < 30
+    assert len(token_store.shard_cuts(docs.limit(0), 10_000)) == 0
+
 
 def test_shards_keep_equal_texts_together(docs, texts):
     found = sharding.balanced_shards(docs.where("doc_id < 170"), 4).toPandas()
