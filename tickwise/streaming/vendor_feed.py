@@ -123,4 +123,4 @@ def stream_history(spark: SparkSession, symbols: list[str], ask: Vendor, root: s
 
     query = feed.load().writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/feed").trigger(availableNow=True).start()
     query.awaitTermination()
-    return read_history(spark, f"{root}/bars")
+    return read_history(spark, f"{root}/bars").select(STORED.names)
