@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 
 from tickwise.plans.vendor import ANSWER
+from tickwise.session import ensure_checkpoint_dir, materialize, passing_tables, path_exists
 from tickwise.streaming import vendor_feed
 
 START = datetime(2026, 1, 30, tzinfo=timezone.utc)
@@ -51,7 +52,20 @@ def test_whole_period_at_once(spark, scratch):
 def test_a_restarted_stream_asks_only_for_what_is_new(spark, scratch):
     log, root = f"{scratch}/log", f"{scratch}/run"
     os.makedirs(log)
+    shared = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
     for count in (60, 60, 72):
         bars = vendor_feed.stream_history(spark, ["A", "NONE", "B"], made_up_vendor(log), root, START, START + count * HOUR)
         assert hours(bars) == expected(count)
     assert sorted(n for n in os.listdir(log) if n[0] == "A") == ["A 01-30T00 02-01T00", "A 02-01T00 02-01T12", "A 02-01T12 02-02T00"]
+    assert set(os.listdir(shared)) == before  # nothing stays but the store and the progress
+
+
+def test_only_tables_made_within_the_block_go(spark):
+    kept = materialize(spark.range(3), "kept")
+    with passing_tables(spark):
+        outer = materialize(spark.range(4), "outer")
+        with passing_tables(spark):
+            inner = materialize(spark.range(5), "inner").inputFiles()[0]
+        assert not path_exists(spark, inner) and outer.count() == 4
+    assert kept.count() == 3 and not path_exists(spark, outer.inputFiles()[0])

@@ -12,7 +12,7 @@ from tickwise.operators.datasets import complete_condition
 from tickwise.operators.drift import monitored_columns, monitored_index
 from tickwise.plans.common import FEATURE_INPUTS, features, series, served_prediction, utc
 from tickwise.schemas import BARS
-from tickwise.session import materialize, path_exists, scratch_path
+from tickwise.session import materialize, passing_tables, path_exists, scratch_path
 from tickwise.functions.columns import linear_prediction
 from tickwise.sources.store import (
     LinearModelStore,
@@ -91,8 +91,9 @@ def upsert_bars(spark: SparkSession, batch: DataFrame, ledger_path: str) -> None
     new_store, new_quarantine = merge_batch(store, quarantine, batch)
     merged = new_store.withColumn("reason", F.lit(None).cast("string")).unionByName(new_quarantine)
     # the merge reads the partitions it replaces, so its result is materialised first
-    merged = materialize(merged.select("*", month))
-    overwrite_partitions(merged.repartition(*LEDGER_PARTS), ledger_path, LEDGER_PARTS)
+    with passing_tables(spark):
+        merged = materialize(merged.select("*", month))
+        overwrite_partitions(merged.repartition(*LEDGER_PARTS), ledger_path, LEDGER_PARTS)
 
 
 def create_ledger(spark: SparkSession, ledger_path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.schemas import BARS
-from tickwise.session import materialize, path_exists
+from tickwise.session import materialize, passing_tables, path_exists
 from tickwise.sources.store import overwrite_partitions
 
 LOOKBACK = timedelta(days=60)  # the longest period that vendors of 5-minute bars answer for
@@ -57,12 +57,13 @@ def merge_history(bars: DataFrame, path: str) -> None:
     """
     spark = bars.sparkSession
     new = bars.withColumn("month", F.date_format("ts", "yyyy-MM"))
-    if path_exists(spark, path):
-        touched = materialize(new.select("symbol", "month").distinct(), "touched")
-        stored = spark.read.schema(WITH_MONTH).parquet(path).join(touched, ["symbol", "month"], "left_semi")
-        kept = stored.join(new.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
-        new = materialize(kept.unionByName(new), "merged")  # stored first, because it replaces what it was read from
-    overwrite_partitions(new.repartition("symbol", "month"), path, ["symbol", "month"])
+    with passing_tables(spark):
+        if path_exists(spark, path):
+            touched = materialize(new.select("symbol", "month").distinct(), "touched")
+            stored = spark.read.schema(WITH_MONTH).parquet(path).join(touched, ["symbol", "month"], "left_semi")
+            kept = stored.join(new.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
+            new = materialize(kept.unionByName(new), "merged")  # stored first, because it replaces what it was read from
+        overwrite_partitions(new.repartition("symbol", "month"), path, ["symbol", "month"])
 
 
 def sync_history(spark: SparkSession, symbols: DataFrame, ask: Vendor, root: str, as_of: datetime) -> DataFrame:

@@ -6,6 +6,9 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 _scratch: set[str] = set()  # folders named by this process
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)  # those of the innermost passing_tables block
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -83,9 +87,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
     _scratch.add(path)
+    if _passing.get() is not None:
+        _passing.get().append(path)
     return path
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables made within, once the block ends; what it computes must be written elsewhere by then.
+
+    Work that repeats, such as the micro-batches of a stream, would otherwise fill the shared folder.
+    Only tables made in the same thread count, so jobs side by side keep theirs.
+    """
+    own: list[str] = []
+    outer = _passing.set(own)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in own:
+            discard(spark, path)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder inside one that ``scratch_path`` named in this run; anything else is refused."""
     if not any(path.startswith(f"{own}/") or path == own for own in _scratch):

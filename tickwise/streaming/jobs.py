@@ -27,7 +27,7 @@ from tickwise.plans.common import linear_model_row, served_prediction
 from tickwise.plans.monitoring import accuracy_by_day, daily_drift
 from tickwise.plans.storage import create_ledger, ledger_store, upsert_bars
 from tickwise.schemas import BARS, FORECAST_REQUESTS, PREDICTION_LOG, TABLES
-from tickwise.session import path_exists, scratch_path
+from tickwise.session import passing_tables, path_exists, scratch_path
 from tickwise.sources.store import overwrite_partitions, read_by_symbol
 from tickwise.sources.tables import read_table
 from tickwise.streaming.state import FORECASTS, ForecastKeeper
@@ -225,11 +225,12 @@ def _answer_arrivals(spark: SparkSession, data_dir: str, requests_source: str |
     columns = [c.split()[0] for c in ANSWERS_SCHEMA.split(", ")[:-1]]
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        out = requests_over_bars(batch, landed, pred, SERVED_VERSION).select(*columns)
-        if path_exists(spark, answers):
-            done = spark.read.schema(ANSWERS_SCHEMA).parquet(answers).where(F.col("batch_id") != batch_id)
-            out = out.join(done.select("request_id"), "request_id", "left_anti")
-        overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id)), answers, ["batch_id"])
+        with passing_tables(spark):
+            out = requests_over_bars(batch, landed, pred, SERVED_VERSION).select(*columns)
+            if path_exists(spark, answers):
+                done = spark.read.schema(ANSWERS_SCHEMA).parquet(answers).where(F.col("batch_id") != batch_id)
+                out = out.join(done.select("request_id"), "request_id", "left_anti")
+            overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id)), answers, ["batch_id"])
 
     reqs = read_stream(spark, requests_source or source_glob(data_dir, "forecast_requests"), FORECAST_REQUESTS)
     _run(reqs.writeStream.foreachBatch(answer), f"{root}/ckpt_requests")

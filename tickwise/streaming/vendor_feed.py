@@ -17,7 +17,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from pyspark.sql.types import StructType
 
 from tickwise.plans.vendor import ANSWER, STORED, Vendor, merge_history, read_history
-from tickwise.session import materialize
+from tickwise.session import materialize, passing_tables
 
 BAR_SECONDS = 300
 SYMBOLS_A_TASK = 20  # their bars of one month stay below 200,000 rows
@@ -119,7 +119,8 @@ def stream_history(spark: SparkSession, symbols: list[str], ask: Vendor, root: s
         feed = feed.option("until", until.isoformat())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_history(materialize(batch, "fetched"), f"{root}/bars")  # stored first, so the vendor is asked once
+        with passing_tables(spark):
+            merge_history(materialize(batch, "fetched"), f"{root}/bars")  # stored first, so the vendor is asked once
 
     query = feed.load().writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/feed").trigger(availableNow=True).start()
     query.awaitTermination()
