@@ -108,6 +108,19 @@ def test_lasso_optimality_conditions():
             assert abs(g) <= alpha + 1e-7
 
 
+def test_lasso_on_features_that_depend_on_each_other():
+    rng = np.random.default_rng(3)
+    price = np.cumsum(rng.normal(size=5000)) * 0.01
+    width, fast, slow = np.abs(rng.normal(size=5000)) * 0.002, rng.normal(size=5000), rng.normal(size=5000)
+    x = np.column_stack([fast, slow, fast - slow, price + width, price - width, price])
+    y = price + 0.001 * fast + 0.002 * rng.normal(size=5000)
+    weights = solve_lasso(_moments(x, y), list("abcdef"), 1e-5).standardized_weights
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    pull = z.T @ (y - y.mean() - z @ weights) / len(y)
+    assert np.abs(pull).max() <= 1e-5 + 1e-12
+    np.testing.assert_allclose(pull[weights != 0], 1e-5 * np.sign(weights[weights != 0]), atol=1e-12)
+
+
 def test_diagnostics_buckets(spark):
     rows = [(float(v), float(v) + 0.5, float(v)) for v in range(11)]
     df = spark.createDataFrame(rows, "actual double, prediction double, sma double")

@@ -177,23 +177,41 @@ def solve_ridge(m: Moments, features: Sequence[str], alpha: float) -> LinearMode
 
 
 def solve_lasso(m: Moments, features: Sequence[str], alpha: float, max_sweeps: int = 200_000,
-                tol: float = 1e-15) -> LinearModel:
-    """Minimise (1/2n) sum (y - b - w.z)^2 + alpha |w|_1 by cyclic coordinate descent on the moments."""
+                tol: float = 1e-13) -> LinearModel:
+    """Minimise (1/2n) sum (y - b - w.z)^2 + alpha |w|_1 exactly, on the moments.
+
+    While the signs of the weights hold, the minimum solves a linear system.  Each sweep goes
+    there, or as far as the first weight that reaches zero, or lets in the feature that
+    helps most.  Features that depend on each other, such as a band and its average, don't slow it down.
+    """
     g, c, mean, scale, y_mean = _standardized_system(m)
-    k = len(c)
-    w = np.zeros(k)
-    diag = np.diag(g).copy()
+    w, sign = np.zeros(len(c)), np.zeros(len(c))
     for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(k):
-            if diag[j] <= 0:
-                continue
-            rho = c[j] - float(np.dot(g[j], w)) + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-            biggest = max(biggest, abs(new - w[j]))
-            w[j] = new
-        if biggest < tol * max(1.0, float(np.abs(w).max())):
-            break
+        noise = tol * max(np.abs(c).max(), np.abs(w).sum(), alpha)
+        pull = c - g @ w
+        gap = pull - alpha * sign
+        used = np.flatnonzero(sign)
+        if not len(used) or np.abs(gap[used]).max() <= noise:
+            excess = np.where(sign == 0, np.abs(pull) - alpha, 0.0)
+            best = int(excess.argmax())
+            if excess[best] <= noise:
+                break
+            sign[best] = np.sign(pull[best])
+            continue
+        bend, axes = np.linalg.eigh(g[np.ix_(used, used)])
+        along = axes.T @ gap[used]
+        flat = bend <= 1e-12 * bend[-1]
+        if np.abs(along[flat]).max(initial=0.0) > noise:  # only the penalty changes this way, down to a weight of zero
+            step, longest = axes[:, flat] @ along[flat], np.inf
+        else:
+            step, longest = axes[:, ~flat] @ (along[~flat] / bend[~flat]), 1.0
+        shrinks = step * sign[used] < 0
+        zero_at = np.full(len(used), np.inf)
+        zero_at[shrinks] = -w[used][shrinks] / step[shrinks]
+        length = min(longest, zero_at.min())
+        w[used] += length * step
+        gone = used[zero_at <= length]
+        w[gone] = sign[gone] = 0.0
     else:
         raise RuntimeError(f"the lasso fit did not converge within {max_sweeps} sweeps")
     return _to_raw(features, w, mean, scale, y_mean, "lasso", {"alpha": repr(float(alpha))})
