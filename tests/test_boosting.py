@@ -94,6 +94,23 @@ def test_stops_at_the_best_round_and_resumes(spark, scratch):
     assert [f.predict(x).tolist() for f in resumed] == [f.predict(x).tolist() for f in whole]
 
 
+def test_no_pass_goes_through_many_earlier_trees(spark, monkeypatch):
+    x, y = made_up()
+    grow, earlier, blocks = boosting.next_trees, [], []
+
+    def watched(rows, count, fits, active, rounds):
+        earlier.append(len(fits.recent[0]))
+        blocks.append(rows.count())
+        return grow(rows, count, fits, active, rounds)
+
+    whole = fit_boosted(frame(spark, x, y), FEATURES, [TreeSettings(2, 0.3)], rounds=7)[0]
+    monkeypatch.setattr(boosting, "GATHERED_ROWS", 0)
+    monkeypatch.setattr(boosting, "next_trees", watched)
+    spread = fit_boosted(frame(spark, x, y), FEATURES, [TreeSettings(2, 0.3)], rounds=7)[0]
+    assert earlier == [0, 1, 2, 3, 4, 0, 1] and max(blocks) <= 3  # rows come in blocks, here one for each task
+    assert spread.predict(x).tolist() == whole.predict(x).tolist()
+
+
 def test_worse_half_ends_early(spark):
     errors = [[3.0, 2.0], [3.0, 2.5], [1.0, 1.5], [4.0, 4.0]]
     assert boosting.still_running(errors, 2, 50, 2) == [0, 2] and boosting.still_running(errors, 1, 50, 2) == [0, 1, 2, 3]
