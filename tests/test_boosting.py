@@ -111,6 +111,24 @@ def test_no_pass_goes_through_many_earlier_trees(spark, monkeypatch):
     assert spread.predict(x).tolist() == whole.predict(x).tolist()
 
 
+def test_a_level_takes_one_job(spark, monkeypatch):
+    """A tree of three levels over all tasks goes through the kept rows three times and starts no other job."""
+    x, y = made_up()
+    grow, jobs, context = boosting.next_trees, [], spark.sparkContext
+
+    def watched(*args):
+        context.setJobGroup(f"tree-{len(jobs)}", "one tree")
+        found = grow(*args)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"tree-{len(jobs)}")))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return found
+
+    monkeypatch.setattr(boosting, "GATHERED_ROWS", 0)
+    monkeypatch.setattr(boosting, "next_trees", watched)
+    fit_boosted(frame(spark, x, y), FEATURES, [TreeSettings(3, 0.3)], rounds=2)
+    assert jobs == [3, 3]
+
+
 def test_worse_half_ends_early(spark):
     errors = [[3.0, 2.0], [3.0, 2.5], [1.0, 1.5], [4.0, 4.0]]
     assert boosting.still_running(errors, 2, 50, 2) == [0, 2] and boosting.still_running(errors, 1, 50, 2) == [0, 1, 2, 3]
