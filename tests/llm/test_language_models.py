@@ -66,3 +66,14 @@ def test_rare_ngrams_leave_their_mass_to_shorter_ones(labelled):
         every = np.exp(model.log_probabilities(codes([before + letter for letter in [*letters, "z"]])))
         assert np.allclose(every.sum(axis=0), 1, rtol=1e-5)
     assert [r["language"] for r in language.identify(labelled, model).orderBy("doc_id").collect()] == ["aa", "aa", "bb", "bb"]
+
+
+def test_no_ngram_is_left_out_of_a_large_alphabet(spark):
+    """Made-up words of four out of 500 Chinese characters, nearly all n-grams distinct."""
+    letters = np.random.default_rng(3).integers(0x4E00, 0x4E00 + 500, (70_000, 4))
+    text = " ".join("".join(map(chr, word)) for word in letters.tolist())
+    model = language.train(spark.createDataFrame([(1, text, "zh")], "doc_id long, text string, lang string"))
+    assert model.left_out == 0
+    padded = np.hstack([np.full((len(letters), 3), language.START), letters, np.full((len(letters), 1), language.END)])
+    wanted = np.concatenate([padded[:, k : k + 4] for k in range(5)]).astype(np.uint32)
+    assert np.isin(language.gram_keys(wanted), model.levels[4][0]).all() and len(np.unique(wanted, axis=0)) > 250_000

@@ -27,7 +27,6 @@ ORDER = 4
 START, END = 1, 2  # code points that pad the start of a word and close it
 UNKNOWN = "und"
 LETTERS = [f"c{k}" for k in range(ORDER)]  # columns of an n-gram's code points; a shorter one uses the last
-MOST_GRAMS = 250_000  # n-grams that a model keeps of each language and order
 SLICE_BYTES = 2 << 20  # distinct words are scored once for each slice
 REJECT_QUANTILE = 0.999
 REJECT_SLACK = 1.3  # times the entropy that REJECT_QUANTILE of each language's training texts stay below
@@ -181,12 +180,13 @@ class LanguageModel:
         return out, letters
 
 
-def gram_tables(counts: DataFrame, most_grams: int) -> tuple[pd.DataFrame, int]:
+def gram_tables(counts: DataFrame, most_grams: int | None = None) -> tuple[pd.DataFrame, int]:
     """What the models need of every order, from the counts of all n-grams, and how many n-grams were left out.
 
     Below the highest order, a count is the number of letters seen before the n-gram.  Counts,
-    totals and discounts cover all n-grams.  Only then are the rarest left out, so that at
-    most ``most_grams`` remain of each language and order; equal counts stay or go together.
+    totals and discounts cover all n-grams.  All are kept unless ``most_grams`` is given: then the
+    rarest are left out at the end, so that at most so many remain of each language and order;
+    equal counts stay or go together.
     """
     level, parts = counts, []
     for size in range(ORDER, 0, -1):
@@ -199,11 +199,12 @@ def gram_tables(counts: DataFrame, most_grams: int) -> tuple[pd.DataFrame, int]:
 
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5)
-    per_table = grams.groupBy("lang", "size").agg(discount.alias("discount"))
-    from_top = Window.partitionBy("lang", "size").orderBy(F.desc("n"))
-    frequencies = grams.groupBy("lang", "size", "n").agg(F.count(F.lit(1)).alias("grams"))
-    kept = frequencies.withColumn("above", F.sum("grams").over(from_top)).where(F.col("above") <= most_grams)
-    per_table = per_table.join(kept.groupBy("lang", "size").agg(F.min("n").alias("least")), ["lang", "size"])
+    per_table = grams.groupBy("lang", "size").agg(discount.alias("discount"), F.min("n").alias("least"))
+    if most_grams is not None:
+        from_top = Window.partitionBy("lang", "size").orderBy(F.desc("n"))
+        frequencies = grams.groupBy("lang", "size", "n").agg(F.count(F.lit(1)).alias("grams"))
+        kept = frequencies.withColumn("above", F.sum("grams").over(from_top)).where(F.col("above") <= most_grams)
+        per_table = per_table.drop("least").join(kept.groupBy("lang", "size").agg(F.min("n").alias("least")), ["lang", "size"])
     context = ["lang", "size", *LETTERS[:-1]]
     totals = grams.groupBy(*context).agg(F.sum("n").alias("total"))
     found = grams.join(F.broadcast(per_table), ["lang", "size"]).where("n >= least").join(totals, context)
@@ -231,10 +232,10 @@ def fit(tables: pd.DataFrame) -> LanguageModel:
     return LanguageModel(names, -float(np.log(alphabet)), levels)
 
 
-def train(labelled: DataFrame, most_grams: int = MOST_GRAMS) -> LanguageModel:
+def train(labelled: DataFrame, most_grams: int | None = None) -> LanguageModel:
     """Fit on all rows with text and lang.
 
-    ``most_grams`` bounds the size of the model, not what it learns from: see ``gram_tables``.
+    The model holds every n-gram of these texts.  ``most_grams`` makes a smaller one: see ``gram_tables``.
     Rows with a null text or lang are left out; without any letter to learn from, the model
     knows no language and rejects every text.
     """
