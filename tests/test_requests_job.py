@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tickwise.config import FEATURES
 from tickwise.operators import requests
 from tickwise.operators.datasets import drop_incomplete, select_features
-from tickwise.operators.indicators import indicator_features, latest_row
-from tickwise.operators.requests import shared_windows
+from tickwise.operators.indicators import indicator_features, latest_row, recent_features, short_series_features
+from tickwise.operators.requests import requests_over_bars, shared_windows
 from tickwise.plans import serving
 from tickwise.schemas import BARS, FORECAST_REQUESTS, MODEL_VERSIONS
 
@@ -132,3 +132,29 @@ def test_bars_dated_ahead_and_long_histories(spark, monkeypatch):
         want = latest_row(complete, ["macd_hist", "sma"]).first()
         assert r["price"] == pytest.approx(round(want["macd_hist"] + want["sma"], 5), abs=1.1e-5)
     assert read == [6, 1]  # request 4 finds no complete bar in the days it first reads
+
+
+def test_features_of_the_last_bars_equal_those_of_all(spark):
+    """Made-up series with gaps: short, long, and without a price among its last 60 rows."""
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rng = np.random.default_rng(5)
+    rows = []
+    for name, size, silent in (("short", 12, 0), ("long", 300, 0), ("silent", 200, 60)):
+        for k in range(size):
+            price = None if k >= size - silent and k < size - 2 or rng.random() < 0.1 else float(100 + rng.normal())
+            rows.append((name, start + timedelta(minutes=5 * k), 102.0 + k % 3, 98.0 - k % 2, 100.0 + k % 5, price))
+    series = spark.createDataFrame(rows, "symbol string, ts timestamp, high double, low double, close double, adj_close double").repartition(3)
+    whole = short_series_features(series).toPandas().sort_values(["symbol", "ts"]).groupby("symbol").tail(20).reset_index(drop=True)
+    found = recent_features(series).toPandas().sort_values(["symbol", "ts"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(found, whole, check_exact=True)
+
+
+def test_a_complete_bar_before_many_broken_ones_is_found(spark):
+    """Made-up bars; the last 50 have no price, so the forecast comes from the last one before whose features are there."""
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    bars = [("A", start + timedelta(minutes=5 * k), 102.0, 98.0, 100.0, 100.0 + k if k < 50 else None, start + timedelta(minutes=5 * k + 1)) for k in range(100)]
+    bars = spark.createDataFrame(bars, "symbol string, ts timestamp, high double, low double, close double, adj_close double, received_at timestamp")
+    asked = spark.createDataFrame([(1, start + timedelta(days=1), '{"Symbol": "A"}')], "request_id long, received_at timestamp, body string")
+    wanted = latest_row(drop_incomplete(short_series_features(bars.drop("received_at"))), ["sma"]).first()
+    found = requests_over_bars(asked, bars, F.col("sma"), 1).collect()
+    assert wanted["ts"].replace(tzinfo=timezone.utc) < start + timedelta(minutes=5 * 80) and [(r["status"], r["price"]) for r in found] == [("ok", wanted["sma"])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from tickwise.config import FEATURES
 from tickwise.operators.bars import bar_series
 from tickwise.operators.datasets import complete_condition
 from tickwise.operators.drift import GROUP_BUCKETS, asof_fill, bucket_count, running_sums
-from tickwise.operators.indicators import short_series_features
+from tickwise.operators.indicators import recent_features, short_series_features
 from tickwise.operators.ordering import latest_by
 from tickwise.session import materialize
 
@@ -135,14 +136,15 @@ def window_bars(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -
     return joined.where((F.col("received_at") <= F.col("_t")) & (F.col("ts") >= start)).drop("_day")
 
 
-def request_features(window: DataFrame) -> DataFrame:
+def request_features(window: DataFrame, features_of: Callable[[DataFrame], DataFrame] = short_series_features) -> DataFrame:
     """Eight features per request over its own window (the request is the series key).
 
-    A window holds at most the lookback's bars, so it is one group whatever the history.
+    A window holds at most the lookback's bars, so it is one group whatever the history.  The
+    latest complete row is looked for among those that ``features_of`` returns.
     """
     keyed = window.withColumn("symbol", F.col("request_id").cast("string")).drop("request_id", "_t")
     series = bar_series(keyed.repartition("symbol"), columns=["high", "low", "close", "adj_close"])  # the only shuffle: all later steps are by request
-    feats = short_series_features(series)
+    feats = features_of(series)
     complete = feats.where(complete_condition())
     latest = latest_by(complete, ["symbol"], "ts", ["ts", *FEATURES])
     return latest.withColumn("request_id", F.col("symbol").cast("long")).drop("symbol")
@@ -179,16 +181,17 @@ def requests_over_bars(requests: DataFrame, bars: DataFrame, price_of, model_ver
                        lookback_days: int = 60) -> DataFrame:
     """Every request answered; requests that see the same bars share one computation.
 
-    Each computation reads only as much history as still weighs in its averages.  Where the
-    latest complete bar turns out to be older than that allows, the whole lookback is read.
+    Each computation reads only as much history as still weighs in its averages, and makes the
+    features of the last bars only.  Where none of these is complete, or the latest complete one
+    is older than the history allows, all bars of the whole lookback are gone through.
     """
     parsed = materialize(parse_requests(requests), "requests")
     valid = parsed.where(F.col("reason").isNull())
     windows = materialize(shared_windows(valid, bars, lookback_days), "request-leaders")
     leaders = valid.join(windows.where("request_id = leader"), "request_id", "left_semi")
     days = materialize(window_days(leaders, bars, lookback_days), "request-days")
-    latest = materialize(request_features(window_bars(days, bars, lookback_days)), "request-features")
-    unsure = days.join(latest.select("request_id", "ts"), "request_id", "left").where("warm_day is not null")
+    latest = materialize(request_features(window_bars(days, bars, lookback_days), recent_features), "request-features")
+    unsure = days.join(latest.select("request_id", "ts"), "request_id", "left")
     unsure = unsure.where(F.col("ts").isNull() | (day_of("ts") < F.col("warm_day")))
     whole = materialize(unsure.withColumn("first_day", day_of("received_at") - F.lit(lookback_days)).drop("ts"), "whole-windows")
     if whole.take(1):
