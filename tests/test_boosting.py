@@ -69,6 +69,22 @@ def test_equals_plain_recursion(spark, monkeypatch, gathered):
         np.testing.assert_allclose(fit.predict(x), plain_trees(x, y, s, 2), atol=1e-6)
 
 
+def test_small_nodes_are_split_without_sums_for_every_bin(monkeypatch):
+    """Deep trees have thousands of nodes with a few rows each; the splits are those that the sums by bin give."""
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 9, (3000, 3)).astype(np.uint8)  # few values, so that many gains are equal
+    residuals, place = np.rint(rng.normal(size=3000) * 1000), np.append(np.arange(400), rng.integers(0, 400, 2600))
+    for s in (TreeSettings(l1=0.5, l2=0.1, min_child_weight=0.4), TreeSettings(min_child_weight=3), TreeSettings(min_child_weight=50)):
+        want = boosting.best_splits(*boosting.summed(bins, residuals, place, 400), 1000.0, s)
+        found = boosting.small_node_splits(bins, residuals, place, 400, 1000.0, s)
+        split = want[0] > 0
+        assert np.array_equal(found[0], want[0]) and all(np.array_equal(a[split], b[split]) for a, b in zip(found, want, strict=True))
+    sizes, sums = [], boosting.best_splits
+    monkeypatch.setattr(boosting, "best_splits", lambda totals, rows, *a: sizes.extend(rows[:, 0].sum(axis=1)) or sums(totals, rows, *a))
+    tree = boosting.grown(bins, residuals, 1000.0, TreeSettings(l2=0.0), 100)
+    assert len(tree.feature) > 500 and min(sizes) >= boosting.BINS
+
+
 def test_penalties_and_depth_are_honoured(spark):
     x, y = made_up()
     settings = [TreeSettings(4, 1.0, l2=l2, l1=l1) for l2, l1 in ((0, 0), (50, 0), (0, 1e6))] + [TreeSettings(1, 1.0, l2=0), TreeSettings(100, 1.0, l2=0)]
