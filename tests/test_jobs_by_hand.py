@@ -191,3 +191,20 @@ def test_daily_drift_of_the_stream_equals_a_test_of_each_day_alone(spark, small_
         assert found[day]["rows"] == today.count()
         assert found[day]["prediction_drift"] == pytest.approx(alone["prediction"]["score"], rel=1e-9)
         assert found[day]["num_drifted_columns"] == sum(r["drifted"] for r in alone.values())
+
+
+def test_all_families_fit_features_that_determine_each_other(spark, monkeypatch):
+    """A band follows from the average and the other band, and the histogram from its lines; the examples are made up."""
+    rng = np.random.default_rng(3)
+    price = np.cumsum(rng.normal(size=5000)) * 0.01
+    width, line, signal = np.abs(rng.normal(size=5000)) * 0.002, rng.normal(size=5000), rng.normal(size=5000)
+    known = {"atr": width * 3, "macd_line": line, "signal_line": signal, "macd_hist": line - signal, "return_pct": rng.normal(size=5000),
+             "upper_band": price + width, "lower_band": price - width, "sma": price, "label": price + 0.001 * line + 0.002 * rng.normal(size=5000)}
+    rows = [(*map(float, r), ("train", "test", "validate")[k % 3]) for k, r in enumerate(zip(*(known[c] for c in [*FEATURES, "label"]), strict=True))]
+    ex = spark.createDataFrame(rows, [*FEATURES, "label", "split"])
+    fit = training.fit_boosted
+    monkeypatch.setattr(training, "_split", lambda *_: ex)
+    monkeypatch.setattr(training, "fit_boosted", lambda *a: fit(*a, rounds=40))
+    found = {r["family"]: r for r in training.compare_model_families(spark, "unused").collect()}
+    assert list(found) == ["ols", "ridge", "lasso", "sgd", "boosted_trees"] and found["boosted_trees"]["params"]["rounds"] == "40"
+    assert all(found[f]["rmse"] == pytest.approx(0.002, rel=0.1) for f in ("ols", "ridge", "lasso")) and all(r["r2"] > 0.98 for r in found.values())
