@@ -15,6 +15,7 @@ from tickwise.config import FEATURES
 from tickwise.operators import requests
 from tickwise.operators.datasets import drop_incomplete, select_features
 from tickwise.operators.indicators import indicator_features, latest_row, recent_features, short_series_features
+from tickwise.operators.ordering import HALO
 from tickwise.operators.requests import requests_over_bars, shared_windows
 from tickwise.plans import serving
 from tickwise.schemas import BARS, FORECAST_REQUESTS, MODEL_VERSIONS
@@ -158,3 +159,20 @@ def test_a_complete_bar_before_many_broken_ones_is_found(spark):
     wanted = latest_row(drop_incomplete(short_series_features(bars.drop("received_at"))), ["sma"]).first()
     found = requests_over_bars(asked, bars, F.col("sma"), 1).collect()
     assert wanted["ts"].replace(tzinfo=timezone.utc) < start + timedelta(minutes=5 * 80) and [(r["status"], r["price"]) for r in found] == [("ok", wanted["sma"])]
+
+
+def test_a_busy_symbol_is_shared_out_and_few_rows_leave_its_tasks(spark, monkeypatch):
+    """Made-up bars, some revised, and many requests of one symbol: however these are dealt to tasks, each request
+    brings only the rows that its last features need, in the latest version it could see."""
+    monkeypatch.setattr(requests, "GROUP_REQUESTS", 4)
+    rows = [("AAA", T0 + timedelta(minutes=5 * k), 100.0 + k, T0 + timedelta(minutes=5 * k + 5)) for k in range(200)]
+    rows += [("AAA", ts, price + 1000, came + timedelta(hours=1)) for _, ts, price, came in rows[::7]]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, adj_close double, received_at timestamp")
+    asked = [(k, "AAA", T0 + timedelta(minutes=31 * k), 0) for k in range(40)]
+    found = requests.window_bars(spark.createDataFrame(asked, "request_id long, symbol string, received_at timestamp, first_day long"), bars, recent=5).toPandas()
+    assert found.groupby("request_id").size().max() <= 26
+    for k, _, at, _ in asked[1:]:
+        seen = {ts: price for _, ts, price, came in sorted(rows, key=lambda row: row[3]) if came <= at}
+        want = [seen[ts] for ts in sorted(seen)][-5:]
+        part = found[(found.request_id == k) & ~found[HALO]].sort_values("ts")
+        assert part.adj_close.tolist() == want

@@ -5,16 +5,18 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.config import FEATURES
-from tickwise.operators.bars import bar_series
+from tickwise.functions.columns import nan_to_null
 from tickwise.operators.datasets import complete_condition
 from tickwise.operators.drift import GROUP_BUCKETS, asof_fill, bucket_count, running_sums
-from tickwise.operators.indicators import recent_features, short_series_features
+from tickwise.operators.indicators import RECENT_ROWS, finish_recent, recent_rows, recent_schema, with_recent_rows
 from tickwise.operators.ordering import latest_by
 from tickwise.session import materialize
 
@@ -22,6 +24,11 @@ DAY_MICROS = 86_400 * 1_000_000
 
 # After so many prices the slowest average has forgotten all but 1e-16 of what came before.
 WARM_ROWS = 500
+WHOLE_WINDOW = 2**31  # more rows than any window has
+
+# Requests of one symbol that a task takes on top of those in the same minutes.
+GROUP_REQUESTS = 10_000
+SLOT_MICROS = 300 * 1_000_000
 
 
 @F.pandas_udf(T.StringType())
@@ -59,6 +66,32 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def beside_bars(requests: DataFrame, bars: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType | str,
+                lookback_days: int = 60) -> DataFrame:
+    """Call ``work`` with requests of one symbol and all bars that these may see, for all requests.
+
+    Time is cut into spans as long as the lookback, so a bar meets the requests of its own span
+    and of the next one.  A bar that arrives before it is dated also meets those in between.  The requests
+    of a busy symbol are dealt to several tasks by minutes, each with its own copy of the bars.
+    """
+    def span_of(when: str | Column) -> Column:
+        return F.floor(F.unix_micros(when) / F.lit(lookback_days * DAY_MICROS))
+
+    group = ["symbol", "span", "part"]
+    asked = requests.withColumn("span", span_of("received_at"))
+    parts = asked.groupBy("symbol", "span").agg(F.floor(F.count(F.lit(1)) / GROUP_REQUESTS).alias("last_part"))
+    minutes = F.floor(F.unix_micros("received_at") / F.lit(SLOT_MICROS))
+    asked = asked.join(parts, ["symbol", "span"]).withColumn("part", F.pmod(F.xxhash64(minutes), F.col("last_part") + 1)).drop("last_part")
+    spans = F.sequence(span_of(F.least("received_at", "ts")), span_of("ts") + 1)
+    copies = bars.withColumn("span", F.explode(spans)).join(parts, ["symbol", "span"])
+    copies = copies.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), "last_part"))).drop("last_part")
+    return asked.groupBy(*group).cogroup(copies.groupBy(*group)).applyInArrow(work, schema)
+
+
+def micros(rows: pa.Table, name: str) -> np.ndarray:
+    return rows.column(name).cast(pa.int64()).to_numpy()
+
+
 def shared_windows(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -> DataFrame:
     """Per request that sees any bar: request_id and leader, the smallest request_id that sees the same bars.
 
@@ -66,14 +99,17 @@ def shared_windows(requests: DataFrame, bars: DataFrame, lookback_days: int = 60
     lookback.  So requests of one symbol with the same last delivery and the same first bar
     share a leader, and only leaders need their features computed.
     """
-    asked = requests.select("request_id", "symbol", F.unix_micros("received_at").alias("asked_at"))
-    asked = asked.withColumn("since", F.col("asked_at") - F.lit(lookback_days * DAY_MICROS))
-    arrivals = bars.select("symbol", F.unix_micros("received_at").alias("last_seen")).distinct()
-    starts = bars.select("symbol", F.unix_micros("ts").alias("first_seen")).distinct()
-    buckets = bucket_count(bars.count() + requests.count(), GROUP_BUCKETS)
-    seen = asof_fill(arrivals, asked, ["symbol"], "last_seen", "asked_at", ["last_seen"], buckets)
-    seen = asof_fill(starts, seen, ["symbol"], "first_seen", "since", ["first_seen"], buckets, backward=True)
-    seen = materialize(seen.where("last_seen is not null and first_seen is not null"), "request-windows")
+
+    def ends(asked: pa.Table, seen: pa.Table) -> pa.Table:
+        at, arrivals, starts = micros(asked, "received_at"), np.sort(micros(seen, "received_at")), np.sort(micros(seen, "ts"))
+        last, first = np.searchsorted(arrivals, at, "right") - 1, np.searchsorted(starts, at - lookback_days * DAY_MICROS)
+        some = np.flatnonzero((last >= 0) & (first < len(starts)))
+        found = asked.select(["request_id", "symbol"]).take(pa.array(some))
+        return found.append_column("last_seen", pa.array(arrivals[last[some]])).append_column("first_seen", pa.array(starts[first[some]]))
+
+    columns = "request_id long, symbol string, last_seen long, first_seen long"
+    asked = requests.select("request_id", "symbol", "received_at")
+    seen = materialize(beside_bars(asked, bars.select("symbol", "ts", "received_at"), ends, columns, lookback_days), "request-windows")
     same = ["symbol", "last_seen", "first_seen"]
     leaders = seen.groupBy(*same).agg(F.min("request_id").alias("leader"))
     return seen.join(leaders, same).select("request_id", "leader")
@@ -108,9 +144,11 @@ def window_days(requests: DataFrame, bars: DataFrame, lookback_days: int = 60, w
     that case the forecast holds if its bar is from ``warm_day`` or later, else that is NULL.
     """
     asked = requests.select("request_id", "symbol", "received_at", (day_of("received_at") - 1).alias("day_before"))
-    starts = history_starts(bars, warm_rows).withColumnRenamed("day", "warm_day")
-    seen = asof_fill(starts, asked.select("symbol", "day_before").distinct(), ["symbol"], "warm_day", "day_before", ["warm_day", "start"],
-                     bucket_count(bars.count(), GROUP_BUCKETS))
+    known = history_starts(bars, warm_rows).select("symbol", F.col("day").alias("day_before"), F.struct(F.col("day").alias("warm_day"), "start").alias("known"))
+    wanted = asked.select("symbol", "day_before").distinct().withColumn("wanted", F.lit(True))
+    so_far = Window.partitionBy("symbol").orderBy("day_before")  # one row a day, and one for a day asked about
+    seen = known.unionByName(wanted, allowMissingColumns=True).withColumn("known", F.last("known", ignorenulls=True).over(so_far))
+    seen = seen.where("wanted").select("symbol", "day_before", "known.*")
     lookback = day_of("received_at") - F.lit(lookback_days)
     late = F.col("start") > lookback
     return asked.join(seen, ["symbol", "day_before"], "left").select(
@@ -118,35 +156,46 @@ def window_days(requests: DataFrame, bars: DataFrame, lookback_days: int = 60, w
     )
 
 
-def window_bars(requests: DataFrame, bars: DataFrame, lookback_days: int = 60) -> DataFrame:
+def window_bars(requests: DataFrame, bars: DataFrame, lookback_days: int = 60, recent: int | None = None) -> DataFrame:
     """Bars visible to each request: received no later than the request, ts within the lookback and not before ``first_day``.
 
-    The join key is (symbol, day of ts): each request is copied to the days its window covers,
-    so a heavily requested symbol spreads over many tasks.  Bars that arrive before the day
-    they are dated have further copies of the requests between the two.
-    """
-    req = requests.select("request_id", "symbol", F.col("received_at").alias("_t"), "first_day", day_of("received_at").alias("asked_on"))
-    b = bars.withColumn("_day", day_of("ts"))
-    early = b.select("symbol", F.col("_day").alias("dated"), day_of("received_at").alias("came_on")).where("came_on < dated").groupBy("symbol", "dated").agg(F.min("came_on").alias("came_on"))
-    early = early.select("symbol", "dated", F.explode(F.sequence("came_on", F.col("dated") - 1)).alias("asked_on"))
-    ahead = req.join(early, ["symbol", "asked_on"]).select("request_id", "symbol", "_t", F.col("dated").alias("_day"))
-    days = req.select("request_id", "symbol", "_t", F.explode(F.sequence("first_day", "asked_on")).alias("_day")).union(ahead)
-    joined = days.join(b, ["symbol", "_day"], "inner")
-    start = F.col("_t") - F.make_dt_interval(F.lit(lookback_days))
-    return joined.where((F.col("received_at") <= F.col("_t")) & (F.col("ts") >= start)).drop("_day")
-
-
-def request_features(window: DataFrame, features_of: Callable[[DataFrame], DataFrame] = short_series_features) -> DataFrame:
-    """Eight features per request over its own window (the request is the series key).
-
-    A window holds at most the lookback's bars, so it is one group whatever the history.  The
-    latest complete row is looked for among those that ``features_of`` returns.
+    With ``recent``, only what the features of the last so many bars need, each bar in its latest
+    version: the rows of ``recent_rows``.
     """
-    keyed = window.withColumn("symbol", F.col("request_id").cast("string")).drop("request_id", "_t")
-    series = bar_series(keyed.repartition("symbol"), columns=["high", "low", "close", "adj_close"])  # the only shuffle: all later steps are by request
-    feats = features_of(series)
-    complete = feats.where(complete_condition())
-    latest = latest_by(complete, ["symbol"], "ts", ["ts", *FEATURES])
+    fields = [T.StructField("request_id", T.LongType()), *bars.schema.fields]
+    schema = T.StructType(fields) if recent is None else recent_schema(T.StructType(fields))
+    names = bars.columns
+
+    def visible(asked: pa.Table, seen: pa.Table) -> pa.Table:
+        ts, came = micros(seen, "ts"), micros(seen, "received_at")
+        order = np.lexsort((came, ts))
+        ts, came, price = ts[order], came[order], None if recent is None else seen.column("adj_close").to_numpy()[order]
+        at = micros(asked, "received_at")
+        first = np.searchsorted(ts, np.maximum(at - lookback_days * DAY_MICROS, asked.column("first_day").to_numpy() * DAY_MICROS))
+        # no bar from here on had arrived
+        end = np.searchsorted(np.minimum.accumulate(came[::-1])[::-1], at, "right")
+        taken, ends = [np.zeros(0, np.int64)], []
+        for when, start, stop in zip(at, first, end, strict=True):
+            rows = start + np.flatnonzero(came[start:stop] <= when)
+            if recent is not None:
+                rows = rows[np.append(ts[rows[1:]] != ts[rows[:-1]], True)] if len(rows) else rows
+                ends.append(recent_rows(price[rows], recent))
+                rows = rows[ends[-1][0]]
+            taken.append(rows)
+        out = seen.select(names).take(pa.array(order[np.concatenate(taken)]))
+        out = out.add_column(0, "request_id", pa.array(np.repeat(asked.column("request_id").to_numpy(), [len(rows) for rows in taken[1:]])))
+        if recent is None:
+            return out
+        kept, halo, averages = zip(*ends, strict=True) if ends else ([np.zeros(0, np.int64)], [np.zeros(0, bool)], [[np.zeros(0)] * 3])
+        return with_recent_rows(out, np.concatenate(kept), np.concatenate(halo), [np.concatenate(part) for part in zip(*averages, strict=True)])
+
+    return beside_bars(requests.select("request_id", "symbol", "received_at", "first_day"), bars, visible, schema, lookback_days)
+
+
+def request_features(window: DataFrame, features_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Eight features per request on the latest complete row that ``features_of`` returns (the request is the series key)."""
+    feats = features_of(window.withColumn("symbol", F.col("request_id").cast("string")).drop("request_id"))
+    latest = latest_by(feats.where(complete_condition()), ["symbol"], "ts", ["ts", *FEATURES])
     return latest.withColumn("request_id", F.col("symbol").cast("long")).drop("symbol")
 
 
@@ -190,12 +239,13 @@ def requests_over_bars(requests: DataFrame, bars: DataFrame, price_of, model_ver
     windows = materialize(shared_windows(valid, bars, lookback_days), "request-leaders")
     leaders = valid.join(windows.where("request_id = leader"), "request_id", "left_semi")
     days = materialize(window_days(leaders, bars, lookback_days), "request-days")
-    latest = materialize(request_features(window_bars(days, bars, lookback_days), recent_features), "request-features")
+    prices = bars.select("symbol", "ts", "received_at", *[nan_to_null(c).alias(c) for c in ("high", "low", "close", "adj_close")])
+    latest = materialize(request_features(window_bars(days, prices, lookback_days, RECENT_ROWS), finish_recent), "request-features")
     unsure = days.join(latest.select("request_id", "ts"), "request_id", "left")
     unsure = unsure.where(F.col("ts").isNull() | (day_of("ts") < F.col("warm_day")))
     whole = materialize(unsure.withColumn("first_day", day_of("received_at") - F.lit(lookback_days)).drop("ts"), "whole-windows")
     if whole.take(1):
-        again = request_features(window_bars(whole, bars, lookback_days))
+        again = request_features(window_bars(whole, prices, lookback_days, WHOLE_WINDOW), finish_recent)
         latest = latest.join(whole, "request_id", "left_anti").select(again.columns).union(again)
     return answers(parsed, windows.join(latest.withColumnRenamed("request_id", "leader"), "leader"), price_of, model_version)
 
