@@ -8,6 +8,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tickwise.config import FEATURES
 from tickwise.functions.columns import nan_to_null
 from tickwise.operators.datasets import complete_condition
-from tickwise.operators.drift import GROUP_BUCKETS, asof_fill, bucket_count, running_sums
+from tickwise.operators.drift import GROUP_BUCKETS, bucket_count, running_sums
 from tickwise.operators.indicators import RECENT_ROWS, finish_recent, recent_rows, recent_schema, with_recent_rows
 from tickwise.operators.ordering import latest_by
 from tickwise.session import materialize
@@ -250,29 +251,56 @@ def requests_over_bars(requests: DataFrame, bars: DataFrame, price_of, model_ver
     return answers(parsed, windows.join(latest.withColumnRenamed("request_id", "leader"), "leader"), price_of, model_version)
 
 
+def first_after(deliveries: DataFrame, asked: DataFrame, lookback_days: int = 60) -> DataFrame:
+    """The deliveries with ``asked``, the first time at or after ``arrived`` that their symbol was asked for."""
+    def span_of(when: str) -> Column:
+        return F.floor(F.col(when) / F.lit(lookback_days * DAY_MICROS))
+
+    deliveries, asked = deliveries.withColumn("span", span_of("arrived")), asked.withColumn("span", span_of("asked"))
+    firsts = asked.groupBy("symbol", "span").agg(F.min("asked").alias("first"))
+    spans = deliveries.select("symbol", "span").distinct().join(firsts, ["symbol", "span"], "full")
+    later = Window.partitionBy("symbol").orderBy("span").rowsBetween(1, Window.unboundedFollowing)
+    spans = spans.select("symbol", "span", F.min("first").over(later).alias("later"))
+
+    def search(came: pa.Table, times: pa.Table) -> pa.Table:
+        known = np.sort(times.column("asked").to_numpy())
+        at = np.searchsorted(known, came.column("arrived").to_numpy())
+        found = pa.array(np.append(known, 0)[at], mask=at == len(known))
+        return came.drop_columns(["span", "later"]).append_column("asked", pc.coalesce(found, came.column("later")))
+
+    columns = T.StructType([*deliveries.drop("span").schema.fields, T.StructField("asked", T.LongType())])
+    group = ["symbol", "span"]
+    came = deliveries.join(spans, group).select(*deliveries.columns, "later")
+    return came.groupBy(*group).cogroup(asked.groupBy(*group)).applyInArrow(search, columns)
+
+
 def waiting_times(bars: DataFrame, forecasts: DataFrame, lookback_days: int = 60) -> DataFrame:
     """Per symbol, the seconds from a bar's delivery to the first forecast that uses it.
 
     A forecast uses the latest delivery of every bar in its lookback.  So a delivery counts
     as used only by the first forecast after it, unless the bar is too old by then or was
-    delivered again.  The median is exact.
+    delivered again.  The median is exact: only waits near it are put in order.
     """
     again = F.lead("arrived").over(Window.partitionBy("symbol", "ts").orderBy("arrived"))
     deliveries = bars.select("symbol", F.unix_micros("ts").alias("ts"), F.unix_micros("received_at").alias("arrived"))
-    deliveries = deliveries.distinct().withColumn("again", again)
+    deliveries = materialize(deliveries.distinct().withColumn("again", again), "deliveries")
     asked = forecasts.select("symbol", F.unix_micros("received_at").alias("asked")).distinct()
-    buckets = bucket_count(bars.count(), GROUP_BUCKETS)
-    first = asof_fill(asked, deliveries, ["symbol"], "asked", "arrived", ["asked"], buckets, backward=True)
+    first = first_after(deliveries, asked, lookback_days)
     used = (F.col("asked") - F.col("ts") <= lookback_days * DAY_MICROS) & (F.col("again").isNull() | (F.col("again") > F.col("asked")))
     waits = materialize(first.select("symbol", F.when(used, F.col("asked") - F.col("arrived")).alias("wait")), "waits")
 
-    counts = waits.groupBy("symbol").agg(F.count(F.lit(1)).alias("deliveries"), F.count("wait").alias("used"))
-    per_wait = waits.where("wait is not null").groupBy("symbol", "wait").agg(F.count(F.lit(1)).alias("n"))
-    ranked = running_sums(per_wait, ["symbol"], "wait", ["n"], buckets).join(counts.select("symbol", "used"), "symbol")
-    middle = [F.min(F.when(F.col("run_n") >= rank, F.col("wait"))) for rank in (F.expr("(used + 1) div 2"), F.expr("used div 2 + 1"))]
-    times = ranked.groupBy("symbol").agg(
-        (F.min("wait") / 1e6).alias("min_seconds"),
-        ((middle[0] + middle[1]) / 2e6).alias("median_seconds"),
-        (F.max("wait") / 1e6).alias("max_seconds"),
-    )
-    return counts.join(times, "symbol", "left")
+    near = F.percentile_approx("wait", [0.49, 0.51], 10_000)
+    counts = waits.groupBy("symbol").agg(F.count(F.lit(1)).alias("deliveries"), F.count("wait").alias("used"), F.min("wait").alias("least"),
+                                         F.max("wait").alias("most"), near.alias("near"))
+    counts = materialize(counts, "wait-counts")
+    placed = waits.where("wait is not null").join(counts.select("symbol", "used", "near"), "symbol")
+    below = placed.groupBy("symbol").agg(F.count_if(F.col("wait") < F.col("near")[0]).alias("below"))
+    per_wait = placed.where(F.col("wait").between(F.col("near")[0], F.col("near")[1])).groupBy("symbol", "wait").agg(F.count(F.lit(1)).alias("n"))
+    per_wait = materialize(per_wait, "middle-waits")
+    ranked = running_sums(per_wait, ["symbol"], "wait", ["n"], bucket_count(per_wait.count(), GROUP_BUCKETS))
+    ranked = ranked.join(below, "symbol").join(counts.select("symbol", "used"), "symbol")
+    run = F.col("run_n") + F.col("below")
+    middle = [F.min(F.when(run >= rank, F.col("wait"))) for rank in (F.expr("(used + 1) div 2"), F.expr("used div 2 + 1"))]
+    medians = ranked.groupBy("symbol").agg(((middle[0] + middle[1]) / 2e6).alias("median_seconds"))
+    return counts.join(medians, "symbol", "left").select(
+        "symbol", "deliveries", "used", (F.col("least") / 1e6).alias("min_seconds"), "median_seconds", (F.col("most") / 1e6).alias("max_seconds"))
