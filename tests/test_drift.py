@@ -145,3 +145,15 @@ def test_a_stored_index_gives_what_both_sides_give(spark, scratch, monkeypatch,
     index = dr.BaselineIndex.load(spark, f"{scratch}/index")
     alone, found = _stats(spark, base, cur), dr.drift_statistics(index, dr.unpivot_finite(c, [("x", "x")])).first()
     assert all(found[name] == pytest.approx(alone[name], rel=1e-9) for name in ("n", "m", "k", "ks_statistic", "wasserstein", "jensen_shannon", "chi_square", "z"))
+
+
+def test_grouped_values_are_cut_into_buckets_once(spark, monkeypatch):
+    """Made-up values of two days; the running counts and the next values share their buckets."""
+    rows = [("x", day, float(k % 50)) for day in (1, 2) for k in range(200)]
+    current = spark.createDataFrame(rows, "column_name string, day int, value double")
+    index = dr.BaselineIndex.of(current.where("day = 1").drop("day"))
+    cuts = []
+    monkeypatch.setattr(dr, "_quantile_buckets", lambda df, keys, *a, f=dr._quantile_buckets: cuts.append(keys) or f(df, keys, *a))
+    found = dr.distribution_tests(index, current, ["day"]).collect()
+    assert cuts == [["column_name", "day"]]
+    assert [(r["ks_statistic"], r["wasserstein"]) for r in found] == [(pytest.approx(0), pytest.approx(0))] * 2
