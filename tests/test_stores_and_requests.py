@@ -143,3 +143,13 @@ def test_metrics_table_rerun_of_a_day_replaces_it(spark, scratch):
     rows = {r["metric_ts"].day: r for r in table.read().collect()}
     assert sorted(rows) == [2, 3]
     assert rows[2]["prediction_drift"] == 0.9 and rows[3]["prediction_drift"] == 0.7
+
+
+def test_late_bars_are_looked_for_in_the_feed_once(spark, small_dir, monkeypatch):
+    reads = []
+    monkeypatch.setattr(storage, "upsert_bars", lambda spark, batch, path, f=storage.upsert_bars: reads.append(
+        any("/bars.parquet" in file for file in batch.inputFiles())) or f(spark, batch, path))
+    merged = storage.merge_late_bars(spark, small_dir, merges=2)
+    assert reads == [True, False, False]
+    whole = storage.ingest_bars(spark, small_dir)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, whole.select(*merged.columns).collect()))

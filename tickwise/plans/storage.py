@@ -120,18 +120,20 @@ def merge_late_bars(spark: SparkSession, data_dir: str, cutoff=None, merges: int
     ledger = f"{path or scratch_path(spark, 'merge')}/ledger"
     create_ledger(spark, ledger)
     upsert_bars(spark, raw.where(F.col("received_at") < cutoff_ts), ledger)
-    late = raw.where(F.col("received_at") >= cutoff_ts)
-    edges = late.agg(F.percentile_approx(F.unix_micros("received_at"),
-                                         [i / merges for i in range(1, merges)], 10_000).alias("e")).first()["e"]
-    bounds = [None, *(edges or []), None]
-    for i in range(merges):
-        lo, hi = bounds[i], bounds[i + 1]
-        part = late
-        if lo is not None:
-            part = part.where(F.unix_micros("received_at") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.unix_micros("received_at") <= F.lit(hi))
-        upsert_bars(spark, part, ledger)
+    with passing_tables(spark):
+        # stored once, as every merge would otherwise look for its rows in the whole feed
+        late = materialize(raw.where(F.col("received_at") >= cutoff_ts), "late-bars")
+        edges = late.agg(F.percentile_approx(F.unix_micros("received_at"),
+                                             [i / merges for i in range(1, merges)], 10_000).alias("e")).first()["e"]
+        bounds = [None, *(edges or []), None]
+        for i in range(merges):
+            lo, hi = bounds[i], bounds[i + 1]
+            part = late
+            if lo is not None:
+                part = part.where(F.unix_micros("received_at") > F.lit(lo))
+            if hi is not None:
+                part = part.where(F.unix_micros("received_at") <= F.lit(hi))
+            upsert_bars(spark, part, ledger)
     return ledger_store(spark, ledger)
 
 
