@@ -21,7 +21,7 @@ from tickwise.operators.datasets import (
     split_by_symbol,
     split_from_classes,
 )
-from tickwise.plans import quality, serving, storage, training
+from tickwise.plans import common, quality, serving, storage, training
 from tickwise.plans.common import complete_rows, examples, split_examples
 from tickwise.schemas import BARS, MODEL_VERSIONS, PREDICTION_LOG, TABLES
 from tickwise.streaming import jobs
@@ -170,6 +170,15 @@ def test_saved_versions_are_compared_on_the_holdout(spark, small_dir):
     assert sorted(found) == sorted(want) and all(found[v] == pytest.approx(want[v]) for v in want)
 
 
+def test_versions_are_scored_once_for_a_promotion(spark, small_dir, scratch):
+    promoted = serving.promote_champion(spark, small_dir, registry_path=f"{scratch}/registry")
+    assert not any("/bars.parquet" in file for file in promoted.inputFiles())
+    stages = {r["version"]: r["stage"] for r in spark.read.parquet(f"{scratch}/registry").where("name = 'next_bar_price'").collect()}
+    rows = promoted.collect()
+    assert all(stages[r["version"]] == r["new_stage"] for r in rows)
+    assert [r["version"] for r in rows if r["new_stage"] == "Production"] == [min(rows, key=lambda r: (r["rmse"], -r["version"]))["version"]]
+
+
 def test_the_saved_baseline_is_the_scored_period(spark, small_dir, scratch):
     found = storage.baseline_snapshot(spark, small_dir, path=scratch)
     week = complete_rows(spark, small_dir).where("ts >= '2026-03-02' and ts < '2026-03-09'")

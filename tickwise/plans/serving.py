promote_champion: score the model versions once

Symptom: one promotion scored all versions on the holdout several times.
Evidence: the few rows of errors fed the choice of the winner, the written registry and the returned result, and each computed them again from the bars. On 890,200 bars 3,561,349 rows were read and 172 MB of shuffle data written.
Fix: the errors, one row for each version, are stored once and read from there.
Effect: at 1 GB of input CPU 742 -> 428 s, shuffle 4.11 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.53 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 2930 -> 1605 s, shuffle 25.22 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.14 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 666 -> 440 s, shuffle 4.11 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.53 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -133,7 +133,8 @@ def promote_champion(spark: SparkSession, data_dir: str, name: str = SERVED_MODE
 
     Without any finite RMSE no stage changes.
     """
-    scored = holdout_rmse(spark, data_dir, name)
+    # a row for each version, stored so that the winner, the registry and the result don't each score them again
+    scored = materialize(holdout_rmse(spark, data_dir, name), "holdout-rmse")
     mv = read_table(spark, data_dir, "model_versions")
     winner = latest_by(scored.where(is_finite("rmse")).withColumn("_k", F.struct(-F.col("rmse"), F.col("version"))), ["name"], "_k",
                        ["version"]).withColumnRenamed("version", "_winner")
